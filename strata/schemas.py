@@ -18,12 +18,12 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def nullable_schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 # The operational source table, as a database read returns it.
-SOURCE_ACCOUNTS = _schema(
+SOURCE_ACCOUNTS = nullable_schema(
     ("id", LongType()),
     ("name", StringType()),
     ("email", StringType()),
@@ -32,7 +32,7 @@ SOURCE_ACCOUNTS = _schema(
 )
 
 # Bronze history: every source change that was landed, with its change number and ingest batch.
-BRONZE_VERSIONS = _schema(
+BRONZE_VERSIONS = nullable_schema(
     ("id", LongType()),
     ("name", StringType()),
     ("email", StringType()),
@@ -43,7 +43,7 @@ BRONZE_VERSIONS = _schema(
 )
 
 # Rows an id-cursor ingest appends to bronze: source columns plus the batch that landed them.
-BRONZE_INGESTED = _schema(
+BRONZE_INGESTED = nullable_schema(
     ("id", LongType()),
     ("name", StringType()),
     ("email", StringType()),
@@ -53,14 +53,14 @@ BRONZE_INGESTED = _schema(
 )
 
 # Control table: one row per committed ingest run.
-CONTROL = _schema(
+CONTROL = nullable_schema(
     ("batch_id", LongType()),
     ("last_offset", LongType()),
     ("committed_at", TimestampNTZType()),
 )
 
 # Audit log as stored by older runs: the time is ISO-8601 text.
-INGEST_LOG_TEXT = _schema(
+INGEST_LOG_TEXT = nullable_schema(
     ("ts", StringType()),
     ("batch_id", LongType()),
     ("start_offset", LongType()),
@@ -69,7 +69,7 @@ INGEST_LOG_TEXT = _schema(
 )
 
 # Audit log as this library writes it.
-INGEST_LOG = _schema(
+INGEST_LOG = nullable_schema(
     ("ts", TimestampNTZType()),
     ("batch_id", LongType()),
     ("start_offset", LongType()),
@@ -77,15 +77,15 @@ INGEST_LOG = _schema(
     ("row_count", LongType()),
 )
 
-VIOLATION_LOG = _schema(
+VIOLATION_LOG = nullable_schema(
     ("check", StringType()),
     ("count", LongType()),
     ("batch_id", LongType()),
 )
 
-GOLD_COUNTRY = _schema(("country", StringType()), ("customers", LongType()))
+GOLD_COUNTRY = nullable_schema(("country", StringType()), ("customers", LongType()))
 
-SIGNUP_ATTEMPTS = _schema(
+SIGNUP_ATTEMPTS = nullable_schema(
     ("attempt_id", LongType()),
     ("name", StringType()),
     ("email", StringType()),
@@ -93,14 +93,14 @@ SIGNUP_ATTEMPTS = _schema(
     ("attempted_at", TimestampNTZType()),
 )
 
-LANDING_LINES = _schema(
+LANDING_LINES = nullable_schema(
     ("file_name", StringType()),
     ("line_no", IntegerType()),
     ("landed_at", TimestampNTZType()),
     ("payload", StringType()),
 )
 
-LANDED_ACCOUNTS = _schema(
+LANDED_ACCOUNTS = nullable_schema(
     ("id", LongType()),
     ("name", StringType()),
     ("email", StringType()),
@@ -110,13 +110,13 @@ LANDED_ACCOUNTS = _schema(
     ("line_no", IntegerType()),
 )
 
-LANDING_QUARANTINE = _schema(
+LANDING_QUARANTINE = nullable_schema(
     ("file_name", StringType()),
     ("line_no", IntegerType()),
     ("payload", StringType()),
 )
 
-ACCOUNT_USAGE = _schema(
+ACCOUNT_USAGE = nullable_schema(
     ("usage_id", LongType()),
     ("account_id", LongType()),
     ("used_at", TimestampNTZType()),
@@ -125,14 +125,14 @@ ACCOUNT_USAGE = _schema(
     ("ingested_at", TimestampNTZType()),
 )
 
-COUNTRY_CODES = _schema(
+COUNTRY_CODES = nullable_schema(
     ("code", StringType()),
     ("country_name", StringType()),
     ("region_name", StringType()),
 )
 
 # Target of schema conformance for bronze: the order and types downstream jobs expect.
-CONFORMED_VERSIONS = _schema(
+CONFORMED_VERSIONS = nullable_schema(
     ("batch_id", LongType()),
     ("change_seq", LongType()),
     ("id", LongType()),
