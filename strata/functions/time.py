@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def micros(ts_ntz: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zoneless time."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz)
 
 
 def to_instant(ts_ntz: Column) -> Column:
@@ -26,4 +29,4 @@ def to_instant(ts_ntz: Column) -> Column:
 
 def from_instant(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as a zoneless time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

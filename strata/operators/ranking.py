@@ -81,6 +81,31 @@ def with_successor(
     )
 
 
+# Width of the key ranges used to rank unique integer keys: no range holds more rows than this.
+KEY_BUCKET_WIDTH = 1 << 20
+
+
+def rank_unique_key(df: DataFrame, key: str, rank_col: str = "rank", bucket_width: int = KEY_BUCKET_WIDTH) -> DataFrame:
+    """Exact 1-based rank of a unique, non-null integer ``key``, computed in key ranges.
+
+    Rows are grouped into ranges of ``bucket_width`` consecutive key values;
+    since keys are unique no range holds more rows than that, so numbering
+    rows within a range is a bounded per-task sort.  A table with one count
+    per non-empty range (at most one row per ``bucket_width`` keys) turns the
+    numbers into global ranks.  Unlike :func:`with_global_rank` this needs no
+    intermediate table, because nothing depends on how tasks split the rows.
+    """
+    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_bucket", F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key)))
+    return tagged.join(offsets, "_bucket").select(
+        *[F.col(c) for c in df.columns], (F.col("_before") + within).cast("long").alias(rank_col)
+    )
+
+
 def chunk_by_key(df: DataFrame, key: str, start_after: int, chunk_size: int) -> DataFrame:
     """Cut the rows, in ascending unique ``key``, into consecutive chunks of ``chunk_size`` rows.
 
@@ -89,7 +114,7 @@ def chunk_by_key(df: DataFrame, key: str, start_after: int, chunk_size: int) ->
     chunk's largest key) and ``row_count`` (counted, never derived from key
     differences, since keys have gaps).
     """
-    ranked = with_global_rank(df.select(key), [F.col(key).asc()], "_rank")
+    ranked = rank_unique_key(df.select(key), key, "_rank")
     chunks = ranked.groupBy(F.expr(f"(_rank - 1) div {int(chunk_size)}").alias("chunk_no")).agg(
         F.max(key).cast("long").alias("end_offset"), F.count(F.lit(1)).alias("row_count")
     )

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import normalized_metric
 
 
-def usage_events(usage: DataFrame, normalize_metric: bool = True) -> DataFrame:
-    """One row per ``usage_id``: repeated deliveries are exact copies, so any copy serves.
+def usage_events(usage: DataFrame, columns: Sequence[str] | None = None, normalize_metric: bool = True) -> DataFrame:
+    """One row per ``usage_id``, keeping only ``columns`` (all by default; ``usage_id`` is always kept).
 
-    With ``normalize_metric`` the metric name is trimmed and lower-cased.
+    Repeated deliveries are exact copies, so distinct rows of any projection
+    that includes ``usage_id`` are exactly the events.  ``distinct`` plans as
+    a hash aggregate combined map-side, and the projection keeps the scan to
+    the columns a query needs.  With ``normalize_metric`` the metric name is
+    trimmed and lower-cased.
     """
-    events = usage.dropDuplicates(["usage_id"])
-    if normalize_metric:
+    cols = list(columns) if columns else list(usage.columns)
+    if "usage_id" not in cols:
+        cols.insert(0, "usage_id")
+    events = usage.select(*cols).distinct()
+    if normalize_metric and "metric" in cols:
         events = events.withColumn("metric", normalized_metric("metric"))
     return events
 

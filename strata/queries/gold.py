@@ -18,6 +18,9 @@ from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_table
 
+# Usage columns the gold summaries need.
+USAGE_COLUMNS = ("account_id", "metric", "quantity")
+
 GOLD_CUSTOMERS_BY_COUNTRY_SQL = f"""
 WITH {SILVER_CTE}
 SELECT country, count(*) AS customers FROM silver GROUP BY country
@@ -95,7 +98,7 @@ GOLD_USAGE_COLUMNS = ("country", "metric", "events", "quantity", "accounts")
 
 def gold_usage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold usage summary: usage per customer country and metric, published to a gold table."""
-    summary = usage_by_country(usage_events(usage(spark, tables_dir)), silver_of(versions(spark, tables_dir)))
+    summary = usage_by_country(usage_events(usage(spark, tables_dir), USAGE_COLUMNS), silver_of(versions(spark, tables_dir)))
     path = f"{scratch_path(spark, 'gold-usage')}/usage_by_country"
     overwrite_table(summary, path)
     return read_table(spark, path).select(*GOLD_USAGE_COLUMNS)
@@ -113,7 +116,7 @@ GROUP BY 1, 2
 
 def gold_usage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage per sales region and metric; NULL or unmatched countries form the NULL region."""
-    by_country = usage_by_country(usage_events(usage(spark, tables_dir)), silver_of(versions(spark, tables_dir)))
+    by_country = usage_by_country(usage_events(usage(spark, tables_dir), USAGE_COLUMNS), silver_of(versions(spark, tables_dir)))
     with_region = attach_dimension(by_country, country_codes(spark, tables_dir), "country", "code", ["region_name"])
     return with_region.groupBy("region_name", "metric").agg(
         F.sum("events").cast("long").alias("events"), F.sum("quantity").alias("quantity")

@@ -10,7 +10,7 @@ from strata.functions.rules import NULL_EMAIL
 from strata.operators.joins import small_side
 from strata.operators.ranking import with_successor
 from strata.operators.relational import group_count
-from strata.operators.versions import MERGE_ORDER, SILVER_ORDER, latest_per_key, snapshot_as_of, upsert_latest
+from strata.operators.versions import MERGE_ORDER, drop_exact_repeats, latest_per_key, snapshot_as_of, upsert_latest
 from strata.plans import silver as silver_job
 from strata.plans.layout import Layout
 from strata.queries.common import accounts, country_codes, largest_batch, lower_median_batch, silver_of, versions
@@ -287,7 +287,7 @@ def account_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     ``lead()`` partitioned by id would put a hot id's whole history in one
     task; pairing each version with the one ranked right after it spreads it.
     """
-    distinct_versions = versions(spark, tables_dir).dropDuplicates(["change_seq"])
+    distinct_versions = drop_exact_repeats(versions(spark, tables_dir))
     paired = with_successor(distinct_versions, ["id"], _version_order(), ["updated_at"])
     return paired.select(
         "id",
@@ -314,7 +314,7 @@ GROUP BY from_country, to_country
 
 def country_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between countries across consecutive versions of each account, with the accounts moving."""
-    distinct_versions = versions(spark, tables_dir).dropDuplicates(["change_seq"])
+    distinct_versions = drop_exact_repeats(versions(spark, tables_dir))
     paired = with_successor(distinct_versions, ["id"], _version_order(), ["country"])
     moves = paired.where(~F.col("is_last") & ~F.col("country").eqNullSafe(F.col("next_country")))
     return moves.groupBy(F.col("country").alias("from_country"), F.col("next_country").alias("to_country")).agg(

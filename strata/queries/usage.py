@@ -61,7 +61,7 @@ FROM e WHERE quantity IS NOT NULL GROUP BY 1
 
 def approx_usage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact event counts and approximate median and 95th percentile of quantity per metric."""
-    events = usage_events(usage(spark, tables_dir)).where(F.col("quantity").isNotNull())
+    events = usage_events(usage(spark, tables_dir), ["metric", "quantity"]).where(F.col("quantity").isNotNull())
     summary = events.groupBy("metric").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("quantity", [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"),
@@ -105,7 +105,7 @@ def lateness_bucket(lateness) -> F.Column:
 
 def usage_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per metric and arrival-delay bucket, to choose a streaming lateness bound."""
-    events = usage_events(usage(spark, tables_dir))
+    events = usage_events(usage(spark, tables_dir), ["metric", "used_at", "ingested_at"])
     lateness = F.col("ingested_at") - F.col("used_at")
     return events.groupBy("metric", lateness_bucket(lateness).alias("bucket")).agg(
         F.count(F.lit(1)).alias("events")
@@ -129,7 +129,8 @@ def top_accounts_by_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rank filter becomes a per-task top-10 before the shuffle
     (``WindowGroupLimit``), so no task sorts all accounts of a metric.
     """
-    events = usage_events(usage(spark, tables_dir)).where(F.col("account_id").isNotNull())
+    events = usage_events(usage(spark, tables_dir), ["account_id", "metric", "quantity"])
+    events = events.where(F.col("account_id").isNotNull())
     totals = events.groupBy("metric", "account_id").agg(F.sum("quantity").alias("total"))
     totals = totals.where(F.col("total").isNotNull())
     order = Window.partitionBy("metric").orderBy(F.col("total").desc(), F.col("account_id").asc())
@@ -147,7 +148,7 @@ FROM e GROUP BY 1, 2
 
 def usage_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage per day of use and metric: events, quantity and distinct accounts."""
-    events = usage_events(usage(spark, tables_dir))
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
     return events.groupBy(F.to_date("used_at").alias("day"), "metric").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("quantity").alias("quantity"),
@@ -165,7 +166,8 @@ FROM e WHERE account_id IS NOT NULL GROUP BY 1, 2, 3
 
 def usage_monthly_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly usage per account and metric, the basis of usage statements."""
-    events = usage_events(usage(spark, tables_dir)).where(F.col("account_id").isNotNull())
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
+    events = events.where(F.col("account_id").isNotNull())
     return events.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("quantity").alias("quantity"),
@@ -194,7 +196,8 @@ def usage_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     Events are summed per day first, so the running window holds one row per
     day of one account and metric, however much usage the account produces.
     """
-    events = usage_events(usage(spark, tables_dir)).where(F.col("account_id").isNotNull())
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
+    events = events.where(F.col("account_id").isNotNull())
     daily = events.groupBy("account_id", "metric", F.to_date("used_at").alias("day")).agg(
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("daily")
     )
@@ -214,7 +217,7 @@ GROUP BY account_id
 
 def usage_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage whose account id is NULL or known neither to the source nor to bronze, per account id."""
-    events = usage_events(usage(spark, tables_dir), normalize_metric=False)
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "quantity"])
     per_account = events.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("quantity").alias("quantity"),
