@@ -18,8 +18,9 @@ from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_table
 from strata import schemas
 
-# Relative standard error asked of the distinct-count sketch; typical errors stay well inside 5%.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2^16 slots): about 0.4% standard error once a day holds
+# many accounts, and small days are counted from an exact list of hashed ids.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 TOP_ACCOUNTS = 10
@@ -43,11 +44,17 @@ FROM account_usage WHERE account_id IS NOT NULL GROUP BY 1
 
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct accounts with usage per day (HyperLogLog++ sketches merged map-side)."""
+    """Estimated distinct accounts with usage per day.
+
+    Each task builds a HyperLogLog sketch per day and only sketches cross the
+    shuffle, so the cost does not grow with the number of accounts.  A sketch
+    keeps exact hashed ids until it fills, so small days are counted exactly.
+    """
     active = usage(spark, tables_dir).where(F.col("account_id").isNotNull())
-    return active.groupBy(F.to_date("used_at").alias("day")).agg(
-        F.approx_count_distinct("account_id", DISTINCT_RSD).cast("long").alias("active_accounts")
+    sketches = active.groupBy(F.to_date("used_at").alias("day")).agg(
+        F.hll_sketch_agg("account_id", SKETCH_LG_K).alias("_sketch")
     )
+    return sketches.select("day", F.round(F.hll_sketch_estimate("_sketch")).cast("long").alias("active_accounts"))
 
 
 # Exact counterpart of the quantile sketch: each metric's quantities in order, for checking ranks.
