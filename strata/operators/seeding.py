@@ -22,23 +22,21 @@ def classify_attempts(target: DataFrame, attempts: DataFrame, unique: str, order
     """Tag every attempt with ``outcome``: inserted, skipped_existing or skipped_repeat.
 
     An attempt is inserted when its value is NULL, or when no target row and
-    no earlier inserted attempt holds exactly that value.
+    no earlier inserted attempt holds exactly that value.  NULL-valued
+    attempts never conflict, so they bypass the joins entirely: however many
+    there are, they are never hashed into one shuffle partition.
     """
     present = target.select(unique).where(F.col(unique).isNotNull()).distinct().withColumn("_present", F.lit(True))
-    firsts = (
-        attempts.where(F.col(unique).isNotNull())
-        .groupBy(unique)
-        .agg(F.min(order_by).alias("_first"))
-        .join(present, unique, "left")
-    )
-    tagged = attempts.join(firsts, unique, "left")
+    valued = attempts.where(F.col(unique).isNotNull())
+    firsts = valued.groupBy(unique).agg(F.min(order_by).alias("_first")).join(present, unique, "left")
     outcome = (
-        F.when(F.col(unique).isNull(), F.lit(INSERTED))
-        .when(F.col("_present"), F.lit(SKIPPED_EXISTING))
+        F.when(F.col("_present"), F.lit(SKIPPED_EXISTING))
         .when(F.col(order_by) == F.col("_first"), F.lit(INSERTED))
         .otherwise(F.lit(SKIPPED_REPEAT))
     )
-    return tagged.select(*attempts.columns, outcome.alias("outcome"))
+    tagged = valued.join(firsts, unique, "left").select(*attempts.columns, outcome.alias("outcome"))
+    without_value = attempts.where(F.col(unique).isNull()).withColumn("outcome", F.lit(INSERTED))
+    return tagged.unionByName(without_value)
 
 
 def insert_if_absent(

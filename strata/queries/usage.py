@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata import schemas
 from strata.operators.usage import usage_events
-from strata.operators.versions import SILVER_ORDER, latest_per_key
-from strata.queries.common import accounts, usage, versions
+from strata.queries.common import accounts, silver_of, usage, versions
 from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_table
-from strata import schemas
 
 # Size of the distinct-count sketch (2^16 slots): about 0.4% standard error once a day holds
 # many accounts, and small days are counted from an exact list of hashed ids.
@@ -252,6 +251,6 @@ WHERE id NOT IN (SELECT account_id FROM account_usage WHERE account_id IS NOT NU
 
 def accounts_without_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current accounts that never produced a usage event."""
-    silver = latest_per_key(versions(spark, tables_dir), ["id"], SILVER_ORDER).select("id", "country", "updated_at")
+    silver = silver_of(versions(spark, tables_dir)).select("id", "country", "updated_at")
     users = usage(spark, tables_dir).select(F.col("account_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return silver.join(users, "id", "left_anti")

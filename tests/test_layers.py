@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.seeding import insert_if_absent

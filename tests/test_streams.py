@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.versions import MERGE_ORDER, latest_per_key
