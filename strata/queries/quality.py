@@ -14,7 +14,7 @@ from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table, write_partitions
 from strata.sources.tables import read_table
 
-# The bronze rules as SQL, in rule order, for the reference statements below.
+# The bronze rules as SQL, in rule order, for the SQL statements of results below.
 _RULES_SQL = """[
   CASE WHEN email IS NULL THEN 'null_email' END,
   CASE WHEN name IS NULL THEN 'null_name' END,

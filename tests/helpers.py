@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference statements, order-insensitively."""
+"""Comparing Spark results with DuckDB statements of the same result, order-insensitively."""
 
 from __future__ import annotations
 

@@ -31,10 +31,10 @@ CASES = [
 def test_validity_rules(spark):
     df = spark.createDataFrame([(p,) for p, _ in CASES] + [("",), ("   ",)], "payload string")
     out = df.select("payload", parse_payload(F.col("payload")).alias("p")).collect()
-    verdict = {r["payload"]: (r["p"]["valid"], r["p"]["blank"]) for r in out}
+    outcome = {r["payload"]: (r["p"]["valid"], r["p"]["blank"]) for r in out}
     for payload, valid in CASES:
-        assert verdict[payload] == (valid, False), payload
-    assert verdict[""] == (False, True) and verdict["   "] == (False, True)
+        assert outcome[payload] == (valid, False), payload
+    assert outcome[""] == (False, True) and outcome["   "] == (False, True)
     first = [r for r in out if r["payload"] == CASES[0][0]][0]["p"]
     assert first["id"] == 1 and str(first["updated_at"]) == "2024-02-18 11:12:08.904111"
 
