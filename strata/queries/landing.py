@@ -92,3 +92,63 @@ def landing_latest_per_account(spark: SparkSession, tables_dir: str) -> DataFram
     )
     latest = latest_per_key(rows, ["id"], LANDED_ORDER)
     return latest.select("id", "name", "email", "country", "updated_at", "file_name", "line_no")
+
+
+LANDING_REDELIVERIES_SQL = r"""
+WITH f AS (
+  SELECT file_name, max(landed_at) AS landed_at, count(*) AS lines FROM landing_records GROUP BY file_name
+),
+r AS (
+  SELECT file_name, regexp_replace(file_name, '\.r[0-9]+\.json$', '.json') AS original_file, landed_at, lines
+  FROM f WHERE regexp_matches(file_name, '\.r[0-9]+\.json$')
+),
+m AS (
+  SELECT r.file_name, count(*) AS matching_lines
+  FROM r JOIN landing_records a ON a.file_name = r.file_name
+  JOIN landing_records o ON o.file_name = r.original_file AND o.line_no = a.line_no AND o.payload = a.payload
+  GROUP BY r.file_name
+)
+SELECT r.file_name, r.original_file, r.landed_at, o.landed_at AS original_landed_at,
+       r.lines, o.lines AS original_lines, coalesce(m.matching_lines, 0) AS matching_lines,
+       coalesce(o.lines = r.lines AND m.matching_lines = r.lines, false) AS identical
+FROM r LEFT JOIN f o ON o.file_name = r.original_file LEFT JOIN m ON m.file_name = r.file_name
+"""
+
+# Redelivered copies carry a ".r<N>" suffix before ".json".
+REDELIVERY_SUFFIX = r"\.r[0-9]+\.json$"
+
+
+def landing_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per redelivered landing file: its original, both line counts and whether every line matches.
+
+    Deduplication downstream assumes a redelivery repeats its original
+    exactly; this shows where that holds.  Lines are matched on (file, line
+    number), unique keys, so the join is evenly spread.
+    """
+    lines = landing_records(spark, tables_dir)
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+    copies = files.where(F.col("file_name").rlike(REDELIVERY_SUFFIX)).withColumn(
+        "original_file", F.regexp_replace("file_name", REDELIVERY_SUFFIX, ".json")
+    )
+    copy_lines = lines.select("file_name", "line_no", "payload").join(copies.select("file_name", "original_file"), "file_name")
+    original_lines = lines.select(
+        F.col("file_name").alias("original_file"), "line_no", F.col("payload").alias("original_payload")
+    )
+    matching = (
+        copy_lines.join(original_lines, ["original_file", "line_no"])
+        .where(F.col("payload") == F.col("original_payload"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("matching_lines"))
+    )
+    originals = files.select(
+        F.col("file_name").alias("original_file"),
+        F.col("landed_at").alias("original_landed_at"),
+        F.col("lines").alias("original_lines"),
+    )
+    out = copies.join(originals, "original_file", "left").join(matching, "file_name", "left")
+    matched = F.coalesce(F.col("matching_lines"), F.lit(0).cast("long"))
+    identical = F.coalesce((F.col("original_lines") == F.col("lines")) & (matched == F.col("lines")), F.lit(False))
+    return out.select(
+        "file_name", "original_file", "landed_at", "original_landed_at", "lines", "original_lines",
+        matched.alias("matching_lines"), identical.alias("identical"),
+    )

@@ -254,3 +254,30 @@ def accounts_without_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = silver_of(versions(spark, tables_dir)).select("id", "country", "updated_at")
     users = usage(spark, tables_dir).select(F.col("account_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return silver.join(users, "id", "left_anti")
+
+
+USAGE_LATE_STATEMENT_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM account_usage)
+SELECT account_id, CAST(date_trunc('month', used_at) AS DATE) AS month, lower(trim(metric)) AS metric,
+       count(*) AS late_events, sum(quantity) AS late_quantity, max(ingested_at) AS last_ingested_at
+FROM e
+WHERE account_id IS NOT NULL AND date_trunc('month', ingested_at) > date_trunc('month', used_at)
+GROUP BY 1, 2, 3
+"""
+
+
+def usage_late_statement_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage delivered in a later calendar month than it happened, per account, month of use and metric.
+
+    A monthly statement produced when its month closes misses these events;
+    the totals size the corrections to issue.
+    """
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity", "ingested_at"])
+    late = events.where(
+        F.col("account_id").isNotNull() & (F.trunc("ingested_at", "month") > F.trunc("used_at", "month"))
+    )
+    return late.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
+        F.count(F.lit(1)).alias("late_events"),
+        F.sum("quantity").alias("late_quantity"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )

@@ -75,3 +75,27 @@ def test_landing_stream_restart(spark, workdir):
     assert landed == [("landing/d1/f1.json", 1, 1), ("landing/d2/f2.json", 1, 2), ("landing/d2/f2.r1.json", 1, 2)]
     quarantined = sorted((r["file_name"], r["line_no"]) for r in read_landing_quarantine(spark, bad).collect())
     assert quarantined == [("landing/d1/f1.json", 3), ("landing/d2/f2.json", 2)]
+
+
+def test_redeliveries_compare_with_their_originals(spark, workdir):
+    import datetime as dt
+
+    from strata import schemas
+    from strata.queries.landing import landing_redeliveries
+
+    t0, t1 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 15)
+    # Made-up landing lines: one exact redelivery, one with a changed line, one whose original never landed.
+    rows = [
+        ("landing/a/x-1.json", 1, t0, '{"id":1}'), ("landing/a/x-1.json", 2, t0, '{"id":2}'),
+        ("landing/a/x-1.r1.json", 1, t1, '{"id":1}'), ("landing/a/x-1.r1.json", 2, t1, '{"id":2}'),
+        ("landing/a/x-2.json", 1, t0, '{"id":3}'), ("landing/a/x-2.r1.json", 1, t1, '{"id":4}'),
+        ("landing/a/x-3.r2.json", 1, t1, '{"id":5}'),
+    ]
+    spark.createDataFrame(rows, schemas.LANDING_LINES).write.parquet(os.path.join(workdir, "landing_records.parquet"))
+    got = {r["file_name"]: (r["original_file"], r["original_lines"], r["matching_lines"], r["identical"])
+           for r in landing_redeliveries(spark, workdir).collect()}
+    assert got == {
+        "landing/a/x-1.r1.json": ("landing/a/x-1.json", 2, 2, True),
+        "landing/a/x-2.r1.json": ("landing/a/x-2.json", 1, 0, False),
+        "landing/a/x-3.r2.json": ("landing/a/x-3.json", None, 0, False),
+    }
