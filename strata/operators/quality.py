@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.rules import Rule, TableRule
+from strata.operators.ranking import with_global_rank
 
 
 def any_broken(rules: Sequence[Rule]) -> Column:
@@ -86,6 +87,21 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*out)
 
 
-def apply_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Fill NULLs with column defaults (a DataFrame cannot tell an omitted value from NULL)."""
-    return df.withColumns({c: F.coalesce(F.col(c), value) for c, value in defaults.items()})
+def apply_defaults(
+    df: DataFrame,
+    defaults: Mapping[str, Column],
+    key: str | None = None,
+    key_start: int = 0,
+    order_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Fill values as a table's column defaults would, and optionally assign serial keys.
+
+    A DataFrame cannot tell an omitted value from NULL, so NULLs are filled.
+    With ``key``, rows get ``key_start + 1, key_start + 2, ...`` in
+    ``order_by`` order, numbered by a distributed rank rather than one task.
+    """
+    out = df.withColumns({c: F.coalesce(F.col(c), value) for c, value in defaults.items()}) if defaults else df
+    if key is None:
+        return out
+    ranked = with_global_rank(out, list(order_by), "_serial")
+    return ranked.withColumn(key, (F.lit(key_start) + F.col("_serial")).cast("long")).drop("_serial")

@@ -48,20 +48,11 @@ def with_global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str
     )
 
 
-def with_successor(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    cols: Sequence[str],
-    prefix: str = "next_",
-) -> DataFrame:
-    """Add, for each row, the values of the next row of the same group in ``order``.
+# Groups with more rows than this are "hot": a window over one of them would be one oversized task.
+HOT_GROUP_ROWS = 1_000_000
 
-    Adds ``<prefix><col>`` for each of ``cols`` (NULL for the last row of a
-    group) and ``is_last``.  This is ``lead()`` over ``partitionBy(group)``,
-    computed by joining each row to the row ranked just after it, so a hot
-    group is spread over many tasks instead of landing in one.
-    """
+
+def _successor_by_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str) -> DataFrame:
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranked = with_global_rank(df, full_order, "_rank")
     following = ranked.select(
@@ -81,6 +72,52 @@ def with_successor(
     )
 
 
+def _successor_by_window(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
+    last = F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy(*group))
+    return df.select(
+        *[F.col(c) for c in df.columns],
+        *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in cols],
+        last.alias("is_last"),
+    )
+
+
+def with_successor(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    cols: Sequence[str],
+    prefix: str = "next_",
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add, for each row, the values of the next row of the same group in ``order``.
+
+    Adds ``<prefix><col>`` for each of ``cols`` (NULL for the last row of a
+    group) and ``is_last``.  This is ``lead()`` over ``partitionBy(group)``
+    without its weakness: a group holding a large share of the rows would be
+    one task.  Group sizes are counted first (combined map-side); groups of
+    at most ``hot_rows`` rows use the window, and rows of larger groups are
+    instead paired with the row ranked right after them in a global,
+    range-partitioned order, which spreads a hot group over many tasks.  At
+    most ``rows / hot_rows`` groups can be hot, so their key list is small
+    enough to broadcast.  ``order`` must be total within a group.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    hot_keys = sizes.where(F.col("_rows") > hot_rows).select(*group)
+    if hot_keys.isEmpty():
+        return _successor_by_window(df, group, order, cols, prefix)
+    hot = F.broadcast(hot_keys)
+    hot_cond = None
+    for g in group:
+        c = df[g].eqNullSafe(hot[g])
+        hot_cond = c if hot_cond is None else hot_cond & c
+    cold_rows = df.join(hot, hot_cond, "left_anti")
+    hot_part = df.join(hot, hot_cond, "left_semi")
+    return _successor_by_window(cold_rows, group, order, cols, prefix).unionByName(
+        _successor_by_rank(hot_part, group, order, cols, prefix)
+    )
+
+
 # Width of the key ranges used to rank unique integer keys: no range holds more rows than this.
 KEY_BUCKET_WIDTH = 1 << 20
 

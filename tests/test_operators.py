@@ -105,11 +105,13 @@ def test_global_rank_and_successor_over_many_partitions(spark):
     ranked = with_global_rank(df, [F.col("g"), F.col("v")], "r").collect()
     assert sorted(r["r"] for r in ranked) == list(range(1, 501))
     assert [(r["g"], r["v"]) for r in sorted(ranked, key=lambda r: r["r"])] == sorted(rows)
-    nxt = with_successor(df, ["g"], [F.col("v").asc()], ["v"])
-    lead = df.withColumn("want", F.lead("v").over(Window.partitionBy("g").orderBy("v")))
-    got = {(r["g"], r["v"]): (r["next_v"], r["is_last"]) for r in nxt.collect()}
-    for r in lead.collect():
-        assert got[(r["g"], r["v"])] == (r["want"], r["want"] is None)
+    lead = df.withColumn("want", F.lead("v").over(Window.partitionBy("g").orderBy("v"))).collect()
+    for hot_rows in (10, 1_000_000):
+        nxt = with_successor(df, ["g"], [F.col("v").asc()], ["v"], hot_rows=hot_rows)
+        got = {(r["g"], r["v"]): (r["next_v"], r["is_last"]) for r in nxt.collect()}
+        assert len(got) == len(rows)
+        for r in lead:
+            assert got[(r["g"], r["v"])] == (r["want"], r["want"] is None)
 
 
 def test_rules_quarantine_and_counts(spark):
@@ -150,3 +152,27 @@ def test_rank_unique_key_across_buckets(spark):
     df = spark.createDataFrame([(k,) for k in keys], "id long")
     got = sorted((r["id"], r["r"]) for r in rank_unique_key(df, "id", "r", bucket_width=4).collect())
     assert got == [(k, n) for n, k in enumerate(sorted(keys), start=1)]
+
+
+def test_relational_helpers(spark):
+    from strata.operators import relational as R
+    from strata.operators.quality import apply_defaults
+
+    df = spark.createDataFrame([(0, None), (1, "a"), (2, ""), (5, None), (9, "b")], "id long, email string")
+    assert [r["id"] for r in R.cursor_filter(df, "id", 0, 5).collect()] == [1, 2, 5]
+    assert [r["id"] for r in R.null_filter(df, "email").collect()] == [0, 5]
+    assert R.row_count(df.where("id > 100")).first()["rows"] == 0
+    stats = R.batch_stats(df, "id", 5).first()
+    assert (stats["from_offset"], stats["max_id"], stats["rows"], stats["is_empty"]) == (5, 9, 1, False)
+    empty = R.batch_stats(df, "id", 9).first()
+    assert (empty["max_id"], empty["rows"], empty["is_empty"]) == (None, 0, True)
+    assert [r["id"] for r in R.keyset_page(df, "id", 0, 2).collect()] == [1, 2]
+    projected = R.project_columns(df, add={"x": F.lit(1)}, drop=["email"], rename={"id": "key"})
+    assert projected.columns == ["key", "x"]
+    control = spark.createDataFrame([(1, 10, None), (2, 30, None), (2, 30, None)], schemas.CONTROL)
+    assert R.resume_point(control) == (30, 2)
+    assert R.resume_point(control.limit(0)) == (0, 0)
+    filled = apply_defaults(df, {"email": F.lit("none")}, key="serial", key_start=100, order_by=[F.col("id").desc()])
+    assert sorted((r["id"], r["email"], r["serial"]) for r in filled.collect()) == [
+        (0, "none", 105), (1, "a", 104), (2, "", 103), (5, "none", 102), (9, "b", 101)
+    ]
