@@ -35,7 +35,7 @@ def parse_payload(payload: Column) -> Column:
     ts_text = parsed.getField("updated_at")
     ts_value = F.regexp_replace(ts_text, " ", "T").try_cast("timestamp_ntz")
     ts_ok = ts_text.isNull() | (ts_text.rlike(DATETIME_TEXT) & ts_value.isNotNull())
-    complete_object = F.json_object_keys(payload).isNotNull() & F.rtrim(payload).endswith("}")
+    complete_object = F.json_object_keys(payload).isNotNull() & F.regexp_replace(payload, r"\s+$", "").endswith("}")
     blank = is_blank(payload)
     valid = ~blank & complete_object & parsed.getField("id").isNotNull() & ts_ok
     return F.struct(

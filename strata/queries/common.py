@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.versions import SILVER_ORDER, latest_per_key
-from strata.sources.tables import source_table
+from strata.sources.tables import read_table_or_empty, source_table
 
 
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +19,9 @@ def versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return source_table(spark, tables_dir, "ingest_offsets", schemas.CONTROL)
+    """The control table; a missing one reads as empty (a first run), a corrupt one fails."""
+    path = f"{tables_dir.rstrip('/')}/ingest_offsets.parquet"
+    return read_table_or_empty(spark, path, schemas.CONTROL)
 
 
 def ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:

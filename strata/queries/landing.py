@@ -11,7 +11,7 @@ from strata.queries.common import landing_records
 
 # Validity of a landing line in SQL, as the landing stream applies it.
 LANDING_VALID_SQL = r"""
-  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND rtrim(payload) LIKE '%}' THEN
+  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND regexp_replace(payload, '\s+$', '') LIKE '%}' THEN
     json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT')
     AND (json_type(payload, '$.updated_at') IS NULL OR json_type(payload, '$.updated_at') = 'NULL'
          OR (json_type(payload, '$.updated_at') = 'VARCHAR'

@@ -20,8 +20,9 @@ from strata.sources import fs
 
 def landing_reader(spark: SparkSession, streaming: bool = False):
     reader = spark.readStream if streaming else spark.read
-    # recursiveFileLookup keeps folder names such as dt=2024-01-01 from turning into columns.
-    return reader.format("text").option("recursiveFileLookup", "true")
+    # recursiveFileLookup keeps folder names such as dt=2024-01-01 from turning into columns;
+    # lines end at "\n" only, so a stray carriage return inside a line cannot shift line numbers.
+    return reader.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
 
 
 def with_file_position(raw: DataFrame) -> DataFrame:
