@@ -1,17 +1,17 @@
 """Record versions: latest row per key, batch-ordered merges and snapshots.
 
-The latest row per key is an aggregate, not a window: ``max_by`` over a
-struct of the ordering columns is combined map-side before the shuffle, so a
-key holding a large share of all versions contributes one row per map task
-instead of flooding a single reducer.  In struct comparisons a NULL field
-sorts below every value, which is exactly "a NULL time is the oldest".
+The latest row per key is ``row_number() == 1`` over the key, newest first.
+Spark plans the rank filter as a per-task limit before the shuffle
+(``WindowGroupLimit``), so a key holding a large share of all versions sends
+one row per map task to its reducer instead of all of its versions.
+Ordering columns sort descending with NULLs last: a NULL time is the oldest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bronze ordering for silver: newest updated_at (NULL oldest), then highest change number.
@@ -27,9 +27,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The schema and column order are unchanged.  Rows tying on every ordering
     column must be interchangeable (exact copies), since any one of them may win.
     """
-    columns = df.columns
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(winner.alias("_latest")).select(*[F.col(f"_latest.{c}") for c in columns])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    ranked = df.withColumn("_newest", F.row_number().over(newest_first))
+    return ranked.where(F.col("_newest") == 1).drop("_newest")
 
 
 def upsert_latest(
