@@ -10,6 +10,7 @@ plain folder directly.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,13 @@ from pyspark.sql.types import StructType
 from strata.sources import fs
 
 COMMITS = "_commits"
+# Data folders of a versioned table: v<version>-<unique suffix>.
+VERSION_FOLDER = re.compile(r"^v\d{9}-")
+
+
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """A versioned table has a commit folder or at least one version folder (committed or not)."""
+    return any(n == COMMITS or VERSION_FOLDER.match(n) for n in fs.list_names(spark, path))
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
@@ -35,9 +43,16 @@ def latest_commit(spark: SparkSession, path: str) -> dict | None:
     return record
 
 
-def current_data_path(spark: SparkSession, path: str) -> str:
+def current_data_path(spark: SparkSession, path: str) -> str | None:
+    """Folder holding the current rows: the committed version, the folder itself, or None.
+
+    None means a versioned table whose first overwrite never committed: it
+    has no rows yet, and its uncommitted files must not be read.
+    """
     commit = latest_commit(spark, path)
-    return f"{path}/{commit['dir']}" if commit else path
+    if commit:
+        return f"{path}/{commit['dir']}"
+    return None if is_versioned(spark, path) else path
 
 
 def read_table(
@@ -48,10 +63,15 @@ def read_table(
     Columns come back in the declared order, whatever the file or partition
     layout put first.
     """
+    target = current_data_path(spark, path)
+    if target is None:
+        if schema is None:
+            raise FileNotFoundError(f"{path} has no committed version yet")
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(current_data_path(spark, path))
+    df = reader.load(target)
     if schema is not None:
         df = df.select(*schema.fieldNames())
     return df

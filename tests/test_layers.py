@@ -179,3 +179,11 @@ def test_upsert_latest(spark):
     )
     out = upsert_latest(target, changes, ["id"], ["day"]).orderBy("id").collect()
     assert [tuple(r) for r in out] == [(1, "US", 3), (2, "FR", 2), (3, "US", 2), (4, "IT", 1)]
+
+
+def test_first_overwrite_stopped_reads_as_empty(spark, bronze, workdir):
+    layout = Layout(workdir)
+    bronze.write.parquet(f"{layout.silver}/v000000001-stopped")
+    assert silver_job.read_silver(spark, layout).count() == 0
+    silver_job.refresh_silver(spark, bronze, layout)
+    assert seqs(silver_job.read_silver(spark, layout)) == [2, 4, 6, 8, 9]

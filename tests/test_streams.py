@@ -90,3 +90,17 @@ def test_usage_streams(spark, workdir):
         (t(1, 2), "seats"): (1, None),
         (t(3, 5), "api_calls"): (1, 2.0),
     }
+
+
+def test_watermarked_hourly_without_delay_bound(spark, workdir):
+    src = os.path.join(workdir, "src")
+    write_usage(spark, src, USAGE[:4], 1)
+    write_usage(spark, src, USAGE[4:], 2)
+    # A watermark wider than any delay keeps every event: each distinct event counts once.
+    run_hourly(spark, src, os.path.join(workdir, "wide"), os.path.join(workdir, "ck1"), max_delay=None, watermark="1000 days")
+    wide = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "wide")).collect()}
+    assert wide == {(t(1, 1), "api_calls"): 3, (t(1, 2), "seats"): 1, (t(3, 5), "api_calls"): 1}
+    # A 30-minute watermark drops the event used before the newest use time minus 30 minutes.
+    run_hourly(spark, src, os.path.join(workdir, "tight"), os.path.join(workdir, "ck2"), max_delay=None, watermark="30 minutes")
+    tight = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "tight")).collect()}
+    assert tight == {(t(1, 1), "api_calls"): 2, (t(1, 2), "seats"): 1, (t(3, 5), "api_calls"): 1}
