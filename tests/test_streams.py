@@ -94,18 +94,19 @@ def test_usage_streams(spark, workdir):
 
 def test_watermarked_hourly_without_delay_bound(spark, workdir):
     src = os.path.join(workdir, "src")
-    # Made-up extra event: used in hour 00:00, delivered with the second file.
+    # Made-up extra event: used in hour 00:00, delivered in a third file.
     straggler = (6, 13, t(1, 0), "api_calls", 1.0, t(4, 0))
     write_usage(spark, src, USAGE[:4], 1)
-    write_usage(spark, src, USAGE[4:] + [straggler], 2)
+    write_usage(spark, src, USAGE[4:], 2)
+    write_usage(spark, src, [straggler], 3)
     # A watermark wider than any delay keeps every event: each distinct event counts once.
     run_hourly(spark, src, os.path.join(workdir, "wide"), os.path.join(workdir, "ck1"), max_delay=None, watermark="1000 days")
     wide = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "wide")).collect()}
     assert wide == {
         (t(1, 0), "api_calls"): 1, (t(1, 1), "api_calls"): 3, (t(1, 2), "seats"): 1, (t(3, 5), "api_calls"): 1
     }
-    # After the first file the watermark is 01:30: the 00:00 hour is closed and its straggler dropped,
-    # while the 01:00 hour is still open and takes its late event.
+    # Input is checked against the previous micro-batch's watermark: 01:30 once two files are in,
+    # so the third file's straggler from 00:00 is dropped, while event 4 (second file) still counts.
     run_hourly(spark, src, os.path.join(workdir, "tight"), os.path.join(workdir, "ck2"), max_delay=None, watermark="30 minutes")
     tight = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "tight")).collect()}
     assert tight == {(t(1, 1), "api_calls"): 3, (t(1, 2), "seats"): 1, (t(3, 5), "api_calls"): 1}
