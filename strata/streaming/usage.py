@@ -57,6 +57,9 @@ def hourly_totals(events: DataFrame, max_delay: str | None, watermark: str) -> D
 
     ``max_delay`` (an interval such as ``'48 hours'``) drops events delivered
     later than that after their use; None keeps all that the watermark admits.
+    Spark checks arriving rows against the watermark of the previous
+    micro-batch, so the watermark alone drops late rows one batch later than
+    it could; an explicit ``max_delay`` is exact whatever the batching.
     """
     if max_delay is not None:
         events = events.where((F.col("ingested_at") - F.col("used_at")) <= F.expr(f"INTERVAL {max_delay}"))
