@@ -187,3 +187,21 @@ def test_first_overwrite_stopped_reads_as_empty(spark, bronze, workdir):
     assert silver_job.read_silver(spark, layout).count() == 0
     silver_job.refresh_silver(spark, bronze, layout)
     assert seqs(silver_job.read_silver(spark, layout)) == [2, 4, 6, 8, 9]
+
+
+def test_ingest_from_database_reads_the_window_in_ranges(spark, workdir):
+    import uuid
+
+    from strata.sources.jdbc import JdbcTable, derby_memory_url, derby_properties, jdbc_sink
+
+    url = derby_memory_url(f"ingest_{uuid.uuid4().hex[:8]}")
+    jdbc_sink(source(spark, [1, 2, 3, 7, 40, 41, 90]), url, "SRC", derby_properties())
+    table = JdbcTable(spark, url, "SRC", derby_properties(), schemas.SOURCE_ACCOUNTS, partitions=4)
+    window = table.window(2, 41)
+    assert window.rdd.getNumPartitions() == 4
+    assert sorted(r["id"] for r in window.collect()) == [3, 7, 40, 41]
+    layout = Layout(workdir)
+    plan = bronze_job.run_ingest(spark, table, layout, chunk_size=3)
+    assert (plan.after, plan.upto, plan.rows) == (0, 90, 7)
+    assert sorted(r["id"] for r in bronze_job.read_bronze(spark, layout).collect()) == [1, 2, 3, 7, 40, 41, 90]
+    assert log_rows(spark, layout) == [(1, 0, 3, 3), (1, 3, 41, 3), (1, 41, 90, 1)]
