@@ -27,7 +27,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The declared schema keeps an empty result readable even when no data file was written.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:

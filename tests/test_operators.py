@@ -176,3 +176,13 @@ def test_relational_helpers(spark):
     assert sorted((r["id"], r["email"], r["serial"]) for r in filled.collect()) == [
         (0, "none", 105), (1, "a", 104), (2, "", 103), (5, "none", 102), (9, "b", 101)
     ]
+
+
+def test_ranking_empty_input(spark):
+    from strata.operators.seeding import insert_if_absent
+
+    empty = spark.createDataFrame([], "id long, email string")
+    attempts = spark.createDataFrame([], "attempt_id long, email string")
+    assert insert_if_absent(empty, attempts, "email", "attempt_id", "id", 0).count() == 0
+    assert with_global_rank(empty, [F.col("id")]).count() == 0
+    assert chunk_by_key(empty, "id", 0, 3).count() == 0
