@@ -34,3 +34,50 @@ def test_dimension_lookups_broadcast(spark, sf001):
 def test_usage_scan_reads_only_needed_columns(spark, sf001):
     text = plan(usage.usage_daily_totals(spark, sf001))
     assert "ingested_at" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _unaggregated_global_windows(text: str) -> list[str]:
+    """Windows with no partition key whose input was not aggregated first."""
+    lines = text.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line or "], [], [" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        below = []
+        for nxt in lines[i + 1 :]:
+            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                break
+            below.append(nxt)
+        if not any("Aggregate" in b or "WindowGroupLimit" in b or "TakeOrderedAndProject" in b or "LocalTableScan" in b or "Limit" in b for b in below):
+            bad.append(line.strip()[:120])
+    return bad
+
+
+def test_no_global_window_over_base_rows(spark, sf001):
+    import inspect
+
+    from strata.queries import audit, gold, landing, quality, silver as silver_queries, source, usage as usage_queries
+
+    offenders = {}
+    for mod in (ingest, silver_queries, gold, usage_queries, audit, quality, source, landing):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ != mod.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(fn).parameters)[:2] != ["spark", "tables_dir"]:
+                continue
+            bad = _unaggregated_global_windows(plan(fn(spark, sf001)))
+            if bad:
+                offenders[name] = bad
+    assert offenders == {}
+
+
+def test_global_window_check_detects_base_rows(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = common.versions(spark, sf001)
+    bad = rows.withColumn("n", F.row_number().over(Window.orderBy("change_seq")))
+    assert _unaggregated_global_windows(plan(bad))
+    fine = rows.groupBy("batch_id").count().withColumn("n", F.row_number().over(Window.orderBy("batch_id")))
+    assert not _unaggregated_global_windows(plan(fine))
