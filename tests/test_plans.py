@@ -37,20 +37,26 @@ def test_usage_scan_reads_only_needed_columns(spark, sf001):
 
 
 def _unaggregated_global_windows(text: str) -> list[str]:
-    """Windows with no partition key whose input was not aggregated first."""
+    """Single-partition exchanges (as under a window with no partition key) fed by base rows.
+
+    Walking the subtree in plan order, the first reducing node (an aggregate
+    or a limit) must come before the first scan.
+    """
     lines = text.splitlines()
+    reducing = ("Aggregate", "Limit", "TakeOrdered", "WindowGroupLimit")
     bad = []
     for i, line in enumerate(lines):
-        if "Window [" not in line or "], [], [" not in line:
+        if "Exchange SinglePartition" not in line:
             continue
         depth = len(line) - len(line.lstrip(" :+-"))
-        below = []
         for nxt in lines[i + 1 :]:
             if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
                 break
-            below.append(nxt)
-        if not any("Aggregate" in b or "WindowGroupLimit" in b or "TakeOrderedAndProject" in b or "LocalTableScan" in b or "Limit" in b for b in below):
-            bad.append(line.strip()[:120])
+            if any(k in nxt for k in reducing) or "LocalTableScan" in nxt:
+                break
+            if "Scan" in nxt:
+                bad.append(line.strip()[:120])
+                break
     return bad
 
 
