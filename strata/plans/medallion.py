@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.plans.bronze import CHUNK_SIZE, IngestPlan, read_bronze, run_ingest
+from strata.plans.bronze import CHUNK_SIZE, IngestPlan, read_committed_bronze, run_ingest
 from strata.plans.gold import publish_gold
 from strata.plans.layout import Layout
 from strata.plans.silver import SilverRun, refresh_silver
@@ -31,6 +31,6 @@ class PipelineRun:
 def run_pipeline(spark: SparkSession, source: DataFrame, root: str, chunk_size: int = CHUNK_SIZE) -> PipelineRun:
     layout = Layout(root)
     ingest = run_ingest(spark, source, layout, chunk_size=chunk_size)
-    silver = refresh_silver(spark, read_bronze(spark, layout), layout, order=INGESTED_ORDER)
+    silver = refresh_silver(spark, read_committed_bronze(spark, layout), layout, order=INGESTED_ORDER)
     gold = publish_gold(spark, layout, silver_schema=schemas.BRONZE_INGESTED)
     return PipelineRun(ingest, silver, gold)

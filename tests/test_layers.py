@@ -205,3 +205,14 @@ def test_ingest_from_database_reads_the_window_in_ranges(spark, workdir):
     assert (plan.after, plan.upto, plan.rows) == (0, 90, 7)
     assert sorted(r["id"] for r in bronze_job.read_bronze(spark, layout).collect()) == [1, 2, 3, 7, 40, 41, 90]
     assert log_rows(spark, layout) == [(1, 0, 3, 3), (1, 3, 41, 3), (1, 41, 90, 1)]
+
+
+def test_uncommitted_batch_is_not_read_downstream(spark, workdir):
+    src = source(spark, [1, 2, 3])
+    layout = Layout(workdir)
+    bronze_job.run_ingest(spark, src, layout)
+    more = source(spark, [1, 2, 3, 4])
+    plan = bronze_job.plan_ingest(more, bronze_job.read_control(spark, layout.control))
+    bronze_job.write_data(more, plan, layout.bronze)
+    assert bronze_job.read_bronze(spark, layout).count() == 4
+    assert sorted(r["id"] for r in bronze_job.read_committed_bronze(spark, layout).collect()) == [1, 2, 3]
