@@ -3,8 +3,8 @@
 Jobs that must cut a long lineage or need a scratch table write it under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  Only when the
 session names no such folder (a laptop or a test run) is a local temporary
-folder chosen, and then it is registered on the session so every later call
-agrees.
+folder chosen, and then it is registered as the context's checkpoint folder
+so every later call agrees.
 """
 
 from __future__ import annotations
@@ -18,16 +18,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, setting one only if none is configured."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """Return the shared checkpoint folder of the session, choosing one only if none is configured.
+
+    ``spark.checkpoint.dir`` is a core setting that cannot change at runtime,
+    so a folder chosen here is registered with ``SparkContext.setCheckpointDir``
+    and later calls find it there.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
