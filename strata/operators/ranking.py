@@ -90,6 +90,7 @@ def with_successor(
     cols: Sequence[str],
     prefix: str = "next_",
     hot_rows: int = HOT_GROUP_ROWS,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each row, the values of the next row of the same group in ``order``.
 
@@ -102,8 +103,14 @@ def with_successor(
     range-partitioned order, which spreads a hot group over many tasks.  At
     most ``rows / hot_rows`` groups can be hot, so their key list is small
     enough to broadcast.  ``order`` must be total within a group.
+
+    ``sizes_from`` may give a cheaper input to count group sizes on, such as
+    the raw rows ``df`` was de-duplicated from: any upper bound of the sizes
+    picks the hot groups correctly enough, and ``df`` is then computed once.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = (df if sizes_from is None else sizes_from).select(*group).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
     hot_keys = sizes.where(F.col("_rows") > hot_rows).select(*group)
     if hot_keys.isEmpty():
         return _successor_by_window(df, group, order, cols, prefix)

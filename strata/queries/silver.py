@@ -287,8 +287,8 @@ def account_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     ``lead()`` partitioned by id would put a hot id's whole history in one
     task; pairing each version with the one ranked right after it spreads it.
     """
-    distinct_versions = drop_exact_repeats(versions(spark, tables_dir))
-    paired = with_successor(distinct_versions, ["id"], _version_order(), ["updated_at"])
+    raw = versions(spark, tables_dir)
+    paired = with_successor(drop_exact_repeats(raw), ["id"], _version_order(), ["updated_at"], sizes_from=raw)
     return paired.select(
         "id",
         "change_seq",
@@ -314,8 +314,8 @@ GROUP BY from_country, to_country
 
 def country_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between countries across consecutive versions of each account, with the accounts moving."""
-    distinct_versions = drop_exact_repeats(versions(spark, tables_dir))
-    paired = with_successor(distinct_versions, ["id"], _version_order(), ["country"])
+    raw = versions(spark, tables_dir)
+    paired = with_successor(drop_exact_repeats(raw), ["id"], _version_order(), ["country"], sizes_from=raw)
     moves = paired.where(~F.col("is_last") & ~F.col("country").eqNullSafe(F.col("next_country")))
     return moves.groupBy(F.col("country").alias("from_country"), F.col("next_country").alias("to_country")).agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("id").alias("accounts")
