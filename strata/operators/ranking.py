@@ -1,12 +1,18 @@
-"""Exact global ranking without funnelling rows through one task.
+"""Exact ranks and row pairing without funnelling rows through one task.
 
 ``row_number()`` over a window with no partition key sends every row to a
-single task.  Here rows are instead range-partitioned by the sort key (which
-also splits a hot key across tasks, because the order is total), each row
-gets its position inside its partition, and a tiny table of partition sizes
-turns positions into global ranks.  The partition-tagged rows are written
-once to the shared checkpoint folder so the ranks are stable even if a task
-is retried.
+single task, and ``lead()`` over a key sends all of a hot key's rows to one.
+Three tools avoid that:
+
+* :func:`with_global_rank` range-partitions rows by a total order (which also
+  splits a hot key across tasks), numbers rows inside each partition and turns
+  the numbers into global ranks with a tiny table of partition sizes.  The
+  partition-tagged rows are written once to the shared checkpoint folder, so
+  ranks stay stable if a task is retried.
+* :func:`rank_unique_key` ranks unique integer keys by fixed-width key ranges;
+  it is deterministic and needs no intermediate table.
+* :func:`with_successor` is ``lead()`` that sends ordinary keys through a
+  window and only the rows of hot keys through the global rank.
 """
 
 from __future__ import annotations
