@@ -2,10 +2,8 @@
 
 Usage arrives at least once and partly late.  Deduplication keeps each
 ``usage_id`` in keyed state (RocksDB, so it may exceed memory).  Hourly totals
-drop events whose delivery delay exceeds a bound with a plain filter, and an
-event-time watermark a little wider than that bound lets Spark evict finished
-hours and duplicate keys from state; because the stream arrives in delivery
-order, no event within the bound is ever behind the watermark.
+either drop events whose delivery delay exceeds a bound (an exact rule, see
+:func:`hourly_totals`) or close hours with an event-time watermark.
 """
 
 from __future__ import annotations
@@ -55,14 +53,29 @@ def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
 def hourly_totals(events: DataFrame, max_delay: str | None, watermark: str) -> DataFrame:
     """Streaming hourly events and quantity per normalised metric.
 
-    ``max_delay`` (an interval such as ``'48 hours'``) drops events delivered
-    later than that after their use; None keeps all that the watermark admits.
-    Spark checks arriving rows against the watermark of the previous
-    micro-batch, so the watermark alone drops late rows one batch later than
-    it could; an explicit ``max_delay`` is exact whatever the batching.
+    With ``max_delay`` (an interval such as ``'48 hours'``) the result is
+    exact: events delivered later than that after their use are dropped by a
+    plain filter, and a repeated delivery is dropped while its ``usage_id``
+    is remembered, for ``watermark`` of delivery time after the first one.
+    A repeat that still passes the delay filter arrives within ``max_delay``
+    of its use, so a ``watermark`` a little wider than ``max_delay`` catches
+    every counted repeat.  No use time ever feeds a watermark, so an event
+    stamped far in the future cannot make on-time events look late.  Hourly
+    totals keep one state row per hour and metric, small at any data size.
+
+    With ``max_delay=None`` the ``watermark`` is on use time instead: hours
+    the stream has left behind by more than that are closed, and events for
+    them are dropped.  Spark checks arriving rows against the previous
+    micro-batch's watermark, so this dropping lags one batch.
     """
     if max_delay is not None:
         events = events.where((F.col("ingested_at") - F.col("used_at")) <= F.expr(f"INTERVAL {max_delay}"))
+        events = events.withColumn("_arrival", to_instant(F.col("ingested_at")))
+        events = events.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["usage_id"])
+        hourly = events.groupBy(
+            F.date_trunc("hour", F.col("used_at")).alias("window_start"), normalized_metric("metric").alias("metric")
+        ).agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity"))
+        return hourly.select(F.col("window_start").cast("timestamp_ntz"), "metric", "events", "quantity")
     # Watermarks need zoned times; the instant of a zoneless time is taken as if it were UTC.
     events = events.withColumn("_event_time", to_instant(F.col("used_at")))
     events = events.withWatermark("_event_time", watermark).dropDuplicates(["usage_id", "_event_time"])

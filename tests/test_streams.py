@@ -110,3 +110,14 @@ def test_watermarked_hourly_without_delay_bound(spark, workdir):
     run_hourly(spark, src, os.path.join(workdir, "tight"), os.path.join(workdir, "ck2"), max_delay=None, watermark="30 minutes")
     tight = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "tight")).collect()}
     assert tight == {(t(1, 1), "api_calls"): 3, (t(1, 2), "seats"): 1, (t(3, 5), "api_calls"): 1}
+
+
+def test_future_stamped_event_does_not_drop_on_time_events(spark, workdir):
+    src = os.path.join(workdir, "src")
+    # Made-up deliveries: a device clock 30 days ahead, then ordinary events in later files.
+    write_usage(spark, src, [(1, 10, t(31, 0), "seats", 1.0, t(1, 0))], 1)
+    write_usage(spark, src, [(2, 11, t(1, 1), "seats", 1.0, t(1, 2))], 2)
+    write_usage(spark, src, [(3, 12, t(1, 3), "seats", 1.0, t(1, 4)), (2, 11, t(1, 1), "seats", 1.0, t(1, 5))], 3)
+    run_hourly(spark, src, os.path.join(workdir, "out"), os.path.join(workdir, "ck"))
+    got = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "out")).collect()}
+    assert got == {(t(31, 0), "seats"): 1, (t(1, 1), "seats"): 1, (t(1, 3), "seats"): 1}
