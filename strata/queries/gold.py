@@ -131,3 +131,33 @@ def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "medallion")
     run_pipeline(spark, accounts(spark, tables_dir), root)
     return gold_job.read_gold(spark, Layout(root))
+
+
+GOLD_USAGE_MONTHLY_BY_COUNTRY_SQL = f"""
+WITH {SILVER_CTE},
+e AS (SELECT DISTINCT * FROM account_usage)
+SELECT s.country, CAST(date_trunc('month', e.used_at) AS DATE) AS month, lower(trim(e.metric)) AS metric,
+       count(*) AS events, sum(e.quantity) AS quantity, count(DISTINCT e.account_id) AS accounts
+FROM e LEFT JOIN silver s ON s.id = e.account_id
+GROUP BY 1, 2, 3
+"""
+
+
+def gold_usage_monthly_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly usage per customer country and metric: the gold table behind monthly reporting.
+
+    Events are pre-aggregated per (account, month, metric) before joining
+    accounts, so the join moves one row per account and month, and each such
+    row is one account for the distinct-account count.
+    """
+    events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
+    per_account = events.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity")
+    )
+    owners = silver_of(versions(spark, tables_dir)).select(F.col("id").alias("account_id"), "country")
+    joined = per_account.join(owners, "account_id", "left")
+    return joined.groupBy("country", "month", "metric").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("quantity").alias("quantity"),
+        F.count("account_id").alias("accounts"),
+    )
