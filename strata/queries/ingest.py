@@ -9,6 +9,7 @@ from strata.operators import relational
 from strata.operators.ranking import chunk_by_key
 from strata.queries.common import accounts, offsets, versions
 
+# Ids per cursor page.
 PAGE_SIZE = 1000
 # Width of the fixed cursor window one ingest takes.
 WINDOW_WIDTH = 10_000

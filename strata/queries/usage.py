@@ -22,6 +22,7 @@ from strata.sources.tables import read_table
 SKETCH_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Accounts listed per metric by the top-usage report.
 TOP_ACCOUNTS = 10
 
 USAGE_EVENTS_ONCE_SQL = "SELECT DISTINCT * FROM account_usage"
