@@ -157,7 +157,7 @@ def rank_unique_key(df: DataFrame, key: str, rank_col: str = "rank", bucket_widt
     )
 
 
-def chunk_by_key(df: DataFrame, key: str, start_after: int, chunk_size: int) -> DataFrame:
+def chunk_by_key(df: DataFrame, key: str, start_after: int | None, chunk_size: int) -> DataFrame:
     """Cut the rows, in ascending unique ``key``, into consecutive chunks of ``chunk_size`` rows.
 
     Returns ``chunk_no`` (from 0), ``start_offset`` (exclusive: ``start_after``
@@ -172,7 +172,7 @@ def chunk_by_key(df: DataFrame, key: str, start_after: int, chunk_size: int) ->
     previous = chunks.select((F.col("chunk_no") + 1).alias("chunk_no"), F.col("end_offset").alias("start_offset"))
     return chunks.join(previous, "chunk_no", "left").select(
         F.col("chunk_no").cast("long").alias("chunk_no"),
-        F.coalesce(F.col("start_offset"), F.lit(start_after)).cast("long").alias("start_offset"),
+        F.coalesce(F.col("start_offset"), F.lit(start_after).cast("long")).alias("start_offset"),
         "end_offset",
         "row_count",
     )

@@ -81,20 +81,22 @@ def keyset_page(df: DataFrame, cursor: str, after: int, size: int = 1000) -> Dat
     return cursor_filter(df, cursor, after).orderBy(F.col(cursor).asc()).limit(size)
 
 
-def high_water_mark(control: DataFrame, initial: int = 0) -> DataFrame:
+def high_water_mark(control: DataFrame, initial: int | None = 0) -> DataFrame:
     """Resume point of the next ingest: the largest committed offset and batch id.
 
     The maximum is taken, not the last row in file order, so repeated or
     reordered control rows change nothing.  An empty control table gives
-    ``(initial, 0)``.
+    ``(initial, 0)``; ``initial=None`` means no lower bound at all, so a first
+    run also reads ids of 0 and below.
     """
     return control.agg(
-        F.coalesce(F.max("last_offset"), F.lit(initial)).cast("long").alias("last_offset"),
+        F.coalesce(F.max("last_offset"), F.lit(initial).cast("long")).cast("long").alias("last_offset"),
         F.coalesce(F.max("batch_id"), F.lit(0)).cast("long").alias("batch_id"),
     )
 
 
-def resume_point(control: DataFrame, initial: int = 0) -> tuple[int, int]:
-    """:func:`high_water_mark` as two Python integers (one tiny aggregate)."""
+def resume_point(control: DataFrame, initial: int | None = 0) -> tuple[int | None, int]:
+    """:func:`high_water_mark` as Python values (one tiny aggregate); the offset may be None."""
     row = high_water_mark(control, initial).first()
-    return int(row["last_offset"]), int(row["batch_id"])
+    last = row["last_offset"]
+    return (None if last is None else int(last)), int(row["batch_id"])

@@ -216,3 +216,13 @@ def test_uncommitted_batch_is_not_read_downstream(spark, workdir):
     bronze_job.write_data(more, plan, layout.bronze)
     assert bronze_job.read_bronze(spark, layout).count() == 4
     assert sorted(r["id"] for r in bronze_job.read_committed_bronze(spark, layout).collect()) == [1, 2, 3]
+
+
+def test_ingest_without_initial_offset_reads_every_id(spark, workdir):
+    layout = Layout(workdir)
+    plan = bronze_job.run_ingest(spark, source(spark, [-2, 0, 1, 5]), layout, chunk_size=3, initial=None)
+    assert (plan.after, plan.rows) == (None, 4)
+    assert sorted(r["id"] for r in bronze_job.read_bronze(spark, layout).collect()) == [-2, 0, 1, 5]
+    assert log_rows(spark, layout) == [(1, None, 1, 3), (1, 1, 5, 1)]
+    again = bronze_job.run_ingest(spark, source(spark, [-2, 0, 1, 5, 6]), layout, chunk_size=3, initial=None)
+    assert (again.after, again.rows) == (5, 1)
