@@ -5,9 +5,14 @@
     python -m strata silver   --root ... [--drop-invalid]
     python -m strata gold     --root ...
     python -m strata pipeline --root ... (source options as for ingest)
+    python -m strata landing-stream --root ... --landing s3a://landing/accounts
+    python -m strata merge-stream   --root ...        (bronze batches into silver and gold)
+    python -m strata usage-stream   --root ... --usage s3a://raw/usage [--hourly]
 
 Each command is idempotent: rerunning after a failure or with no new source
-rows leaves the tables as one clean run would.  JDBC credentials come from the
+rows leaves the tables as one clean run would.  Stream commands process what
+has arrived since their checkpoint and stop, so a scheduler can run them
+repeatedly.  JDBC credentials come from the
 environment variables named by ``--jdbc-user-env`` and ``--jdbc-password-env``.
 """
 
@@ -24,6 +29,9 @@ from strata.plans import bronze, gold, medallion, silver
 from strata.plans.layout import Layout
 from strata.sources.jdbc import JdbcTable
 from strata.sources.tables import read_table
+from strata.streaming import bronze as bronze_streams
+from strata.streaming import landing as landing_streams
+from strata.streaming import usage as usage_streams
 
 
 def _source(spark: SparkSession, args: argparse.Namespace):
@@ -37,7 +45,9 @@ def _source(spark: SparkSession, args: argparse.Namespace):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="strata")
-    parser.add_argument("command", choices=["ingest", "silver", "gold", "pipeline"])
+    parser.add_argument(
+        "command", choices=["ingest", "silver", "gold", "pipeline", "landing-stream", "merge-stream", "usage-stream"]
+    )
     parser.add_argument("--root", required=True, help="storage root of the layer tables")
     parser.add_argument("--source-parquet")
     parser.add_argument("--jdbc-url")
@@ -47,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--partitions", type=int, default=8, help="parallel id ranges of a JDBC read")
     parser.add_argument("--chunk-size", type=int, default=bronze.CHUNK_SIZE)
     parser.add_argument("--drop-invalid", action="store_true")
+    parser.add_argument("--landing", help="landing folder of JSON-lines files")
+    parser.add_argument("--usage", help="folder of arriving usage files")
+    parser.add_argument("--hourly", action="store_true", help="usage-stream: hourly totals instead of events")
+    parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch of a stream")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
@@ -63,9 +77,27 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "gold":
         published = gold.publish_gold(spark, layout, silver_schema=schemas.BRONZE_INGESTED)
         print(f"gold published={published}")
-    else:
+    elif args.command == "pipeline":
         run = medallion.run_pipeline(spark, _source(spark, args), args.root, chunk_size=args.chunk_size)
         print(f"batch {run.ingest.batch_id}: {run.ingest.rows} rows; silver skipped={run.silver.skipped}")
+    elif args.command == "landing-stream":
+        root = args.root.rstrip("/")
+        landing_streams.run_landing_ingest(
+            spark, args.landing, f"{root}/bronze/landed_accounts", f"{root}/silver/landing_quarantine",
+            f"{root}/_checkpoints/landing", args.max_files,
+        )
+    elif args.command == "merge-stream":
+        root = args.root.rstrip("/")
+        bronze_streams.run_silver_merge(
+            spark, layout.bronze, f"{root}/silver/merged_customers", f"{root}/_checkpoints/merge",
+            f"{root}/gold/merged_customers_summary", args.max_files,
+        )
+    else:
+        root = args.root.rstrip("/")
+        if args.hourly:
+            usage_streams.run_hourly(spark, args.usage, f"{root}/gold/usage_hourly", f"{root}/_checkpoints/usage_hourly", max_files_per_trigger=args.max_files)
+        else:
+            usage_streams.run_dedupe(spark, args.usage, f"{root}/silver/usage_events", f"{root}/_checkpoints/usage_dedupe", args.max_files)
     return 0
 
 
