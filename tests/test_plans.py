@@ -87,3 +87,13 @@ def test_global_window_check_detects_base_rows(spark, sf001):
     assert _unaggregated_global_windows(plan(bad))
     fine = rows.groupBy("batch_id").count().withColumn("n", F.row_number().over(Window.orderBy("batch_id")))
     assert not _unaggregated_global_windows(plan(fine))
+
+
+def test_one_shuffle_for_silver_and_one_for_gold(spark, sf001):
+    from strata.operators.relational import group_count
+
+    silver = common.silver_of(common.versions(spark, sf001))
+    assert plan(silver).count("Exchange hashpartitioning") == 1
+    gold = group_count(spark.read.parquet(f"{sf001}/account_versions.parquet"), "country", "customers")
+    assert plan(gold).count("Exchange hashpartitioning") == 1
+    assert "partial_count" in plan(gold)
