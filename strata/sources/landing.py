@@ -48,8 +48,10 @@ def number_lines(positioned: DataFrame, root_uri: str) -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     prefix_len = len(root_uri.rstrip("/")) + 2
     joined = positioned.join(splits, ["_path", "_split"])
+    # Spark reports file paths URL-encoded; a literal "+" is escaped first so decoding keeps it.
+    decoded = F.url_decode(F.regexp_replace(F.col("_path"), r"\+", "%2B"))
     return joined.select(
-        F.expr(f"substring(_path, {prefix_len})").alias("file_name"),
+        F.substring(decoded, prefix_len, 1 << 30).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
         "payload",
     )

@@ -63,6 +63,13 @@ def test_line_numbers_survive_file_splits(spark, workdir):
     assert by_key[("landing/dt=2024-01-02/b.json", 5)] == lines[4]
 
 
+def test_file_names_with_special_characters(spark, workdir):
+    root = os.path.join(workdir, "root with space")
+    write_files(root, {"landing/dt=2024-01-01/a b%c+d.json": ['{"id":1}', '{"id":2}']})
+    got = sorted((r["file_name"], r["line_no"]) for r in read_landing_lines(spark, root).collect())
+    assert got == [("landing/dt=2024-01-01/a b%c+d.json", 1), ("landing/dt=2024-01-01/a b%c+d.json", 2)]
+
+
 def test_landing_stream_restart(spark, workdir):
     root, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
     ck, bronze, bad = os.path.join(out, "ck"), os.path.join(out, "bronze"), os.path.join(out, "bad")
