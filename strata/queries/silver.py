@@ -15,7 +15,7 @@ from strata.plans import silver as silver_job
 from strata.plans.layout import Layout
 from strata.queries.common import accounts, country_codes, largest_batch, lower_median_batch, silver_of, versions
 from strata.session import scratch_path
-from strata.sources.sinks import overwrite_table
+from strata.sources.sinks import overwrite_table, write_partitions
 from strata.sources.tables import read_table
 
 # Silver in SQL: the newest row per id, NULL times oldest, then the highest change number.
@@ -91,18 +91,27 @@ def merge_batches_in_order(spark: SparkSession, bronze: DataFrame, silver_path:
 
     Each merge reads the committed silver, applies :func:`upsert_latest` with
     the batch's rows and commits the result as a new silver version, exactly
-    as a job run after every ingest would.  Only the list of batch ids (one
+    as a job run after every ingest would.  Bronze is first staged once,
+    partitioned by batch, so each merge reads only its own batch folder
+    instead of scanning all of bronze again.  Only the list of batch ids (one
     value per ingest run) reaches the driver.
     """
-    batch_ids = [int(r["batch_id"]) for r in bronze.select("batch_id").distinct().orderBy("batch_id").collect()]
+    staged = stage_by_batch(bronze, scratch_path(spark, "bronze-by-batch"))
+    batch_ids = [int(r["batch_id"]) for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
     empty = spark.createDataFrame([], schemas.BRONZE_VERSIONS)
     overwrite_table(empty, silver_path, tag=0)
     for batch_id in batch_ids:
         current = read_table(spark, silver_path, schemas.BRONZE_VERSIONS)
-        changes = bronze.where(F.col("batch_id") == F.lit(batch_id))
+        changes = staged.where(F.col("batch_id") == F.lit(batch_id))
         overwrite_table(upsert_latest(current, changes, ["id"], MERGE_ORDER), silver_path, tag=batch_id)
 
 
+def stage_by_batch(bronze: DataFrame, path: str) -> DataFrame:
+    """Write bronze once into batch partitions and return it read back, so batch filters prune folders."""
+    write_partitions(bronze, path, "batch_id")
+    return read_table(bronze.sparkSession, path, schemas.BRONZE_VERSIONS)
+
+
 def silver_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver maintained by merging bronze batch after batch: stale changes never overwrite newer rows."""
     path = f"{scratch_path(spark, 'silver-upsert')}/silver"
