@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.landing import parse_payload
+from strata.operators.joins import small_side
 from strata.operators.versions import latest_per_key
 from strata.queries.common import landing_records
 
@@ -130,7 +131,9 @@ def landing_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies = files.where(F.col("file_name").rlike(REDELIVERY_SUFFIX)).withColumn(
         "original_file", F.regexp_replace("file_name", REDELIVERY_SUFFIX, ".json")
     )
-    copy_lines = lines.select("file_name", "line_no", "payload").join(copies.select("file_name", "original_file"), "file_name")
+    # One row per redelivered file, broadcast after a size check so a huge file's lines never meet in one task.
+    copy_names = small_side(copies.select("file_name", "original_file"))
+    copy_lines = lines.select("file_name", "line_no", "payload").join(copy_names, "file_name")
     original_lines = lines.select(
         F.col("file_name").alias("original_file"), "line_no", F.col("payload").alias("original_payload")
     )
