@@ -186,3 +186,23 @@ def test_ranking_empty_input(spark):
     assert insert_if_absent(empty, attempts, "email", "attempt_id", "id", 0).count() == 0
     assert with_global_rank(empty, [F.col("id")]).count() == 0
     assert chunk_by_key(empty, "id", 0, 3).count() == 0
+
+
+def test_email_case_twins_trim_white_space_and_fold_unicode_case(spark, workdir):
+    import os
+
+    from strata.queries.quality import source_email_case_twins
+
+    # Made-up addresses: padding with spaces and tabs, non-Latin capitals, an exact-only pair and NULLs.
+    rows = [
+        (1, "n", " Ärger@Post.test", "DE", None),
+        (2, "n", "ärger@post.test\t", "DE", None),
+        (3, "n", "solo@post.test", "DE", None),
+        (4, "n", None, "DE", None),
+        (5, "n", None, "DE", None),
+        (6, "n", "ΣOFIA@post.test", "GR", None),
+        (7, "n", "σofia@post.test", "GR", None),
+    ]
+    spark.createDataFrame(rows, schemas.SOURCE_ACCOUNTS).write.parquet(os.path.join(workdir, "customer_accounts.parquet"))
+    got = {r["email_norm"]: (r["accounts"], list(r["ids"])) for r in source_email_case_twins(spark, workdir).collect()}
+    assert got == {"ärger@post.test": (2, [1, 2]), "σofia@post.test": (2, [6, 7])}
