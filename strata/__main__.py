@@ -95,9 +95,14 @@ def main(argv: list[str] | None = None) -> int:
     else:
         root = args.root.rstrip("/")
         if args.hourly:
-            usage_streams.run_hourly(spark, args.usage, f"{root}/gold/usage_hourly", f"{root}/_checkpoints/usage_hourly", max_files_per_trigger=args.max_files)
+            usage_streams.run_hourly(
+                spark, args.usage, f"{root}/gold/usage_hourly", f"{root}/_checkpoints/usage_hourly",
+                max_files_per_trigger=args.max_files,
+            )
         else:
-            usage_streams.run_dedupe(spark, args.usage, f"{root}/silver/usage_events", f"{root}/_checkpoints/usage_dedupe", args.max_files)
+            usage_streams.run_dedupe(
+                spark, args.usage, f"{root}/silver/usage_events", f"{root}/_checkpoints/usage_dedupe", args.max_files
+            )
     return 0
 
 

@@ -59,7 +59,9 @@ def with_global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str
 HOT_GROUP_ROWS = 1_000_000
 
 
-def _successor_by_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str) -> DataFrame:
+def _successor_by_rank(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str
+) -> DataFrame:
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranked = with_global_rank(df, full_order, "_rank")
     following = ranked.select(
@@ -79,7 +81,9 @@ def _successor_by_rank(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     )
 
 
-def _successor_by_window(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str) -> DataFrame:
+def _successor_by_window(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cols: Sequence[str], prefix: str
+) -> DataFrame:
     w = Window.partitionBy(*group).orderBy(*order)
     last = F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy(*group))
     return df.select(

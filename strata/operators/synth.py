@@ -46,7 +46,10 @@ def generate_accounts(spark: SparkSession, n: int, seed: int, country_codes: Dat
         "id",
         F.concat_ws(" ", given, family).alias("name"),
         F.lower(
-            F.concat(given, F.lit("."), family, F.lit("."), F.pmod(h("tag"), F.lit(10_000)).cast("string"), F.lit("@"), _pick(MAIL_DOMAINS, h("domain")))
+            F.concat(
+                given, F.lit("."), family, F.lit("."), F.pmod(h("tag"), F.lit(10_000)).cast("string"),
+                F.lit("@"), _pick(MAIL_DOMAINS, h("domain")),
+            )
         ).alias("email"),
         h("country").alias("_h"),
     )

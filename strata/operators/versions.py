@@ -48,7 +48,9 @@ def upsert_latest(
     return merged.select(*columns)
 
 
-def snapshot_as_of(bronze: DataFrame, batch_id: int, keys: Sequence[str] = ("id",), order: Sequence[str] = SILVER_ORDER) -> DataFrame:
+def snapshot_as_of(
+    bronze: DataFrame, batch_id: int, keys: Sequence[str] = ("id",), order: Sequence[str] = SILVER_ORDER
+) -> DataFrame:
     """Silver as it stood after ``batch_id``: the latest version per key among batches up to it.
 
     The batch filter prunes bronze partitions when bronze is partitioned by batch.

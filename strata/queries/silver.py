@@ -235,7 +235,9 @@ def country_history(bronze: DataFrame) -> DataFrame:
     )
     by_id = Window.partitionBy("id").orderBy("batch_id")
     current = per_batch.select(
-        "id", "batch_id", F.max("best").over(by_id.rowsBetween(Window.unboundedPreceding, 0)).getField("country").alias("country")
+        "id",
+        "batch_id",
+        F.max("best").over(by_id.rowsBetween(Window.unboundedPreceding, 0)).getField("country").alias("country"),
     )
     current = current.select(
         "id",
