@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import exact_sum
 from strata.functions.text import normalized_metric
 
 
@@ -32,8 +33,9 @@ def per_account_metric(events: DataFrame) -> DataFrame:
     """Pre-aggregate events per ``(account_id, metric)`` before any join to accounts.
 
     Joining these few rows instead of raw events keeps the join small and
-    immune to accounts that produce a large share of all usage.
+    immune to accounts that produce a large share of all usage.  ``quantity``
+    is an exact decimal sum (see :mod:`strata.functions.numeric`).
     """
     return events.groupBy("account_id", "metric").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity")
+        F.count(F.lit(1)).alias("events"), exact_sum("quantity").alias("quantity")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import exact_sum, to_double
 from strata.operators.gold import attach_dimension, rank_with_share
 from strata.operators.relational import group_count
 from strata.operators.usage import per_account_metric, usage_events
@@ -73,6 +74,7 @@ def usage_by_country(events: DataFrame, silver: DataFrame) -> DataFrame:
     join moves one row per account and metric rather than every event, and an
     account producing much of the usage cannot skew it.  Each pre-aggregated
     row is one account, so counting non-null account ids counts distinct accounts.
+    ``quantity`` stays an exact decimal here; callers turn it into a double for output.
     """
     per_account = per_account_metric(events)
     owners = silver.select(F.col("id").alias("account_id"), "country")
@@ -88,7 +90,7 @@ GOLD_USAGE_BY_COUNTRY_SQL = f"""
 WITH {SILVER_CTE},
 e AS (SELECT DISTINCT * FROM account_usage)
 SELECT s.country, lower(trim(e.metric)) AS metric, count(*) AS events,
-       sum(e.quantity) AS quantity, count(DISTINCT e.account_id) AS accounts
+       CAST(sum(CAST(e.quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity, count(DISTINCT e.account_id) AS accounts
 FROM e LEFT JOIN silver s ON s.id = e.account_id
 GROUP BY 1, 2
 """
@@ -100,14 +102,15 @@ def gold_usage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold usage summary: usage per customer country and metric, published to a gold table."""
     summary = usage_by_country(usage_events(usage(spark, tables_dir), USAGE_COLUMNS), silver_of(versions(spark, tables_dir)))
     path = f"{scratch_path(spark, 'gold-usage')}/usage_by_country"
-    overwrite_table(summary, path)
+    overwrite_table(summary.withColumn("quantity", to_double("quantity")), path)
     return read_table(spark, path).select(*GOLD_USAGE_COLUMNS)
 
 
 GOLD_USAGE_BY_REGION_SQL = f"""
 WITH {SILVER_CTE},
 e AS (SELECT DISTINCT * FROM account_usage)
-SELECT c.region_name, lower(trim(e.metric)) AS metric, count(*) AS events, sum(e.quantity) AS quantity
+SELECT c.region_name, lower(trim(e.metric)) AS metric, count(*) AS events,
+       CAST(sum(CAST(e.quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity
 FROM e LEFT JOIN silver s ON s.id = e.account_id
 LEFT JOIN country_codes c ON c.code = s.country
 GROUP BY 1, 2
@@ -119,7 +122,7 @@ def gold_usage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_country = usage_by_country(usage_events(usage(spark, tables_dir), USAGE_COLUMNS), silver_of(versions(spark, tables_dir)))
     with_region = attach_dimension(by_country, country_codes(spark, tables_dir), "country", "code", ["region_name"])
     return with_region.groupBy("region_name", "metric").agg(
-        F.sum("events").cast("long").alias("events"), F.sum("quantity").alias("quantity")
+        F.sum("events").cast("long").alias("events"), to_double(F.sum("quantity")).alias("quantity")
     )
 
 
@@ -137,7 +140,8 @@ GOLD_USAGE_MONTHLY_BY_COUNTRY_SQL = f"""
 WITH {SILVER_CTE},
 e AS (SELECT DISTINCT * FROM account_usage)
 SELECT s.country, CAST(date_trunc('month', e.used_at) AS DATE) AS month, lower(trim(e.metric)) AS metric,
-       count(*) AS events, sum(e.quantity) AS quantity, count(DISTINCT e.account_id) AS accounts
+       count(*) AS events, CAST(sum(CAST(e.quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity,
+       count(DISTINCT e.account_id) AS accounts
 FROM e LEFT JOIN silver s ON s.id = e.account_id
 GROUP BY 1, 2, 3
 """
@@ -152,12 +156,12 @@ def gold_usage_monthly_by_country(spark: SparkSession, tables_dir: str) -> DataF
     """
     events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
     per_account = events.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity")
+        F.count(F.lit(1)).alias("events"), exact_sum("quantity").alias("quantity")
     )
     owners = silver_of(versions(spark, tables_dir)).select(F.col("id").alias("account_id"), "country")
     joined = per_account.join(owners, "account_id", "left")
     return joined.groupBy("country", "month", "metric").agg(
         F.sum("events").cast("long").alias("events"),
-        F.sum("quantity").alias("quantity"),
+        to_double(F.sum("quantity")).alias("quantity"),
         F.count("account_id").alias("accounts"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.functions.numeric import exact_sum, to_double
 from strata.operators.usage import usage_events
 from strata.queries.common import accounts, silver_of, usage, versions
 from strata.session import scratch_path
@@ -122,11 +123,11 @@ def usage_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOP_ACCOUNTS_BY_USAGE_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage),
 t AS (
-  SELECT lower(trim(metric)) AS metric, account_id, sum(quantity) AS total
+  SELECT lower(trim(metric)) AS metric, account_id, sum(CAST(quantity AS DECIMAL(38,10))) AS total
   FROM e WHERE account_id IS NOT NULL GROUP BY 1, 2 HAVING sum(quantity) IS NOT NULL
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY total DESC, account_id ASC) AS rank FROM t)
-SELECT metric, CAST(rank AS INTEGER) AS rank, account_id, total FROM r WHERE rank <= 10
+SELECT metric, CAST(rank AS INTEGER) AS rank, account_id, CAST(total AS DOUBLE) AS total FROM r WHERE rank <= 10
 """
 
 
@@ -138,17 +139,18 @@ def top_accounts_by_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = usage_events(usage(spark, tables_dir), ["account_id", "metric", "quantity"])
     events = events.where(F.col("account_id").isNotNull())
-    totals = events.groupBy("metric", "account_id").agg(F.sum("quantity").alias("total"))
+    # Exact totals, so equal totals tie exactly and the smaller account id always wins the tie.
+    totals = events.groupBy("metric", "account_id").agg(exact_sum("quantity").alias("total"))
     totals = totals.where(F.col("total").isNotNull())
     order = Window.partitionBy("metric").orderBy(F.col("total").desc(), F.col("account_id").asc())
     ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_ACCOUNTS)
-    return ranked.select("metric", F.col("rank").cast("int").alias("rank"), "account_id", "total")
+    return ranked.select("metric", F.col("rank").cast("int").alias("rank"), "account_id", to_double("total").alias("total"))
 
 
 USAGE_DAILY_TOTALS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage)
 SELECT CAST(used_at AS DATE) AS day, lower(trim(metric)) AS metric, count(*) AS events,
-       sum(quantity) AS quantity, count(DISTINCT account_id) AS accounts
+       CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity, count(DISTINCT account_id) AS accounts
 FROM e GROUP BY 1, 2
 """
 
@@ -158,7 +160,7 @@ def usage_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
     return events.groupBy(F.to_date("used_at").alias("day"), "metric").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum("quantity").alias("quantity"),
+        to_double(exact_sum("quantity")).alias("quantity"),
         F.count_distinct("account_id").alias("accounts"),
     )
 
@@ -166,7 +168,7 @@ def usage_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 USAGE_MONTHLY_BY_ACCOUNT_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage)
 SELECT account_id, CAST(date_trunc('month', used_at) AS DATE) AS month, lower(trim(metric)) AS metric,
-       count(*) AS events, sum(quantity) AS quantity, min(used_at) AS min_used_at, max(used_at) AS max_used_at
+       count(*) AS events, CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity, min(used_at) AS min_used_at, max(used_at) AS max_used_at
 FROM e WHERE account_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -177,7 +179,7 @@ def usage_monthly_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = events.where(F.col("account_id").isNotNull())
     return events.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum("quantity").alias("quantity"),
+        to_double(exact_sum("quantity")).alias("quantity"),
         F.min("used_at").alias("min_used_at"),
         F.max("used_at").alias("max_used_at"),
     )
@@ -187,12 +189,12 @@ USAGE_RUNNING_TOTALS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage),
 d AS (
   SELECT account_id, lower(trim(metric)) AS metric, CAST(used_at AS DATE) AS day,
-         coalesce(sum(quantity), 0) AS daily
+         coalesce(sum(CAST(quantity AS DECIMAL(38,10))), 0) AS daily
   FROM e WHERE account_id IS NOT NULL GROUP BY 1, 2, 3
 )
-SELECT account_id, metric, day, daily,
-       sum(daily) OVER (PARTITION BY account_id, metric ORDER BY day
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+SELECT account_id, metric, day, CAST(daily AS DOUBLE) AS daily,
+       CAST(sum(daily) OVER (PARTITION BY account_id, metric ORDER BY day
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running
 FROM d
 """
 
@@ -206,16 +208,18 @@ def usage_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
     events = events.where(F.col("account_id").isNotNull())
     daily = events.groupBy("account_id", "metric", F.to_date("used_at").alias("day")).agg(
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("daily")
+        F.coalesce(exact_sum("quantity"), F.lit(0).cast("decimal(38,10)")).alias("daily")
     )
     upto = Window.partitionBy("account_id", "metric").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("running", F.sum("daily").over(upto))
+    return daily.select(
+        "account_id", "metric", "day", to_double("daily").alias("daily"), to_double(F.sum("daily").over(upto)).alias("running")
+    )
 
 
 USAGE_ORPHANS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage),
 k AS (SELECT id FROM customer_accounts UNION SELECT id FROM account_versions)
-SELECT account_id, count(*) AS events, sum(quantity) AS quantity,
+SELECT account_id, count(*) AS events, CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS quantity,
        min(used_at) AS first_used_at, max(used_at) AS last_used_at
 FROM e WHERE account_id IS NULL OR account_id NOT IN (SELECT id FROM k)
 GROUP BY account_id
@@ -227,7 +231,7 @@ def usage_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "quantity"])
     per_account = events.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum("quantity").alias("quantity"),
+        to_double(exact_sum("quantity")).alias("quantity"),
         F.min("used_at").alias("first_used_at"),
         F.max("used_at").alias("last_used_at"),
     )
@@ -260,7 +264,7 @@ def accounts_without_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 USAGE_LATE_STATEMENT_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM account_usage)
 SELECT account_id, CAST(date_trunc('month', used_at) AS DATE) AS month, lower(trim(metric)) AS metric,
-       count(*) AS late_events, sum(quantity) AS late_quantity, max(ingested_at) AS last_ingested_at
+       count(*) AS late_events, CAST(sum(CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS late_quantity, max(ingested_at) AS last_ingested_at
 FROM e
 WHERE account_id IS NOT NULL AND date_trunc('month', ingested_at) > date_trunc('month', used_at)
 GROUP BY 1, 2, 3
@@ -279,6 +283,6 @@ def usage_late_statement_events(spark: SparkSession, tables_dir: str) -> DataFra
     )
     return late.groupBy("account_id", F.trunc("used_at", "month").alias("month"), "metric").agg(
         F.count(F.lit(1)).alias("late_events"),
-        F.sum("quantity").alias("late_quantity"),
+        to_double(exact_sum("quantity")).alias("late_quantity"),
         F.max("ingested_at").alias("last_ingested_at"),
     )

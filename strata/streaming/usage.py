@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from strata import schemas
 from strata.schemas import nullable_schema
+from strata.functions.numeric import exact_sum, to_double
 from strata.functions.text import normalized_metric
 from strata.functions.time import from_instant, to_instant
 from strata.sources.sinks import write_partitions
@@ -74,15 +75,19 @@ def hourly_totals(events: DataFrame, max_delay: str | None, watermark: str) -> D
         events = events.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["usage_id"])
         hourly = events.groupBy(
             F.date_trunc("hour", F.col("used_at")).alias("window_start"), normalized_metric("metric").alias("metric")
-        ).agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity"))
-        return hourly.select(F.col("window_start").cast("timestamp_ntz"), "metric", "events", "quantity")
+        ).agg(F.count(F.lit(1)).alias("events"), exact_sum("quantity").alias("quantity"))
+        return hourly.select(
+            F.col("window_start").cast("timestamp_ntz"), "metric", "events", to_double("quantity").alias("quantity")
+        )
     # Watermarks need zoned times; the instant of a zoneless time is taken as if it were UTC.
     events = events.withColumn("_event_time", to_instant(F.col("used_at")))
     events = events.withWatermark("_event_time", watermark).dropDuplicates(["usage_id", "_event_time"])
     hourly = events.groupBy(
         F.window("_event_time", "1 hour").alias("w"), normalized_metric("metric").alias("metric")
-    ).agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity"))
-    return hourly.select(from_instant(F.col("w.start")).alias("window_start"), "metric", "events", "quantity")
+    ).agg(F.count(F.lit(1)).alias("events"), exact_sum("quantity").alias("quantity"))
+    return hourly.select(
+        from_instant(F.col("w.start")).alias("window_start"), "metric", "events", to_double("quantity").alias("quantity")
+    )
 
 
 def run_hourly(
