@@ -226,3 +226,14 @@ def test_ingest_without_initial_offset_reads_every_id(spark, workdir):
     assert log_rows(spark, layout) == [(1, None, 1, 3), (1, 1, 5, 1)]
     again = bronze_job.run_ingest(spark, source(spark, [-2, 0, 1, 5, 6]), layout, chunk_size=3, initial=None)
     assert (again.after, again.rows) == (5, 1)
+
+
+def test_database_window_open_below(spark):
+    import uuid
+
+    from strata.sources.jdbc import JdbcTable, derby_memory_url, derby_properties, jdbc_sink
+
+    url = derby_memory_url(f"open_{uuid.uuid4().hex[:8]}")
+    jdbc_sink(source(spark, [-5, 0, 3, 9]), url, "SRC", derby_properties())
+    table = JdbcTable(spark, url, "SRC", derby_properties(), schemas.SOURCE_ACCOUNTS, partitions=3)
+    assert sorted(r["id"] for r in table.window(None, 3).collect()) == [-5, 0, 3]
