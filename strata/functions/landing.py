@@ -9,8 +9,11 @@ Everything else is quarantined.  Missing fields read as null, extra fields are
 ignored and strings are kept exactly.
 
 Everything here is a built-in expression: ``from_json`` with a typed schema
-rejects quoted, fractional, null and overflowing ids by itself, and a strict
-pattern plus ``try_cast`` rejects impossible dates such as month 13.
+(and single quotes disallowed) rejects quoted, fractional, null and
+overflowing ids by itself; wrapping the line in brackets and asking for an
+array of exactly one element rejects trailing content after the object; a
+range-checked pattern plus ``try_cast`` rejects impossible date-times such as
+month 13, February 30 or hour 24.
 """
 
 from __future__ import annotations
@@ -21,8 +24,13 @@ from pyspark.sql import functions as F
 # Fields read from each JSON line; updated_at is read as text and checked before conversion.
 PAYLOAD_FIELDS = "id BIGINT, name STRING, email STRING, country STRING, updated_at STRING"
 
-# Accepted date-time text: date, 'T' or one space, time, optional fraction of 1 to 6 digits.
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Accepted date-time text: date, 'T' or one space, time, optional fraction of 1 to 6 digits;
+# months 01-12, days 01-31, hours 00-23, minutes and seconds 00-59 (real calendar days are checked by a cast).
+DATETIME_TEXT = (
+    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$"
+)
+# Strict JSON: the library's default parser options would accept single-quoted strings.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def is_blank(payload: Column) -> Column:
@@ -31,11 +39,13 @@ def is_blank(payload: Column) -> Column:
 
 def parse_payload(payload: Column) -> Column:
     """Struct ``(blank, valid, id, name, email, country, updated_at)`` for one landing line."""
-    parsed = F.from_json(payload, PAYLOAD_FIELDS)
+    parsed = F.from_json(payload, PAYLOAD_FIELDS, STRICT_JSON)
     ts_text = parsed.getField("updated_at")
     ts_value = F.regexp_replace(ts_text, " ", "T").try_cast("timestamp_ntz")
     ts_ok = ts_text.isNull() | (ts_text.rlike(DATETIME_TEXT) & ts_value.isNotNull())
-    complete_object = F.json_object_keys(payload).isNotNull() & F.regexp_replace(payload, r"\s+$", "").endswith("}")
+    # Exactly one JSON value on the line, and that value an object.
+    one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    complete_object = F.json_object_keys(payload).isNotNull() & F.coalesce(one_value, F.lit(False))
     blank = is_blank(payload)
     valid = ~blank & complete_object & parsed.getField("id").isNotNull() & ts_ok
     return F.struct(

@@ -10,14 +10,17 @@ from strata.operators.joins import small_side
 from strata.operators.versions import latest_per_key
 from strata.queries.common import landing_records
 
-# Validity of a landing line in SQL, as the landing stream applies it.
+# Validity of a landing line in SQL, as the landing stream applies it.  DuckDB's JSON parser
+# accepts a trailing comma before a closing brace or bracket, which strict JSON does not.
 LANDING_VALID_SQL = r"""
-  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND regexp_replace(payload, '\s+$', '') LIKE '%}' THEN
+  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND regexp_replace(payload, '\s+$', '') LIKE '%}'
+            AND NOT regexp_matches(payload, ',\s*[}\]]') THEN
     json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
     AND (json_type(payload, '$.updated_at') IS NULL OR json_type(payload, '$.updated_at') = 'NULL'
          OR (json_type(payload, '$.updated_at') = 'VARCHAR'
              AND regexp_full_match(json_extract_string(payload, '$.updated_at'),
-                                   '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                                   '\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
              AND try_cast(replace(json_extract_string(payload, '$.updated_at'), 'T', ' ') AS TIMESTAMP) IS NOT NULL))
   ELSE false END
 """

@@ -25,6 +25,14 @@ CASES = [
     ('{"id":9,"updated_at":"2024-01-01T00:00:00.1234567"}', False),
     ('{"id":10,"updated_at":"2024-01-01"}', False),
     ('[1,2]', False),
+    ("{'id':11}", False),
+    ('{"id":12} {"id":13}', False),
+    ('{"id":14,}', False),
+    ('{"id":9223372036854775808}', False),
+    ('{"id":15,"updated_at":"2024-01-01T24:00:00"}', False),
+    ('{"id":16,"updated_at":"2024-02-29 23:59:59"}', True),
+    ('{"id": 17 , "name": {"first": "nested"}}', True),
+    ('  {"id":18}\t', True),
 ]
 
 
