@@ -158,3 +158,42 @@ def landing_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "original_file", "landed_at", "original_landed_at", "lines", "original_lines",
         matched.alias("matching_lines"), identical.alias("identical"),
     )
+
+
+# Fields the landing schema declares; any other key in a line is drift.
+DECLARED_FIELDS = ("id", "name", "email", "country", "updated_at")
+
+LANDING_SCHEMA_DRIFT_SQL = """
+WITH k AS (
+  SELECT file_name,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+              THEN list_filter(json_keys(payload), lambda x: x NOT IN ('id', 'name', 'email', 'country', 'updated_at'))
+         END AS extra
+  FROM landing_records
+),
+f AS (SELECT file_name, count(*) FILTER (WHERE len(extra) > 0) AS lines_with_extra_fields FROM k GROUP BY file_name),
+e AS (SELECT file_name, list_sort(list(DISTINCT x)) AS extra_fields FROM (SELECT file_name, unnest(extra) AS x FROM k) GROUP BY file_name)
+SELECT f.file_name, f.lines_with_extra_fields, e.extra_fields
+FROM f JOIN e ON e.file_name = f.file_name
+WHERE f.lines_with_extra_fields > 0
+"""
+
+
+def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines carrying fields beyond the declared ones, and which fields those are.
+
+    The landing stream ignores extra fields; this shows where producers have
+    started sending them.  Fields are exploded and de-duplicated per file
+    before collecting, so each list holds distinct names only.
+    """
+    lines = landing_records(spark, tables_dir)
+    extra = F.filter(F.json_object_keys("payload"), lambda k: ~k.isin(*DECLARED_FIELDS))
+    per_line = lines.select("file_name", extra.alias("extra"))
+    counts = per_line.groupBy("file_name").agg(F.count_if(F.size("extra") > 0).alias("lines_with_extra_fields"))
+    names = (
+        per_line.select("file_name", F.explode("extra").alias("field"))
+        .distinct()
+        .groupBy("file_name")
+        .agg(F.array_sort(F.collect_list("field")).alias("extra_fields"))
+    )
+    return counts.join(names, "file_name").where(F.col("lines_with_extra_fields") > 0)
