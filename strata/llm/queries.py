@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, packing, quality, sharding, simhash_dedup
+from strata.llm import language_id, packing, quality, repeats, sharding, simhash_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: SimHash over 3-word shingles, linked at 2 or fewer differing bits."""
     found = simhash_dedup.label_near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that also occur elsewhere, as a checksum with counts."""
+    found = repeats.cut_repeats(_table(spark, tables_dir, "documents"), 200, keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
