@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, packing, quality, repeats, sharding, simhash_dedup
+from strata.llm import decontamination, language_id, neighbours, packing, quality, repeats, sharding, simhash_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that also occur elsewhere, as a checksum with counts."""
     found = repeats.cut_repeats(_table(spark, tables_dir, "documents"), 200, keep=["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th embedding, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item, their similarity and where it starts."""
+    return decontamination.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
