@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, neighbours, packing, quality, repeats, sharding, simhash_dedup
+from strata.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    lm_scoring,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash_dedup,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +80,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item, their similarity and where it starts."""
     return decontamination.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely the corpus makes every document: log-probabilities of all its tokens given both neighbours."""
+    docs = _table(spark, tables_dir, "documents")
+    return lm_scoring.score_documents(docs, lm_scoring.train_language_model(docs), keep=["doc_id"])
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
