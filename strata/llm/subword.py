@@ -208,4 +208,4 @@ def fit(
     held = np.arange(len(usable)) % 5 == 4
     model = train([d for d, h in zip(documents, held, strict=True) if not h], labels[~held], classes, bits)
     logits = [shares @ model.table[found] + model.bias for (found, shares), h in zip(documents, held, strict=True) if h]
-    return model, np.array(logits, np.float64).reshape(-1, len(classes)), labels[held]
+    return model, np.array(logits, np.float64).reshape(len(logits), len(classes)), labels[held]
