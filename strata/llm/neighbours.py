@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF_POINTS = 128
+LEAF_POINTS = 512
 SHARD_VECTORS = 20_000
-QUERIES_AT_ONCE = 1024
+QUERIES_AT_ONCE = 4096
 #: Finds over 95 % of the neighbours of clustered embeddings of 64 components.
 RELAX = 1.3
 
@@ -52,10 +52,10 @@ class VantageTree:
             self._split(own[part], leaf, [*above, (number, near, far)], rng)
 
     def search(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Indices and squared distances of the ``k`` nearest points found for each query; -1 and infinity where there are fewer."""
+        """Indices and squared distances of the ``k`` nearest points found for each query, in any order; -1 and infinity where there are fewer."""
         bounds = np.zeros((len(queries), len(self.leaves)))
         if self.vantages:
-            away = _distances(queries, np.array(self.vantages))
+            away = np.sqrt(_squares(queries, np.array(self.vantages)))
             for i, splits in enumerate(self.bounds):
                 for number, near, far in splits:
                     np.maximum(bounds[:, i], np.maximum(near - away[:, number], away[:, number] - far), out=bounds[:, i])
@@ -66,23 +66,23 @@ class VantageTree:
         for turn in range(len(self.leaves)):
             leaves = visits[active, turn]
             # Rounding of distances must not exclude a point that is as near as the last one kept.
-            open_ = (bounds[active, leaves] * relax) ** 2 <= best[active, -1] * (1 + 1e-9) + 1e-9
+            open_ = (bounds[active, leaves] * relax) ** 2 <= best[active].max(1) * (1 + 1e-9) + 1e-9
             active, leaves = active[open_], leaves[open_]
             if not len(active):
                 break
             for leaf in np.unique(leaves):
                 rows, points = active[leaves == leaf], self.leaves[leaf]
-                distances = np.concatenate([best[rows], _distances(queries[rows], self.points[points]) ** 2], axis=1)
+                distances = np.concatenate([best[rows], _squares(queries[rows], self.points[points])], axis=1)
                 ids = np.concatenate([found[rows], np.broadcast_to(points, (len(rows), len(points)))], axis=1)
-                order = np.argsort(distances, axis=1, kind="stable")[:, :k]
-                best[rows] = np.take_along_axis(distances, order, 1)
-                found[rows] = np.take_along_axis(ids, order, 1)
+                nearest = np.argpartition(distances, k - 1, axis=1)[:, :k]
+                best[rows] = np.take_along_axis(distances, nearest, 1)
+                found[rows] = np.take_along_axis(ids, nearest, 1)
         return found, best
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squares = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T)
-    return np.sqrt(np.maximum(squares, 0))
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between all rows of ``a`` and ``b``."""
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T), 0)
 
 
 class ShardIndex:
