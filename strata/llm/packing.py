@@ -29,28 +29,32 @@ from strata.operators.ranking import materialize
 SEQUENCE_TOKENS = 2048
 #: Ends every document.
 END_ID = 0
-# Words whose tokens a worker remembers before it starts anew.
-CACHE_WORDS = 400_000
+# A worker remembers the tokens of the last so many to twice as many words.
+CACHE_WORDS = 250_000
 _RANGE_ROWS = 50_000
 
 
 class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, remembered word by word.
 
-    This suits tokenizers that split at white space and drop it, whose ids of a text are those of its words in turn.
+    This suits tokenizers that ignore case, split at white space and drop it, whose ids of a text are those of its words in turn.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self._known) > CACHE_WORDS:
-            self._known = {}
-        split = [t.split() for t in texts]
-        fresh = list(set().union(*split).difference(self._known))
-        found = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(fresh, found, strict=True))
+            self._before, self._known = self._known, {}
+        # The tokenizer ignores case, but for its special tokens, whose marks are tested for.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        fresh = set().union(*split).difference(self._known)
+        self._known.update((w, self._before[w]) for w in fresh.intersection(self._before))
+        unknown = list(fresh.difference(self._before))
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in unknown], add_special_tokens=False)
+        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(unknown, found, strict=True))
         for words in split:
             yield b"".join(map(self._known.__getitem__, words))
 

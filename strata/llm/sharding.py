@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import ranked_in_groups, uniform
 
 # Rows numbered by one task at a time, about.
-_RANGE_ROWS = 50_000
+_RANGE_ROWS = 5_000
 
 
 def interleave_shards(rows: DataFrame, shards: int, source: str = "source", key: str = "doc_id", seed: int = 7) -> DataFrame:
