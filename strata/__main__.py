@@ -73,13 +73,13 @@ def main(argv: list[str] | None = None) -> int:
             spark, bronze.read_committed_bronze(spark, layout), layout,
             order=medallion.INGESTED_ORDER, drop_invalid=args.drop_invalid,
         )
-        print(f"silver from batch {run.batch_id}: violations {run.violations}, skipped={run.skipped}")
+        print(f"silver from batch {run.batch_id}: violations {run.violations}")
     elif args.command == "gold":
         published = gold.publish_gold(spark, layout, silver_schema=schemas.BRONZE_INGESTED)
         print(f"gold published={published}")
     elif args.command == "pipeline":
         run = medallion.run_pipeline(spark, _source(spark, args), args.root, chunk_size=args.chunk_size)
-        print(f"batch {run.ingest.batch_id}: {run.ingest.rows} rows; silver skipped={run.silver.skipped}")
+        print(f"batch {run.ingest.batch_id}: {run.ingest.rows} rows; gold published={run.gold_published}")
     elif args.command == "landing-stream":
         root = args.root.rstrip("/")
         landing_streams.run_landing_ingest(

@@ -27,7 +27,7 @@ PAYLOAD_FIELDS = "id BIGINT, name STRING, email STRING, country STRING, updated_
 # Accepted date-time text: date, 'T' or one space, time, optional fraction of 1 to 6 digits;
 # months 01-12, days 01-31, hours 00-23, minutes and seconds 00-59 (real calendar days are checked by a cast).
 DATETIME_TEXT = (
-    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$"
+    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
 )
 # Strict JSON: the library's default parser options would accept single-quoted strings.
 STRICT_JSON = {"allowSingleQuotes": "false"}
@@ -45,7 +45,9 @@ def parse_payload(payload: Column) -> Column:
     ts_ok = ts_text.isNull() | (ts_text.rlike(DATETIME_TEXT) & ts_value.isNotNull())
     # Exactly one JSON value on the line, and that value an object.
     one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    complete_object = F.json_object_keys(payload).isNotNull() & F.coalesce(one_value, F.lit(False))
+    # Text that closes the array itself and goes on would pass as one value, but not as one member too.
+    one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))) == 1
+    complete_object = F.json_object_keys(payload).isNotNull() & F.coalesce(one_value & one_member, F.lit(False))
     blank = is_blank(payload)
     valid = ~blank & complete_object & parsed.getField("id").isNotNull() & ts_ok
     return F.struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact_sum, to_double
+from strata.functions.numeric import add_sums, exact_sum, to_double
 from strata.operators.gold import attach_dimension, rank_with_share
 from strata.operators.relational import group_count
 from strata.operators.usage import per_account_metric, usage_events
@@ -74,14 +74,14 @@ def usage_by_country(events: DataFrame, silver: DataFrame) -> DataFrame:
     join moves one row per account and metric rather than every event, and an
     account producing much of the usage cannot skew it.  Each pre-aggregated
     row is one account, so counting non-null account ids counts distinct accounts.
-    ``quantity`` stays an exact decimal here; callers turn it into a double for output.
+    ``quantity`` stays an exact sum in parts here; callers turn it into a double for output.
     """
     per_account = per_account_metric(events)
     owners = silver.select(F.col("id").alias("account_id"), "country")
     joined = per_account.join(owners, "account_id", "left")
     return joined.groupBy("country", "metric").agg(
         F.sum("events").cast("long").alias("events"),
-        F.sum("quantity").alias("quantity"),
+        add_sums("quantity").alias("quantity"),
         F.count("account_id").alias("accounts"),
     )
 
@@ -122,7 +122,7 @@ def gold_usage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_country = usage_by_country(usage_events(usage(spark, tables_dir), USAGE_COLUMNS), silver_of(versions(spark, tables_dir)))
     with_region = attach_dimension(by_country, country_codes(spark, tables_dir), "country", "code", ["region_name"])
     return with_region.groupBy("region_name", "metric").agg(
-        F.sum("events").cast("long").alias("events"), to_double(F.sum("quantity")).alias("quantity")
+        F.sum("events").cast("long").alias("events"), to_double(add_sums("quantity")).alias("quantity")
     )
 
 
@@ -162,6 +162,6 @@ def gold_usage_monthly_by_country(spark: SparkSession, tables_dir: str) -> DataF
     joined = per_account.join(owners, "account_id", "left")
     return joined.groupBy("country", "month", "metric").agg(
         F.sum("events").cast("long").alias("events"),
-        to_double(F.sum("quantity")).alias("quantity"),
+        to_double(add_sums("quantity")).alias("quantity"),
         F.count("account_id").alias("accounts"),
     )

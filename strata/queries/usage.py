@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions.numeric import exact_sum, to_double
+from strata.functions.numeric import add_sums, exact_sum, to_double
 from strata.operators.usage import usage_events
 from strata.queries.common import accounts, silver_of, usage, versions
 from strata.session import scratch_path
@@ -142,7 +142,7 @@ def top_accounts_by_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Exact totals, so equal totals tie exactly and the smaller account id always wins the tie.
     totals = events.groupBy("metric", "account_id").agg(exact_sum("quantity").alias("total"))
     totals = totals.where(F.col("total").isNotNull())
-    order = Window.partitionBy("metric").orderBy(F.col("total").desc(), F.col("account_id").asc())
+    order = Window.partitionBy("metric").orderBy(to_double("total").desc(), F.col("account_id").asc())
     ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_ACCOUNTS)
     return ranked.select("metric", F.col("rank").cast("int").alias("rank"), "account_id", to_double("total").alias("total"))
 
@@ -208,11 +208,15 @@ def usage_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = usage_events(usage(spark, tables_dir), ["account_id", "used_at", "metric", "quantity"])
     events = events.where(F.col("account_id").isNotNull())
     daily = events.groupBy("account_id", "metric", F.to_date("used_at").alias("day")).agg(
-        F.coalesce(exact_sum("quantity"), F.lit(0).cast("decimal(38,10)")).alias("daily")
+        exact_sum("quantity").alias("daily")
     )
     upto = Window.partitionBy("account_id", "metric").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
-        "account_id", "metric", "day", to_double("daily").alias("daily"), to_double(F.sum("daily").over(upto)).alias("running")
+        "account_id",
+        "metric",
+        "day",
+        F.coalesce(to_double("daily"), F.lit(0.0)).alias("daily"),
+        F.coalesce(to_double(add_sums("daily", upto)), F.lit(0.0)).alias("running"),
     )
 
 

@@ -6,6 +6,8 @@ supports (HDFS, object stores, local files) usable by the same code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small file; fails if the file already exists, so two writers cannot both commit."""
+    """Create a small file that is complete as soon as its name exists.
+
+    It is written under another name in the same folder and then renamed, so a
+    stop in between leaves nothing that a reader would take for the file.  The
+    rename fails if the file already exists, so two writers cannot both commit.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, False)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    partial = hadoop.Path(hpath.getParent(), f"_partial-{uuid.uuid4().hex}")
+    stream = fs.create(partial, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(partial), fs.makeQualified(hpath), options)
 
 
 def read_file(spark: SparkSession, path: str) -> str:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.operators.versions import latest_per_key
+from strata.sources import fs
+from strata.sources.sinks import write_partitions
 from strata.sources.tables import read_table_or_empty
 
-# Column holding the micro-batch id in tables written by foreachBatch.
+# Columns holding the stream and its micro-batch in tables written by foreachBatch: numbers of
+# micro-batches start anew with every checkpoint, so only both together name a write.
+STREAM = "stream_id"
 EPOCH = "stream_epoch"
 
 # Keyed state is kept in RocksDB so state larger than memory spills to local disk and the checkpoint.
@@ -27,6 +34,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started stream keeps in its checkpoint, through all restarts."""
+    return json.loads(fs.read_file(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def write_epoch(batch: DataFrame, path: str, checkpoint: str, epoch_id: int) -> None:
+    """Store what a micro-batch made, replacing only what an earlier try of the same micro-batch stored."""
+    stream = F.lit(stream_id(batch.sparkSession, checkpoint))
+    write_partitions(batch.withColumn(STREAM, stream).withColumn(EPOCH, F.lit(epoch_id).cast("long")), path, [STREAM, EPOCH])
+
+
+def refuse_other_streams(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Fail if ``path`` holds another stream's output, for tables where a later micro-batch replaces an earlier one's rows."""
+    own = f"{STREAM}={stream_id(spark, checkpoint)}"
+    if others := [n for n in fs.list_names(spark, path) if n.startswith(f"{STREAM}=") and n != own]:
+        raise ValueError(f"{path} holds totals of another stream: {others[0]}")
+
+
 def latest_per_epoch(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
     """For an update-mode output stored per micro-batch, the newest row of every key."""
     rows = read_table_or_empty(spark, path, schema)

@@ -19,9 +19,8 @@ from strata import schemas
 from strata.functions.landing import parse_payload
 from strata.sources import fs
 from strata.sources.landing import landing_reader, number_lines
-from strata.sources.sinks import write_partitions
 from strata.sources.tables import read_table_or_empty
-from strata.streaming.common import EPOCH, run_available
+from strata.streaming.common import EPOCH, run_available, write_epoch
 
 LANDED_WITH_EPOCH = StructType([*schemas.LANDED_ACCOUNTS.fields, StructField(EPOCH, LongType())])
 QUARANTINE_WITH_EPOCH = StructType([*schemas.LANDING_QUARANTINE.fields, StructField(EPOCH, LongType())])
@@ -39,20 +38,19 @@ def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger
     )
 
 
-def _split_lines(root_uri: str, bronze_path: str, quarantine_path: str):
+def _split_lines(root_uri: str, bronze_path: str, quarantine_path: str, checkpoint: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
         positioned = batch.withColumn("_row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lines = number_lines(positioned, root_uri).withColumn("p", parse_payload(F.col("payload")))
-            epoch = F.lit(epoch_id).cast("long").alias(EPOCH)
             valid = lines.where(F.col("p.valid")).select(
                 F.col("p.id").alias("id"), F.col("p.name").alias("name"), F.col("p.email").alias("email"),
                 F.col("p.country").alias("country"), F.col("p.updated_at").alias("updated_at"),
-                "file_name", "line_no", epoch,
+                "file_name", "line_no",
             )
-            invalid = lines.where(~F.col("p.valid") & ~F.col("p.blank")).select("file_name", "line_no", "payload", epoch)
-            write_partitions(valid, bronze_path, EPOCH)
-            write_partitions(invalid, quarantine_path, EPOCH)
+            invalid = lines.where(~F.col("p.valid") & ~F.col("p.blank")).select("file_name", "line_no", "payload")
+            write_epoch(valid, bronze_path, checkpoint, epoch_id)
+            write_epoch(invalid, quarantine_path, checkpoint, epoch_id)
         finally:
             positioned.unpersist()
 
@@ -70,7 +68,7 @@ def run_landing_ingest(
     """Ingest every landing file not yet processed, then stop."""
     root_uri = fs.qualify(spark, landing_root)
     writer = landing_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(
-        _split_lines(root_uri, bronze_path, quarantine_path)
+        _split_lines(root_uri, bronze_path, quarantine_path, checkpoint)
     )
     run_available(writer, checkpoint)
 

@@ -17,9 +17,8 @@ from strata.schemas import nullable_schema
 from strata.functions.numeric import exact_sum, to_double
 from strata.functions.text import normalized_metric
 from strata.functions.time import from_instant, to_instant
-from strata.sources.sinks import write_partitions
 from strata.sources.tables import read_table_or_empty
-from strata.streaming.common import EPOCH, latest_per_epoch, run_available, use_rocksdb_state
+from strata.streaming.common import EPOCH, latest_per_epoch, refuse_other_streams, run_available, use_rocksdb_state, write_epoch
 
 HOURLY = nullable_schema(
     ("window_start", TimestampNTZType()),
@@ -99,12 +98,13 @@ def run_hourly(
     watermark: str = "49 hours",
     max_files_per_trigger: int | None = 1,
 ) -> None:
-    """Maintain hourly totals; each micro-batch stores the hours it updated under its own id."""
+    """Maintain hourly totals; each micro-batch stores the hours it updated under its own id.  A folder with another stream's totals is refused."""
     use_rocksdb_state(spark)
     totals = hourly_totals(usage_stream(spark, source_dir, max_files_per_trigger), max_delay, watermark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_partitions(batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")), out_dir, EPOCH)
+        refuse_other_streams(spark, out_dir, checkpoint)
+        write_epoch(batch, out_dir, checkpoint, epoch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 

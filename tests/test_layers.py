@@ -70,8 +70,7 @@ def test_silver_rerun_changes_nothing(spark, bronze, workdir):
     layout = Layout(workdir)
     first = silver_job.refresh_silver(spark, bronze, layout)
     second = silver_job.refresh_silver(spark, bronze, layout)
-    forced = silver_job.refresh_silver(spark, bronze, layout, force=True)
-    assert not first.skipped and second.skipped and not forced.skipped
+    assert first == second
     assert seqs(silver_job.read_silver(spark, layout)) == [2, 4, 6, 8, 9]
     assert seqs(silver_job.read_quarantine(spark, layout)) == [4, 9]
     assert silver_job.read_violations(spark, layout).count() == 1
@@ -155,7 +154,7 @@ def test_pipeline_second_run_and_empty_source(spark, workdir):
     first = run_pipeline(spark, src, workdir)
     second = run_pipeline(spark, src, workdir)
     assert first.ingest.rows == 3 and second.ingest.rows == 0
-    assert second.silver.skipped and not second.gold_published
+    assert second.silver == first.silver
     assert counts(gold_job.read_gold(spark, Layout(workdir))) == {"DE": 3}
     empty_root = os.path.join(workdir, "empty")
     run_pipeline(spark, source(spark, []), empty_root)
