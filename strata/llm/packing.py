@@ -32,6 +32,7 @@ END_ID = 0
 # A worker remembers the tokens of the last so many to twice as many words.
 CACHE_WORDS = 250_000
 _RANGE_ROWS = 50_000
+_MARKS = frozenset((b".", b","))
 
 
 class WordTokens:
@@ -52,12 +53,19 @@ class WordTokens:
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         fresh = set().union(*split).difference(self._known)
         self._known.update((w, self._before[w]) for w in fresh.intersection(self._before))
-        unknown = list(fresh.difference(self._before))
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in unknown], add_special_tokens=False)
-        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(unknown, found, strict=True))
+        unknown = fresh.difference(self._before)
+        # A mark after plain letters is a token of its own, so such a word needs no second pass through the tokenizer.
+        marked = [w for w in unknown if w[-1:] in _MARKS and w[:-1].isalpha()]
+        self._learn(unknown.difference(marked).union([w[:-1] for w in marked], _MARKS).difference(self._known))
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1:]]) for w in marked)
         for words in split:
             yield b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        ordered = list(words)
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in ordered], add_special_tokens=False)
+        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(ordered, found, strict=True))
+
 
 @functools.cache
 def _word_tokens(path: str) -> WordTokens:
