@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from strata.llm.common import map_texts, ranked_in_groups, raw_texts, uniform
 from strata.operators.ranking import materialize
@@ -32,7 +34,15 @@ END_ID = 0
 # A worker remembers the tokens of the last so many to twice as many words.
 CACHE_WORDS = 250_000
 _RANGE_ROWS = 50_000
-_MARKS = frozenset((b".", b","))
+_MARKS = string.punctuation.encode()
+# Tokens that end a word carry this suffix; words of letters are tokenized so many at a time and told apart by it.
+_WORD_END = "</w>"
+_LINE_WORDS = 1000
+
+
+def _only_letters(word: bytes) -> bool:
+    """Whether a word is all letters, also once normalized: a few letters then end in a mark, which joins the marks after them."""
+    return word.isalpha() or unicodedata.normalize("NFC", word.decode("utf-8", "replace")).lower().isalpha()
 
 
 class WordTokens:
@@ -43,6 +53,9 @@ class WordTokens:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self._known: dict[bytes, bytes] = {}
         self._before: dict[bytes, bytes] = {}
 
@@ -54,17 +67,34 @@ class WordTokens:
         fresh = set().union(*split).difference(self._known)
         self._known.update((w, self._before[w]) for w in fresh.intersection(self._before))
         unknown = fresh.difference(self._before)
-        # A mark after plain letters is a token of its own, so such a word needs no second pass through the tokenizer.
-        marked = [w for w in unknown if w[-1:] in _MARKS and w[:-1].isalpha()]
-        self._learn(unknown.difference(marked).union([w[:-1] for w in marked], _MARKS).difference(self._known))
-        self._known.update((w, self._known[w[:-1]] + self._known[w[-1:]]) for w in marked)
+        # Marks after letters are a token group of their own, so such a word is put together from its two parts.
+        marked = {w: len(stem) for w in unknown if (stem := w.rstrip(_MARKS)) != w and _only_letters(stem)}
+        parts = {part for w, n in marked.items() for part in (w[:n], w[n:])}
+        self._learn((unknown.difference(marked) | parts).difference(self._known))
+        self._known.update((w, self._known[w[:n]] + self._known[w[n:]]) for w, n in marked.items())
         for words in split:
             yield b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, words: set[bytes]) -> None:
-        ordered = list(words)
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in ordered], add_special_tokens=False)
-        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(ordered, found, strict=True))
+        letters, others = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            (letters if text.isalpha() else others).append((word, text))
+        for at in range(0, len(letters), _LINE_WORDS):
+            line = letters[at : at + _LINE_WORDS]
+            ids = np.array(self._encode([" ".join(text for _, text in line)])[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(line):
+                joined = ids.tobytes()
+                self._known.update((w, joined[a:b]) for (w, _), a, b in zip(line, [0, *ends], ends, strict=False))
+            else:
+                # Some letters are written as several characters once normalized, and may then end a word early.
+                others += line
+        found = self._encode([text for _, text in others])
+        self._known.update((w, np.array(f.ids, "<u4").tobytes()) for (w, _), f in zip(others, found, strict=True))
+
+    def _encode(self, texts: list[str]) -> list[Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @functools.cache

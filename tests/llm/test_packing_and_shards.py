@@ -49,6 +49,15 @@ def test_packed_documents_give_back_their_tokens(spark):
     assert sum(map(len, want)) == sum(r.length for r in rows)
 
 
+def test_word_by_word_tokens_equal_those_of_the_whole_text():
+    texts = ["Plain words, again words.", "end!?* (both) it's 'tis don't'", "ab12 a-b c_d x9.", "\u0130stanbul \u0130.", "\u0915\u093c\u0958x \u0958,", "stra\u00dfe,%%% \u03a3\u03a3. \ufb01n", "a<|endoftext|> b", "...", ""]
+    tokenizer, words = Tokenizer.from_file(TOKENIZER), packing.WordTokens(TOKENIZER)
+    for group in ([t] for t in texts), [texts], [texts]:
+        for batch in group:
+            want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in batch]
+            assert list(words.encode([t.encode() for t in batch])) == want
+
+
 def test_empty_tables_and_wrong_lengths(spark):
     assert packing.pack_documents(no_documents(spark), TOKENIZER).count() == 0
     with pytest.raises(ValueError):
