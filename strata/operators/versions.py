@@ -58,6 +58,19 @@ def snapshot_as_of(
     return latest_per_key(bronze.where(F.col("batch_id") <= F.lit(batch_id)), keys, order)
 
 
+def latest_undeleted(versions: DataFrame, markers: DataFrame, deleted_at: str = "deleted_at") -> DataFrame:
+    """The latest version per id, without the ids whose latest event is a delete marker.
+
+    Markers compete with versions by time, then change number; on a full tie
+    the marker wins.  A version newer than the marker brings its id back.
+    """
+    events = versions.withColumns({"_at": F.col("updated_at"), "_deleted": F.lit(0)}).unionByName(
+        markers.select("id", "change_seq", F.col(deleted_at).alias("_at"), F.lit(1).alias("_deleted")), allowMissingColumns=True
+    )
+    latest = latest_per_key(events, ["id"], ["_at", "change_seq", "_deleted"])
+    return latest.where(F.col("_deleted") == 0).select(*versions.columns)
+
+
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """Collapse rows equal in every column (NULL equal to NULL) to one copy."""
     return df.distinct()

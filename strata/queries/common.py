@@ -18,6 +18,10 @@ def versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_table(spark, tables_dir, "account_versions", schemas.BRONZE_VERSIONS)
 
 
+def deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_table(spark, tables_dir, "account_deletions", schemas.ACCOUNT_DELETIONS)
+
+
 def offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The control table; a missing one reads as empty (a first run), a corrupt one fails."""
     path = f"{tables_dir.rstrip('/')}/ingest_offsets.parquet"

@@ -10,10 +10,18 @@ from strata.functions.rules import NULL_EMAIL
 from strata.operators.joins import small_side
 from strata.operators.ranking import with_successor
 from strata.operators.relational import group_count
-from strata.operators.versions import MERGE_ORDER, drop_exact_repeats, latest_per_key, snapshot_as_of, upsert_latest
+from strata.operators.versions import (
+    MERGE_ORDER,
+    drop_exact_repeats,
+    latest_per_key,
+    latest_undeleted,
+    snapshot_as_of,
+    upsert_latest,
+)
+from strata.plans import gold as gold_job
 from strata.plans import silver as silver_job
 from strata.plans.layout import Layout
-from strata.queries.common import accounts, country_codes, largest_batch, lower_median_batch, silver_of, versions
+from strata.queries.common import accounts, country_codes, deletions, largest_batch, lower_median_batch, silver_of, versions
 from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table, write_partitions
 from strata.sources.tables import read_table
@@ -55,6 +63,26 @@ def silver_refresh_drop_invalid(spark: SparkSession, tables_dir: str) -> DataFra
     return silver_job.read_silver(spark, _refreshed(spark, tables_dir, drop_invalid=True))
 
 
+SILVER_APPLY_DELETIONS_SQL = """
+WITH e AS (
+  SELECT id, name, email, country, updated_at, change_seq, batch_id, updated_at AS event_at, 0 AS deleted FROM account_versions
+  UNION ALL
+  SELECT id, NULL, NULL, NULL, NULL, change_seq, batch_id, deleted_at, 1 FROM account_deletions
+)
+SELECT id, name, email, country, updated_at, change_seq, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_at DESC NULLS LAST, change_seq DESC, deleted DESC) AS rn FROM e
+) WHERE rn = 1 AND deleted = 0
+"""
+
+
+def silver_apply_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver and the gold country counts without closed accounts, and read silver back."""
+    layout = Layout(scratch_path(spark, "silver-deletions"))
+    overwrite_table(latest_undeleted(versions(spark, tables_dir), deletions(spark, tables_dir)), layout.silver)
+    gold_job.publish_gold(spark, layout)
+    return silver_job.read_silver(spark, layout)
+
+
 SILVER_QUARANTINE_SQL = "SELECT * FROM account_versions WHERE email IS NULL"
 
 

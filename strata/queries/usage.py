@@ -37,6 +37,45 @@ def usage_events_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, schemas.ACCOUNT_USAGE)
 
 
+GOLD_USAGE_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT account_id, CAST(date_trunc('month', used_at) AS DATE) AS month FROM account_usage WHERE account_id IS NOT NULL),
+c AS (SELECT account_id, min(month) AS cohort_month FROM a GROUP BY account_id),
+n AS (SELECT cohort_month, count(*) AS cohort_accounts FROM c GROUP BY cohort_month),
+m AS (SELECT c.cohort_month, a.month, count(*) AS active_accounts FROM a JOIN c ON c.account_id = a.account_id GROUP BY 1, 2)
+SELECT m.cohort_month, CAST(date_diff('month', m.cohort_month, m.month) AS INTEGER) AS months_since,
+       n.cohort_accounts, m.active_accounts, m.active_accounts / n.cohort_accounts AS share
+FROM m JOIN n ON n.cohort_month = m.cohort_month
+"""
+
+
+def usage_retention(events: DataFrame) -> DataFrame:
+    """Accounts of each starting month that are active in each month from then on.
+
+    One shuffle brings together the months of an account; they are combined
+    before it, so an account with much usage sends few rows.
+    """
+    months = events.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.collect_set(F.trunc("used_at", "month")).alias("months")
+    )
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = active.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_accounts"))
+    # Every account is active in its first month, which therefore has the largest count.
+    cohort = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", cohort.alias("cohort_accounts"), "active_accounts", (F.col("active_accounts") / cohort).alias("share")
+    )
+
+
+def gold_usage_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the monthly retention table and read it back."""
+    retention = usage_retention(usage(spark, tables_dir))
+    path = f"{scratch_path(spark, 'usage-retention')}/usage_retention"
+    overwrite_table(retention, path)
+    return read_table(spark, path, retention.schema)
+
+
 # Exact counterpart of the approximate distinct count, for checking its error.
 APPROX_DAILY_ACTIVE_ACCOUNTS_EXACT_SQL = """
 SELECT CAST(used_at AS DATE) AS day, count(DISTINCT account_id) AS active_accounts

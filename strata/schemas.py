@@ -116,6 +116,14 @@ LANDING_QUARANTINE = nullable_schema(
     ("payload", StringType()),
 )
 
+# Delete markers of the source: which account was closed, and when.
+ACCOUNT_DELETIONS = nullable_schema(
+    ("change_seq", LongType()),
+    ("id", LongType()),
+    ("deleted_at", TimestampNTZType()),
+    ("batch_id", LongType()),
+)
+
 ACCOUNT_USAGE = nullable_schema(
     ("usage_id", LongType()),
     ("account_id", LongType()),
