@@ -61,10 +61,3 @@ def lower_median_batch(bronze: DataFrame) -> int:
     if row["m"] is None:
         raise ValueError("bronze holds no batch")
     return int(row["m"])
-
-
-def largest_batch(bronze: DataFrame) -> int:
-    row = bronze.agg(F.max("batch_id").alias("m")).first()
-    if row["m"] is None:
-        raise ValueError("bronze holds no batch")
-    return int(row["m"])

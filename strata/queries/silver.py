@@ -12,6 +12,7 @@ from strata.operators.ranking import with_successor
 from strata.operators.relational import group_count
 from strata.operators.versions import (
     MERGE_ORDER,
+    SILVER_ORDER,
     drop_exact_repeats,
     latest_per_key,
     latest_undeleted,
@@ -21,7 +22,7 @@ from strata.operators.versions import (
 from strata.plans import gold as gold_job
 from strata.plans import silver as silver_job
 from strata.plans.layout import Layout
-from strata.queries.common import accounts, country_codes, deletions, largest_batch, lower_median_batch, silver_of, versions
+from strata.queries.common import accounts, country_codes, deletions, lower_median_batch, silver_of, versions
 from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table, write_partitions
 from strata.sources.tables import read_table
@@ -211,25 +212,21 @@ WHERE sa.id IS NULL OR sa.change_seq <> sb.change_seq
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids added, and ids whose current row changed, between the lower-median and the last batch."""
+    """Ids added, and ids whose current row changed, between the lower-median and the last batch.
+
+    One aggregate per id finds the version current at each of the two batches, so bronze is shuffled once.
+    """
     bronze = versions(spark, tables_dir)
-    a, b = lower_median_batch(bronze), largest_batch(bronze)
-    before = snapshot_as_of(bronze, a).select(
-        "id", F.col("change_seq").alias("old_change_seq"), F.col("country").alias("country_before")
-    )
-    after = snapshot_as_of(bronze, b).select(
-        "id", F.col("change_seq").alias("new_change_seq"), F.col("country").alias("country_after")
-    )
-    joined = after.join(before, "id", "left")
-    return joined.where(
-        F.col("old_change_seq").isNull() | (F.col("old_change_seq") != F.col("new_change_seq"))
-    ).select(
+    version = F.struct(*SILVER_ORDER, "country")
+    known = F.col("batch_id") <= F.lit(lower_median_batch(bronze))
+    both = bronze.groupBy("id").agg(F.max(F.when(known, version)).alias("old"), F.max(version).alias("new"))
+    return both.where(F.col("old").isNull() | (F.col("old.change_seq") != F.col("new.change_seq"))).select(
         "id",
-        F.when(F.col("old_change_seq").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change"),
-        "old_change_seq",
-        "new_change_seq",
-        "country_before",
-        "country_after",
+        F.when(F.col("old").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change"),
+        F.col("old.change_seq").alias("old_change_seq"),
+        F.col("new.change_seq").alias("new_change_seq"),
+        F.col("old.country").alias("country_before"),
+        F.col("new.country").alias("country_after"),
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions.numeric import add_sums, exact_sum, to_double
+from strata.operators.asof import with_version_in_force
 from strata.operators.usage import usage_events
+from strata.operators.versions import SILVER_ORDER
 from strata.queries.common import accounts, silver_of, usage, versions
 from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table
@@ -37,6 +39,32 @@ def usage_events_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, schemas.ACCOUNT_USAGE)
 
 
+USAGE_WITH_ACCOUNT_VERSION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM account_usage),
+m AS (
+  SELECT e.usage_id, v.change_seq, v.country, row_number() OVER (
+    PARTITION BY e.usage_id ORDER BY v.updated_at DESC NULLS LAST, v.change_seq DESC) AS rn
+  FROM e JOIN account_versions v ON v.id = e.account_id AND (v.updated_at IS NULL OR v.updated_at <= e.used_at)
+)
+SELECT e.usage_id, e.account_id, e.used_at, lower(trim(e.metric)) AS metric, e.quantity, e.ingested_at, m.change_seq, m.country
+FROM e LEFT JOIN m ON m.usage_id = e.usage_id AND m.rn = 1
+"""
+
+
+def usage_with_account_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every usage event with the account version in force when it happened, and read the table back.
+
+    Reports over past usage then stay as they were when accounts change later.
+    """
+    events = usage_events(usage(spark, tables_dir))
+    facts = with_version_in_force(
+        events, "account_id", "used_at", versions(spark, tables_dir), "id", SILVER_ORDER, ["change_seq", "country"]
+    )
+    path = f"{scratch_path(spark, 'usage-facts')}/usage_facts"
+    overwrite_table(facts, path)
+    return read_table(spark, path)
+
+
 GOLD_USAGE_RETENTION_SQL = """
 WITH a AS (SELECT DISTINCT account_id, CAST(date_trunc('month', used_at) AS DATE) AS month FROM account_usage WHERE account_id IS NOT NULL),
 c AS (SELECT account_id, min(month) AS cohort_month FROM a GROUP BY account_id),

@@ -2,9 +2,9 @@
 
 Jobs that must cut a long lineage or need a scratch table write it under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  Only when the
-session names no such folder (a laptop or a test run) is a local temporary
-folder chosen, and then it is registered as the context's checkpoint folder
-so every later call agrees.
+session names no such folder on a single machine (a laptop or a test run) is a
+local temporary folder chosen, and then it is registered as the context's
+checkpoint folder so every later call agrees.  A cluster must name one.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

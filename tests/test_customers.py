@@ -2,8 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from strata import schemas
+from strata.operators.asof import with_version_in_force
 from strata.operators.versions import latest_undeleted
+from strata.plans.retries import with_retries
 from strata.queries.identity import identity_groups
 from strata.queries.usage import usage_retention
 
@@ -38,3 +43,39 @@ def test_retention_counts_months_since_the_first(spark):
     assert sorted(map(tuple, found.collect())) == [
         (date(2025, 12, 1), 0, 2, 2, 1.0), (date(2025, 12, 1), 2, 2, 1, 0.5), (date(2026, 2, 1), 0, 1, 1, 1.0)
     ]
+
+
+def test_usage_meets_the_version_in_force(spark):
+    def at(day, hour=0):
+        return datetime(2026, 1, day, hour)
+
+    versions = spark.createDataFrame(
+        [(1, None, 2, "AA"), (1, at(2), 5, "BB"), (1, at(2), 4, "XX"), (1, at(9, 5), 6, None), (2, at(3), 7, "CC"), (2, at(3), 7, "CC")],
+        "id long, updated_at timestamp_ntz, change_seq long, country string",
+    )
+    events = spark.createDataFrame(
+        [(1, 1, at(1)), (2, 1, at(2)), (3, 1, at(9, 4)), (4, 1, at(9, 6)), (5, 2, at(2, 23)), (6, 2, at(3)), (7, None, at(3)), (8, 3, at(3))],
+        "usage_id long, account_id long, used_at timestamp_ntz",
+    )
+    found = with_version_in_force(events, "account_id", "used_at", versions, "id", ["updated_at", "change_seq"], ["change_seq", "country"])
+    assert found.columns == ["usage_id", "account_id", "used_at", "change_seq", "country"]
+    # Event 1 precedes all dated versions, 5 its account's first one; 7 has no account and 8 an unknown one.
+    assert sorted((r.usage_id, r.change_seq, r.country) for r in found.collect()) == [
+        (1, 2, "AA"), (2, 5, "BB"), (3, 5, "BB"), (4, 6, None), (5, None, None), (6, 7, "CC"), (7, None, None), (8, None, None)
+    ]
+
+
+def test_failing_steps_are_tried_again():
+    calls = []
+
+    def step(fail):
+        calls.append(1)
+        if len(calls) <= fail:
+            raise PySparkException("made up for the test")
+        return len(calls)
+
+    assert with_retries(lambda: step(4), pause=0) == 5
+    calls.clear()
+    with pytest.raises(PySparkException):
+        with_retries(lambda: step(5), pause=0)
+    assert len(calls) == 5
