@@ -1,15 +1,17 @@
 """Document scores from a masked language model: the pseudo-likelihood of every token given both neighbours.
 
-Words are mapped to a small vocabulary: the most frequent words of the corpus, and classes of rarer words
-by their ending.  The model is a neural network over a window of one token on each side that predicts
-the token between them.  All it needs of a corpus are the counts of such windows, which Spark gathers
-over every token; their number is bounded by the vocabulary, so the network can be trained with numpy on
-the driver.  For scoring, its log-probabilities are laid out as one table over all windows.
+Every word above a count that grows slowly with the corpus is a token of its own; rarer words are spelled out
+in bytes, so no two words are taken for the same.  The model is a neural network over a window of one token
+on each side.  It predicts the token between them by a walk down a Huffman tree, whose turns it learns, so the
+cost of a token grows with the logarithm of the vocabulary.
+
+All the network needs of a corpus are the counts of such windows.  They are dealt to shards by hash; every shard
+trains on all of its windows, and the rows of the network are averaged over the shards that met them.
 """
 
 from __future__ import annotations
 
-import zlib
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,39 +22,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import map_texts, raw_texts, with_text_columns
-
-#: Words with a token of their own; rarer ones share ``ENDINGS`` tokens by their last two bytes.
-FREQUENT_WORDS = 111
-ENDINGS = 32
-# Token 0 stands before and after a text.
-TOKENS = 1 + FREQUENT_WORDS + ENDINGS
+from strata.operators.ranking import materialize
+
+# Bytes within a spelled word come first, then bytes that start one, then the edge before and after a text.
+_EDGE = 512
+_WORDS = _EDGE + 1
+#: Words are tokens from this count on, or from the square root of the corpus' words divided by ``ROOT_SHARE``.
+LEAST_COUNT = 5
+ROOT_SHARE = 200
+# Three tokens make one number, which leaves 21 bits for each.
+_BITS = 21
+_MASK = (1 << _BITS) - 1
 _COUNTED_WORDS = 200_000
+_COUNTED_WINDOWS = 4_000_000
+#: Words of the corpus for each shard of windows.
+SHARD_WORDS = 8_000_000
+#: A window that occurs more often is met several times in training.
+_WEIGHT = 16
+_ROWS_AT_ONCE = 1 << 14
+_BLOCK_ROWS = 1 << 14
 
 
 class _Tokens(dict):
-    """Tokens of words, worked out once each."""
+    """Tokens of words as packed 32-bit numbers, worked out once each."""
 
-    def __init__(self, frequent: list[bytes]) -> None:
-        super().__init__({w: 1 + i for i, w in enumerate(frequent)})
+    def __init__(self, words: list[bytes]) -> None:
+        super().__init__(zip(words, map(bytes, np.arange(_WORDS, _WORDS + len(words), dtype=np.int32)[:, None]), strict=True))
+        self.spelled: list[bytes] = []
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _COUNTED_WORDS:
-            for rare in [w for w, t in self.items() if t > FREQUENT_WORDS]:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self.spelled) > _COUNTED_WORDS:
+            for rare in self.spelled:
                 del self[rare]
-        self[word] = token = 1 + FREQUENT_WORDS + zlib.crc32(word[-2:]) % ENDINGS
-        return token
+            self.spelled = []
+        self.spelled.append(word)
+        self[word] = packed = (chr(256 + word[0]) + word[1:].decode("latin-1")).encode("utf-32-le")
+        return packed
 
 
-def windows_of(text: bytes, tokens: _Tokens) -> np.ndarray:
-    """The window (left, middle, right) of every word as one number."""
-    words = text.lower().split()
-    row = np.zeros(len(words) + 2, np.int64)
-    row[1:-1] = np.fromiter(map(tokens.__getitem__, words), np.int64, len(words))
-    return (row[:-2] * TOKENS + row[1:-1]) * TOKENS + row[2:]
+def windows_of(texts: list[bytes], tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The window (left, middle, right) of every token as one number, and the numbers of tokens and words of each text."""
+    words = [t.lower().split() for t in texts]
+    packed = [b"".join(map(tokens.__getitem__, w)) for w in words]
+    edge = _EDGE.to_bytes(4, "little")
+    row = np.frombuffer(edge + edge.join(packed) + edge, np.int32).astype(np.int64)
+    windows = (row[:-2] << 2 * _BITS) | (row[1:-1] << _BITS) | row[2:]
+    return windows[row[1:-1] != _EDGE], np.array([len(p) // 4 for p in packed], np.int64), np.array(list(map(len, words)), np.int64)
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> list[bytes]:
-    """The most frequent words over all texts, ASCII letters in lower case, ties in order of the words."""
+def vocabulary(docs: DataFrame, text: str = "text") -> tuple[list[bytes], np.ndarray, int]:
+    """The words with a token of their own and their counts, most frequent first, and the number of all words.
+
+    ASCII letters are in lower case; ties are in order of the words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -70,106 +92,227 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[bytes]:
             yield batch_of()
 
     counts = map_texts(docs.select(F.col(text).alias("_text")), "_text", "word binary, n long", count).groupBy("word")
-    top = counts.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    return [bytes(r[0]) for r in top.collect()]
+    counted = materialize(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= 1), "words")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    own = counted.where(F.col("n") >= max(LEAST_COUNT, total**0.5 / ROOT_SHARE))
+    found = own.orderBy(F.desc("n"), "word").limit(_MASK + 1 - _WORDS).toArrow()
+    return found["word"].to_pylist(), found["n"].to_numpy(), total
 
 
-def window_counts(docs: DataFrame, frequent: list[bytes], text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Windows found in the texts and how often each occurs; at most ``TOKENS`` cubed rows."""
+def window_counts(docs: DataFrame, words: list[bytes], shards: int, text: str = "text") -> DataFrame:
+    """Windows found in the texts and how often each occurs, as arrays in binary form, by ``shard``.
+
+    A shard may hold a window several times; no other shard holds it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = _Tokens(frequent), np.zeros(TOKENS**3, np.int64)
+        tokens, held = _Tokens(shared.value), []
+
+        def batch_of() -> pa.RecordBatch:
+            kinds, times = np.unique(np.concatenate(held), return_counts=True)
+            shard = _mixed(kinds) % np.uint64(shards)
+            parts = [(i, np.flatnonzero(shard == i)) for i in range(shards)]
+            rows = [(i, kinds[p].tobytes(), times[p].astype(np.int32).tobytes()) for i, p in parts if len(p)]
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
         for batch in batches:
-            found = [windows_of(t, tokens) for t in raw_texts(batch, "_text")]
-            kinds, times = np.unique(np.concatenate(found), return_counts=True)
-            counts[kinds] += times
-        kinds = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts[kinds])], ["window", "n"])
+            held.append(windows_of(raw_texts(batch, "_text"), tokens)[0])
+            if sum(map(len, held)) > _COUNTED_WINDOWS:
+                yield batch_of()
+                held = []
+        if held:
+            yield batch_of()
+
+    schema = pa.schema([("shard", pa.int64()), ("windows", pa.binary()), ("times", pa.binary())])
+    return map_texts(docs.select(F.col(text).alias("_text")), "_text", "shard long, windows binary, times binary", count)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    mixed = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed >> np.uint64(33)
+
 
-    counted = map_texts(docs.select(F.col(text).alias("_text")), "_text", "window long, n long", count)
-    rows = counted.groupBy("window").agg(F.sum("n").alias("n")).toArrow().sort_by("window")
-    return rows["window"].to_numpy(), rows["n"].to_numpy()
+def _huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every leaf and inner node its parent (the root: -1), its side (1 or -1), and the log-odds of side 1 at inner nodes."""
+    leaves = len(counts)
+    up, side, odds = np.full(2 * leaves - 1, -1), np.ones(2 * leaves - 1, np.float32), np.zeros(leaves, np.float32)
+    heap = [(n, i) for i, n in enumerate(counts.tolist())]
+    heapq.heapify(heap)
+    for node in range(leaves, 2 * leaves - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        up[left] = up[right] = node
+        side[left] = -1
+        odds[node - leaves] = np.log(b / a)
+        heapq.heappush(heap, (a + b, node))
+    return up, side, odds
 
 
 @dataclass
 class WindowNetwork:
-    """Embeddings of the token on each side, one hidden layer and a softmax over the token between."""
-
-    left: np.ndarray
-    right: np.ndarray
-    hidden_bias: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
-
-    def hidden(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.tanh(self.left[left] + self.right[right] + self.hidden_bias)
-
-    def log_probabilities(self) -> np.ndarray:
-        """The log-probability of every window's middle token, by window number."""
-        table = np.empty((TOKENS, TOKENS, TOKENS), np.float32)
-        every = np.arange(TOKENS)
-        for left in range(TOKENS):
-            logits = self.hidden(np.full(TOKENS, left), every) @ self.output + self.bias
-            top = logits.max(1, keepdims=True)
-            table[left] = (logits - top - np.log(np.exp(logits - top).sum(1, keepdims=True))).T
-        return table.ravel()
-
-
-def train_network(
-    windows: np.ndarray, counts: np.ndarray, dim: int = 24, steps: int = 3000, batch: int = 512, rate: float = 0.5, seed: int = 0
-) -> WindowNetwork:
-    """Stochastic gradient descent on windows drawn as often as they occur."""
-    rng = np.random.default_rng(seed)
-    sides = rng.normal(0, 0.1, (2, TOKENS, dim)).astype(np.float32)
-    net = WindowNetwork(*sides, np.zeros(dim, np.float32), np.zeros((dim, TOKENS), np.float32), np.zeros(TOKENS, np.float32))
-    if not len(windows):
-        return net
-    middle = np.bincount(windows // TOKENS % TOKENS, weights=counts, minlength=TOKENS)
-    net.bias[:] = np.log((middle + 0.5) / (middle + 0.5).sum())
-    upto = np.cumsum(counts)
-    for step in range(steps):
-        drawn = windows[np.searchsorted(upto, rng.integers(0, upto[-1], batch), side="right")]
-        left, target, right = drawn // TOKENS**2, drawn // TOKENS % TOKENS, drawn % TOKENS
-        hidden = net.hidden(left, right)
-        logits = hidden @ net.output + net.bias
-        error = np.exp(logits - logits.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(batch), target] -= 1
-        now = rate * (1 - step / steps)
-        back = (error @ net.output.T) * (1 - hidden**2)
-        net.output -= now / batch * (hidden.T @ error)
-        net.bias -= now / batch * error.sum(0)
-        net.hidden_bias -= now / batch * back.sum(0)
-        # A side's embedding is met in few windows of a batch, so it takes longer steps.
-        np.subtract.at(net.left, left, (8 * now / batch) * back)
-        np.subtract.at(net.right, right, (8 * now / batch) * back)
-    return net
+    """Embeddings of the token on each side, and for each turn in the tree of tokens the weights of its log-odds."""
+
+    up: np.ndarray
+    side: np.ndarray
+    depth: np.ndarray
+    #: Rows of tokens on the left, on the right, and of inner nodes; the last column is the bias of a node.
+    rows: np.ndarray
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray, dim: int = 24, seed: int = 0) -> WindowNetwork:
+        """A network that predicts every token as often as ``counts`` says, whatever its neighbours."""
+        up, side, odds = _huffman(counts)
+        depth = np.zeros(len(up), np.int32)
+        for node in range(len(up) - 2, -1, -1):
+            depth[node] = depth[up[node]] + 1
+        rows = np.zeros((3 * len(counts), dim + 1), np.float32)
+        rows[: 2 * len(counts), :dim] = np.random.default_rng(seed).normal(0, 0.3, (2 * len(counts), dim))
+        rows[2 * len(counts) :, dim] = odds
+        return cls(up, side, depth, rows)
+
+    @property
+    def tokens(self) -> int:
+        return len(self.rows) // 3
+
+    def _hidden(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        hidden = np.tanh(self.rows[left] + self.rows[self.tokens + right])
+        hidden[:, -1] = 1
+        return hidden
+
+    def _turns(self, middle: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of the nodes above the tokens, level by level, the sides taken and their log-odds; deepest tokens come first."""
+        deep, node = self.depth[middle], middle
+        for level in range(int(deep[0]) if len(deep) else 0):
+            node = node[: np.searchsorted(-deep, -level, side="left")]
+            side, node = self.side[node], self.up[node]
+            at = node + self.tokens
+            yield at, side, side * np.einsum("ij,ij->i", hidden[: len(at)], self.rows[at])
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The log-probability of every window's middle token."""
+        found = np.zeros(len(windows), np.float32)
+        for at in range(0, len(windows), _ROWS_AT_ONCE):
+            left, middle, right = _split(windows[at : at + _ROWS_AT_ONCE])
+            order = np.argsort(-self.depth[middle], kind="stable")
+            part = np.zeros(len(order), np.float32)
+            for rows, _, odds in self._turns(middle[order], self._hidden(left[order], right[order])):
+                part[: len(rows)] -= np.logaddexp(0, -odds)
+            found[at + order] = part
+        return found
+
+    def train(self, windows: np.ndarray, times: np.ndarray, rate: float = 0.03, batch: int = 2048, seed: int = 0) -> np.ndarray:
+        """Meet every window in random order, weighted by how often it occurs; returns how often each row was met."""
+        visits = -(-times // _WEIGHT)
+        drawn = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(windows)), visits))
+        weights = (times / visits).astype(np.float32)
+        met, squares = np.zeros(len(self.rows), np.float32), np.full(len(self.rows), 0.1, np.float32)
+
+        def step(rows: np.ndarray, change: np.ndarray) -> None:
+            rows, place, count = np.unique(rows, return_inverse=True, return_counts=True)
+            total = np.column_stack([np.bincount(place, weights=c) for c in change.T]).astype(np.float32)
+            met[rows] += count
+            squares[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+            self.rows[rows] -= rate * (1 - at / len(drawn)) * total / np.sqrt(squares[rows])[:, None]
+
+        for at in range(0, len(drawn), batch):
+            own = drawn[at : at + batch]
+            left, middle, right = _split(windows[own])
+            order = np.argsort(-self.depth[middle], kind="stable")
+            left, middle, right, weight = left[order], middle[order], right[order], weights[own[order]]
+            hidden = self._hidden(left, right)
+            back, nodes, changes = np.zeros_like(hidden), [], []
+            for rows, side, odds in self._turns(middle, hidden):
+                error = -side * weight[: len(rows)] / (1 + np.exp(np.minimum(odds, 80)))
+                back[: len(rows)] += error[:, None] * self.rows[rows]
+                nodes.append(rows)
+                changes.append(error[:, None] * hidden[: len(rows)])
+            back *= 1 - hidden**2
+            step(np.concatenate(nodes), np.concatenate(changes))
+            step(np.concatenate([left, self.tokens + right]), np.concatenate([back, back]))
+        return met
+
+
+def _split(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return windows >> 2 * _BITS, (windows >> _BITS) & _MASK, windows & _MASK
+
+
+def train_network(counted: DataFrame, network: WindowNetwork) -> WindowNetwork:
+    """Train on every shard of ``window_counts`` from the same start, and average each row over the shards by how often they met it."""
+    shared = counted.sparkSession.sparkContext.broadcast(network)
+    width = network.rows.shape[1]
+
+    def train(table: pa.Table) -> pa.Table:
+        windows, times = (
+            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("windows", np.int64), ("times", np.int32))
+        )
+        windows, place = np.unique(windows, return_inverse=True)
+        times = np.bincount(place, weights=times).astype(np.int64)
+        start = shared.value
+        own = WindowNetwork(start.up, start.side, start.depth, start.rows.copy())
+        met = own.train(windows, times)
+        rows = np.flatnonzero(met)
+        cuts = [r for r in np.split(rows, np.flatnonzero(np.diff(rows // _BLOCK_ROWS)) + 1) if len(r)]
+        shard = table["shard"][0].as_py()
+        found = [(int(r[0]) // _BLOCK_ROWS, shard, r.tobytes(), met[r].tobytes(), (own.rows[r] - start.rows[r]).tobytes()) for r in cuts]
+        names = ["block", "shard", "rows", "met", "change"]
+        return pa.table([pa.array([f[i] for f in found], pa.int64() if i < 2 else pa.binary()) for i in range(5)], names)
+
+    def average(table: pa.Table) -> pa.Table:
+        block = table["block"][0].as_py()
+        total, weight = np.zeros((_BLOCK_ROWS, width)), np.zeros((_BLOCK_ROWS, 1))
+        # Sums of floats depend on their order.
+        for part in table.sort_by("shard").to_pylist():
+            rows = np.frombuffer(part["rows"], np.int64) - block * _BLOCK_ROWS
+            met = np.frombuffer(part["met"], np.float32)[:, None]
+            total[rows] += met * np.frombuffer(part["change"], np.float32).reshape(-1, width)
+            weight[rows] += met
+        change = (total / np.maximum(weight, 1)).astype(np.float32)
+        return pa.table([pa.array([block]), pa.array([change.tobytes()], pa.binary())], ["block", "change"])
+
+    parts = counted.groupBy("shard").applyInArrow(train, "block long, shard long, rows binary, met binary, change binary")
+    rows = network.rows.copy()
+    for block, change in parts.groupBy("block").applyInArrow(average, "block long, change binary").toLocalIterator():
+        own = rows[block * _BLOCK_ROWS : (block + 1) * _BLOCK_ROWS]
+        own += np.frombuffer(change, np.float32).reshape(-1, width)[: len(own)]
+    return WindowNetwork(network.up, network.side, network.depth, rows)
 
 
 @dataclass
 class LanguageModel:
-    frequent: list[bytes]
-    table: np.ndarray
+    words: list[bytes]
+    network: WindowNetwork
 
 
 def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Learn from every token of ``docs``; without any token all windows stay nearly equally likely."""
-    frequent = frequent_words(docs, text)
-    return LanguageModel(frequent, train_network(*window_counts(docs, frequent, text)).log_probabilities())
+    """Learn from every token of ``docs``; without any word all bytes stay equally likely."""
+    words, counts, total = vocabulary(docs, text)
+    # Spelled words have some five bytes; their turns in the tree are learned like all others.
+    spelled = 1 + 5 * (total - int(counts.sum())) / 512
+    # The edge of a text is never predicted.
+    network = WindowNetwork.untrained(np.concatenate([np.full(_EDGE, spelled), [1e-9], counts]))
+    if not total:
+        return LanguageModel(words, network)
+    return LanguageModel(words, train_network(window_counts(docs, words, -(-total // SHARD_WORDS), text), network))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (the sum over all tokens) and ``mean_log_likelihood`` to every row.
 
-    Whole texts are read.  Null texts and texts without words have no tokens, sum 0 and a null mean.  Existing
-    columns of these names are replaced.
+    Whole texts are read.  ``n_tokens`` counts words; the likelihood of a spelled word is that of all its bytes.
+    Null texts and texts without words have no tokens, sum 0 and a null mean.  Existing columns of these names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    held: list[_Tokens] = []
 
     def score(texts: list[bytes]) -> list:
-        tokens, table = _Tokens(shared.value.frequent), shared.value.table
-        found = [table[windows_of(t, tokens)] for t in texts]
-        sums = [float(f.sum(dtype=np.float64)) for f in found]
-        return [list(map(len, found)), sums, [s / len(f) if len(f) else None for s, f in zip(sums, found, strict=True)]]
+        if not held:
+            held.append(_Tokens(shared.value.words))
+        windows, sizes, words = windows_of(texts, held[0])
+        kinds, place = np.unique(windows, return_inverse=True)
+        upto = np.concatenate([[0.0], np.cumsum(shared.value.network.log_probabilities(kinds)[place], dtype=np.float64)])
+        ends = np.cumsum(sizes)
+        sums = (upto[ends] - upto[ends - sizes]).tolist()
+        return [words.tolist(), sums, [s / n if n else None for s, n in zip(sums, words.tolist(), strict=True)]]
 
     return with_text_columns(docs, text, "n_tokens long, log_likelihood double, mean_log_likelihood double", score, keep)

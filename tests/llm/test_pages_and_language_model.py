@@ -52,8 +52,10 @@ def test_scores_are_normalised_and_prefer_familiar_text(spark):
     rng = random.Random(9)
     docs = spark.createDataFrame([(i, " ".join(["ka lo mi"] * 30) if i % 2 else prose(rng, 50)) for i in range(200)], "doc_id long, text string")
     model = lm_scoring.train_language_model(docs)
-    table = np.exp(model.table.reshape((lm_scoring.TOKENS,) * 3).astype(float))
-    assert np.allclose(table.sum(1), 1, atol=1e-4)
+    tokens = np.arange(model.network.tokens)
+    for left, right in itertools.product(tokens[::40], tokens[::40]):
+        every = (left << 2 * lm_scoring._BITS) | (tokens << lm_scoring._BITS) | right
+        assert abs(np.exp(model.network.log_probabilities(every).astype(float)).sum() - 1) < 1e-4
     scores = {r.doc_id: r for r in lm_scoring.score_documents(docs, model).collect()}
     assert min(scores[i].mean_log_likelihood for i in range(1, 200, 2)) > max(scores[i].mean_log_likelihood for i in range(0, 200, 2))
     odd = lm_scoring.score_documents(odd_documents(spark), model).collect()
@@ -62,3 +64,15 @@ def test_scores_are_normalised_and_prefer_familiar_text(spark):
         assert r.n_tokens == words and (r.mean_log_likelihood is None) == (words == 0)
         assert r.log_likelihood == 0 if not words else r.log_likelihood < 0
     assert lm_scoring.score_documents(no_documents(spark), lm_scoring.train_language_model(no_documents(spark))).count() == 0
+
+
+def test_the_vocabulary_grows_and_rare_words_differ(spark):
+    def corpus(kinds: int):
+        return spark.createDataFrame([(i, " ".join(f"w{(i * 7 + j) % kinds}x" for j in range(50))) for i in range(kinds)], "doc_id long, text string")
+
+    small, large = (lm_scoring.train_language_model(corpus(n)) for n in (150, 600))
+    assert (len(small.words), len(large.words)) == (150, 600)
+    # Both rare words end alike and have the same neighbours.
+    rare = spark.createDataFrame([(1, "w1x quarting w2x"), (2, "w1x bemoling w2x")], "doc_id long, text string")
+    first, second = (r.log_likelihood for r in lm_scoring.score_documents(rare, large).orderBy("doc_id").collect())
+    assert first != second
