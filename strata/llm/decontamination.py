@@ -4,12 +4,17 @@ Items are grouped by length, and every window of each group's width slides over
 is fingerprinted from the hashes of its words; running sums give all fingerprints of a text at once.  A
 fingerprint is cut into four blocks: if two fingerprints differ in at most 7 bits, one block differs in
 at most one, so looking up each block among those of the items and their one-bit neighbours finds
-every item within that radius.  Candidates are then compared exactly, by the weighted similarity of
-their 5-word shingles over the item's whole length.
+every item within that radius.
+
+An edit of a short item may move more bits than that, and a passage cut off by the end of its text has no
+whole window.  Such passages still share most 5-word shingles with the item, so places where enough of an
+item's shingles stand close together are candidates too.  Candidates are then compared exactly, by the
+weighted similarity of their shingles over the item's whole length.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -71,6 +76,45 @@ def window_fingerprints(hashes: np.ndarray, widths: list[int]) -> list[np.ndarra
     return found
 
 
+def _shingle_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``SHINGLE`` words, from the words' hashes."""
+    count = max(0, len(hashes) - SHINGLE + 1)
+    mixed = np.zeros(count, np.uint64)
+    for i in range(SHINGLE):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + count]
+    return mixed
+
+
+def _least_common(item: list[bytes]) -> int:
+    """How many shingles a passage must share with the item at least to be similar enough."""
+    sizes = sorted((len(s) for s in _shingles(item).elements()), reverse=True)
+    # Rounding must not ask for one more.
+    return int(np.searchsorted(np.cumsum(sizes), SIMILARITY * sum(sizes) - 1e-6)) + 1
+
+
+class _Anchors:
+    """The shingles of all items, each with the items that hold it."""
+
+    def __init__(self, items: list[list[bytes]]) -> None:
+        own = [np.unique(_shingle_hashes(_hashes(w))) for w in items]
+        keys = np.concatenate([*own, np.zeros(0, np.uint64)])
+        order = np.argsort(keys, kind="stable")
+        self.items = np.repeat(np.arange(len(items)), list(map(len, own)))[order]
+        self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
+        self.least = [_least_common(w) if len(w) >= SHINGLE else 0 for w in items]
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of words where a shingle of an item starts, and the item."""
+        shingles = _shingle_hashes(hashes)
+        if not len(self.keys) or not len(shingles):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
+        hits = np.flatnonzero(self.keys[at] == shingles)
+        count = self.count[at[hits]]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(hits, count), self.items[np.repeat(self.first[at[hits]], count) + nth]
+
+
 @dataclass
 class _Group:
     width: int
@@ -117,6 +161,23 @@ class PassageFinder:
     def __init__(self, items: list[list[bytes]]) -> None:
         self.items = items
         self.groups = _groups(items)
+        self.anchors = _Anchors(items)
+
+    def _dense_starts(self, places: np.ndarray, items: np.ndarray, texts: np.ndarray, begins: np.ndarray) -> set[tuple[int, int, int]]:
+        """(text, item, start) of every passage of an item's length that holds enough of its shingles."""
+        order = np.lexsort((places, texts, items))
+        places, items, texts = places[order], items[order], texts[order]
+        edges = np.flatnonzero((np.diff(items, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0))
+        found = set()
+        for a, b in itertools.pairwise([*edges.tolist(), len(places)]):
+            item, text = int(items[a]), int(texts[a])
+            least, room = self.anchors.least[item], len(self.items[item]) - SHINGLE
+            if b - a < least:
+                continue
+            first, last = places[a : b - least + 1], places[a + least - 1 : b]
+            for i in np.flatnonzero(last - first <= room).tolist():
+                found.update((text, item, s) for s in range(max(int(begins[text]), int(last[i]) - room), int(first[i]) + 1))
+        return found
 
     def find(self, texts: list[bytes]) -> list[dict[int, tuple[float, int]]]:
         """For each text, the items it holds with the best similarity and the word where that match starts."""
@@ -125,20 +186,34 @@ class PassageFinder:
         ends = np.cumsum([len(w) for w in split])
         words = [w for ws in split for w in ws]
         widths = [g.width for g in self.groups]
-        overlap = max(widths, default=1) - 1
+        overlap = max([*widths, SHINGLE]) - 1
+        begins = ends - [len(w) for w in split]
+        anchors = []
+
+        def compare(text: int, item: int, start: int) -> None:
+            passage = words[start : min(start + len(self.items[item]), int(ends[text]))]
+            alike, place = similarity(self.items[item], passage), start - int(begins[text])
+            best, known = found[text].get(item, (0.0, 0))
+            if alike >= SIMILARITY and (alike, -place) > (best, -known):
+                found[text][item] = (alike, place)
+
         for at in range(0, len(words), _WORDS_AT_ONCE):
-            prints = window_fingerprints(_hashes(words[at : at + _WORDS_AT_ONCE + overlap]), widths)
+            hashes = _hashes(words[at : at + _WORDS_AT_ONCE + overlap])
+            anchors.append([p + o for p, o in zip(self.anchors.places(hashes[: _WORDS_AT_ONCE + SHINGLE - 1]), (at, 0), strict=True)])
+            prints = window_fingerprints(hashes, widths)
             for group, own in zip(self.groups, prints, strict=True):
                 windows, items = group.candidates(own[:_WORDS_AT_ONCE])
                 texts_of = np.searchsorted(ends, windows + at, side="right")
                 for start, item, text in zip((windows + at).tolist(), items.tolist(), texts_of.tolist(), strict=True):
                     if start + group.width > ends[text]:
                         continue
-                    passage = words[start : min(start + len(self.items[item]), int(ends[text]))]
-                    alike = similarity(self.items[item], passage)
-                    if alike >= SIMILARITY and alike > found[text].get(item, (0.0, 0))[0]:
-                        first = int(ends[text]) - len(split[text])
-                        found[text][item] = (alike, start - first)
+                    compare(text, item, start)
+        if anchors:
+            places, items = (np.concatenate([p[i] for p in anchors]) for i in (0, 1))
+            texts_of = np.searchsorted(ends, places, side="right")
+            whole = places + SHINGLE <= ends[texts_of]
+            for candidate in sorted(self._dense_starts(places[whole], items[whole], texts_of[whole], begins)):
+                compare(*candidate)
         return found
 
 

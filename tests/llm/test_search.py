@@ -75,3 +75,28 @@ def test_a_benchmark_may_take_several_passes_or_be_empty(spark, monkeypatch):
     assert {r.item_id for r in texts.collect()} <= {r.item_id for r in found}
     assert dc.benchmark_passages(docs, texts.limit(0)).count() == 0
     assert dc.benchmark_passages(no_documents(spark), texts).count() == 0
+
+
+def _every_hit(items, text):
+    """The best match of each item over all places of a text, the earliest of equals."""
+    words, found = dc.plain_words(text), {}
+    for i, item in enumerate(items):
+        alike = [(dc.similarity(item, words[s : s + len(item)]), -s) for s in range(len(words))]
+        if alike and max(alike)[0] >= dc.SIMILARITY:
+            found[i] = (max(alike)[0], -max(alike)[1])
+    return found
+
+
+def test_items_edited_at_either_end_are_found_as_by_brute_force():
+    rng = random.Random(12)
+    items = [prose(rng, n, "xb").split() for n in (16, 16, 24, 27, 40, 40, 59) for _ in range(6)]
+    texts = []
+    for item in items:
+        for edits in range(1, len(item) // 8 + 1):
+            new = [f"new{i}" for i in range(edits)]
+            texts += [" ".join([*new, *item[edits:], "and more"]), " ".join(["so", *item[:-edits], *new, prose(rng, 20)])]
+    items = [dc.plain_words(" ".join(i).encode()) for i in items]
+    texts = [t.encode() for t in texts]
+    want = [_every_hit(items, t) for t in texts]
+    assert sum(map(len, want)) > len(items)
+    assert dc.PassageFinder(items).find(texts) == want
