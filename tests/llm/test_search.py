@@ -100,3 +100,14 @@ def test_items_edited_at_either_end_are_found_as_by_brute_force():
     want = [_every_hit(items, t) for t in texts]
     assert sum(map(len, want)) > len(items)
     assert dc.PassageFinder(items).find(texts) == want
+
+
+def test_passages_cut_off_by_the_end_of_a_text_are_found():
+    rng = random.Random(13)
+    items = [prose(rng, n, "xb").split() for n in (38, 40, 50)]
+    cut = [items[0][:-1], items[1][:-3], items[2][:-4]]
+    texts = [" ".join(c).encode() for c in cut] + [f"{prose(rng, 70)} {' '.join(c)}".encode() for c in cut]
+    items = [dc.plain_words(" ".join(i).encode()) for i in items]
+    found = dc.PassageFinder(items).find(texts)
+    assert [set(f) for f in found] == [{0}, {1}, {2}] * 2
+    assert found == [_every_hit(items, t) for t in texts]
