@@ -1,6 +1,7 @@
 """Nearest neighbours by inner product, searched in one vantage-point tree per shard of the vectors.
 
-One more component makes all vectors equally long, after which the largest inner product is the
+Vectors are indexed in bands of similar length.  One more component makes all vectors of a band equally long,
+and queries are scaled to that length, after which the largest inner product is the
 smallest distance, so the triangle inequality holds.  A tree splits its points at the median distance
 from a vantage point, and the distances of a query to the vantage points bound how near any point of a
 leaf can be.  Leaves are visited by this bound until it exceeds the distance of the last neighbour kept,
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 LEAF_POINTS = 512
 SHARD_VECTORS = 20_000
 QUERIES_AT_ONCE = 4096
+#: The longest vector of a band is at most so many times as long as the shortest.
+BAND = 1.25
 #: Finds over 95 % of the neighbours of clustered embeddings of 64 components.
 RELAX = 1.3
 
@@ -85,6 +88,10 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T), 0)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.sqrt((vectors**2).sum(1)), np.finfo(float).tiny)
+
+
 class ShardIndex:
     """A shard's vectors: equal ones are indexed once, with their ids in order."""
 
@@ -95,12 +102,24 @@ class ShardIndex:
         _, first, place, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         self.vectors = vectors[first]
         self.members = np.split(np.argsort(place, kind="stable"), np.cumsum(counts)[:-1])
-        rest = np.sqrt(np.maximum(longest**2 - (self.vectors**2).sum(1), 0))
-        self.tree = VantageTree(np.column_stack([self.vectors, rest]))
+        lengths = _lengths(self.vectors)
+        bands = np.floor(np.log(np.maximum(longest / lengths, 1)) / np.log(BAND))
+        #: The vectors of each band, their common length and their tree.
+        self.bands: list[tuple[np.ndarray, float, VantageTree]] = []
+        for band in np.unique(bands):
+            own = np.flatnonzero(bands == band)
+            length = float(lengths[own].max())
+            rest = np.sqrt(np.maximum(length**2 - lengths[own] ** 2, 0))
+            self.bands.append((own, length, VantageTree(np.column_stack([self.vectors[own], rest]))))
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> Iterator[tuple[int, int, float]]:
         """(query, vector, inner product) of up to ``k`` neighbours of each query, itself left out."""
-        found, _ = self.tree.search(np.column_stack([queries, np.zeros(len(queries))]), k + 1, relax)
+        parts = []
+        for own, length, tree in self.bands:
+            scaled = queries * (length / _lengths(queries))[:, None]
+            near, _ = tree.search(np.column_stack([scaled, np.zeros(len(queries))]), k + 1, relax)
+            parts.append(np.where(near >= 0, own[near], -1))
+        found = np.concatenate(parts, axis=1)
         for own, query, points in zip(ids.tolist(), queries, found, strict=True):
             points = points[points >= 0]
             scores = (self.vectors[points] * query).sum(1)

@@ -111,3 +111,18 @@ def test_passages_cut_off_by_the_end_of_a_text_are_found():
     found = dc.PassageFinder(items).find(texts)
     assert [set(f) for f in found] == [{0}, {1}, {2}] * 2
     assert found == [_every_hit(items, t) for t in texts]
+
+
+@pytest.mark.parametrize("length", [1.0, 10.0, 1000.0])
+def test_one_long_vector_hides_no_neighbours(length):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(40, 64))[rng.integers(0, 40, 6000)] + 0.5 * rng.normal(size=(6000, 64))
+    points /= np.sqrt((points**2).sum(1))[:, None]
+    points[17] *= length
+    index = neighbours.ShardIndex(np.arange(6000), points, length)
+    asked = np.array([17, *range(100, 200)])
+    found = {(q, i) for q, i, _ in index.nearest(asked, points[asked], 10, neighbours.RELAX)}
+    scores = points[asked] @ points.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = {(int(q), int(i)) for q, row in zip(asked, np.argsort(-scores, axis=1)[:, :10], strict=True) for i in row}
+    assert len(best & found) >= 0.9 * len(best)
