@@ -45,6 +45,8 @@ WEIGHTS = {
     "base": -0.5, "boilerplate": -8.0, "header": -5.0, "article": 4.0, "content name": 2.5, "paragraph": 1.0, "links": -4.0,
     "list item": -0.5, "word": 0.04,
 }
+#: An element with this share of a page's unlinked text wraps the page, whatever its name.
+_WRAPPER_SHARE = 0.75
 #: Words beyond this number say no more about a block.
 _TELLING_WORDS = 40
 _NEXT_EDGE, _PARENT_EDGE = 0.6, 0.6
@@ -55,7 +57,8 @@ class Block:
     """A run of text between block-level tags."""
 
     parent: int
-    weight: float
+    element: int
+    weight: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -68,10 +71,10 @@ def _names(attributes: str) -> set[str]:
     return {part.lower() for part in _NAME_PARTS.findall(found)}
 
 
-def _element_weight(tag: str, attributes: str, inside: frozenset[str]) -> tuple[float, frozenset[str]]:
+def _element_weight(tag: str, names: set[str], inside: frozenset[str], wraps: bool) -> tuple[float, frozenset[str]]:
     """What an element adds to the classifier for the blocks in it; each kind of hint counts once."""
-    kinds, names = set(), _names(attributes) if "=" in attributes else set()
-    if tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
+    kinds = set()
+    if not wraps and (tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES):
         kinds.add("boilerplate")
     elif tag == "header" and "article" not in inside:
         kinds.add("header")
@@ -87,13 +90,41 @@ def _element_weight(tag: str, attributes: str, inside: frozenset[str]) -> tuple[
     return sum(WEIGHTS[k] for k in fresh), inside | fresh
 
 
+def _weigh(blocks: list[Block], elements: list[tuple[int, str, set[str]]]) -> None:
+    """Set the classifier weight of every block from the elements (parent, tag, names) around it.
+
+    Names such as "has-sidebar" and forms say nothing about elements that wrap the page or its article.
+    """
+    unlinked = [0] * len(elements)
+    for block in blocks:
+        unlinked[block.element] += max(0, len(block.text()) - block.linked)
+    for i in range(len(elements) - 1, 0, -1):
+        unlinked[elements[i][0]] += unlinked[i]
+    wraps = {i for i, (_, tag, _) in enumerate(elements) if tag in ("html", "body") or unlinked[i] > _WRAPPER_SHARE * unlinked[0]}
+    for kind in ("article", "main"):
+        # Comments and teasers may be articles too; the longest one is the page's own.
+        own = [i for i, (_, tag, names) in enumerate(elements) if tag == kind and (kind == "main" or not names & _BOILERPLATE_NAMES)]
+        at = max(own, key=unlinked.__getitem__, default=0)
+        while at:
+            wraps.add(at)
+            at = elements[at][0]
+    weights = [(WEIGHTS["base"], frozenset())]
+    for i, (parent, tag, names) in enumerate(elements[1:], 1):
+        before, inside = weights[parent]
+        weight, inside = _element_weight(tag, names, inside, i in wraps and (tag == "form" or tag not in _BOILERPLATE_TAGS))
+        weights.append((before + weight, inside))
+    for block in blocks:
+        block.weight = weights[block.element][0]
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
-    # Tag, number, classifier weight and hints of each open element.
-    open_: list[tuple[str, int, float, frozenset[str]]] = [("", 0, WEIGHTS["base"], frozenset())]
+    # Tag and number of each open element.
+    open_: list[tuple[str, int]] = [("", 0)]
+    elements: list[tuple[int, str, set[str]]] = [(0, "", set())]
     current: Block | None = None
-    links = number = at = unread = 0
+    links = at = unread = 0
     while match := _TOKEN.match(page, at):
         at = match.end()
         closing, tag = match.group(1), (match.group(2) or "").lower()
@@ -104,7 +135,7 @@ def blocks_of(page: str) -> list[Block]:
             if current is None:
                 if token.isspace():
                     continue
-                current = Block(next(e[1] for e in reversed(open_) if e[0] not in _INLINE), open_[-1][2])
+                current = Block(next(e[1] for e in reversed(open_) if e[0] not in _INLINE), open_[-1][1])
                 blocks.append(current)
             text = html.unescape(token) if "&" in token else token
             current.parts.append(text)
@@ -135,14 +166,14 @@ def blocks_of(page: str) -> list[Block]:
             while open_[-1][0] == "head":
                 open_.pop()
                 unread -= 1
-        number += 1
-        weight, inside = _element_weight(tag, match.group(3), open_[-1][3])
-        open_.append((tag, number, open_[-1][2] + weight, inside))
+        elements.append((open_[-1][1], tag, _names(match.group(3)) if "=" in match.group(3) else set()))
+        open_.append((tag, len(elements) - 1))
         links += tag == "a"
         unread += tag in _UNREAD
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
+    _weigh(blocks, elements)
     return [b for b in blocks if b.text()]
 
 

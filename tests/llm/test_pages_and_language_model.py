@@ -25,6 +25,17 @@ def test_a_page_without_an_article_element():
     assert html_text.main_text(page) == "One two three four.\nFive."
 
 
+def test_names_of_wrappers_and_forms_around_the_page_cost_nothing():
+    want, (head, body) = html_text.main_text(PAGE), PAGE.split("<body>")
+    inner = body.replace("</body></html>", "")
+    assert html_text.main_text(f'{head}<body class="has-sidebar">{inner}') == want
+    assert html_text.main_text(f'{head}<body><div id="page-with-comments">{inner}</div>') == want
+    assert html_text.main_text(f'{head}<body><form id="all">{inner}</form>') == want
+    story = "<p>" + "One more word of the story. " * 12 + "</p>"
+    menu = '<div class="menu"><a href="/">Home</a></div>'
+    assert html_text.main_text(f'<body class="search"><form>{menu}<div class="text">{story}</div></form>').startswith("One more word")
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(6)
     for _ in range(150):
