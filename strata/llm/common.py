@@ -110,3 +110,18 @@ def ranked_in_groups(
         same = same & numbered[k].eqNullSafe(starts[f"_k{i}"])
     found = [(F.col("_before") + F.col("_row")).cast("long").alias(rank)] + ([F.col("_all").alias(size)] if size else [])
     return numbered.join(starts, same).select(*[numbered[c] for c in df.columns], *found)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, owner: str | None = None) -> DataFrame:
+    """Join every row to its group, where ``groups`` has one row per group and ``size`` counts the rows in it.
+
+    Groups with more than a hundred-thousandth of all rows (and over 200) are broadcast; there can be no more than
+    100,000 of them.  All others meet their rows in a shuffle by ``owner``, one of the keys, or by all keys.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > max(200, total // 100_000)
+    hot = F.broadcast(groups.where(large))
+    rest, others = rows.join(F.broadcast(groups.where(large).select(*keys)), [*keys], "left_anti"), groups.where(~large)
+    if owner is not None:
+        rest, others = rest.repartition(owner), others.repartition(owner)
+    return rows.join(hot, [*keys]).unionByName(rest.join(others, [*keys]))

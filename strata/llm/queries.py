@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     decontamination,
+    exact_dedup,
+    filter_audit,
     html_text,
     language_id,
     lm_scoring,
@@ -91,3 +93,19 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+
+
+def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text, and how many there are."""
+    return exact_dedup.mark_copies(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order of applying them, and which labelled documents go."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    text = F.coalesce("text", F.lit(""))
+    keep = {"part": F.coalesce("source", F.lit("")), "good_lost": F.col("quality").eqNullSafe(1), "toxic_lost": F.col("toxic").eqNullSafe(1)}
+    rules = filter_audit.text_rules(text)
+    failing, audited = filter_audit.store_failing_ids(docs.join(labels, "doc_id", "left"), rules, "E", text, keep)
+    return filter_audit.audit_filters(failing, audited, [*rules, "E"], lost=["good_lost", "toxic_lost"])
