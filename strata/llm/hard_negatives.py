@@ -44,8 +44,10 @@ def _angles(vectors: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def choose_references(vectors: np.ndarray, count: int = REFERENCES) -> np.ndarray:
-    """Directions far from each other: each is the one farthest from those before it."""
-    directions = _directions(vectors)
+    """Directions far from each other: each is the one farthest from those before it.  Vectors of zeros have none."""
+    directions = _directions(vectors[vectors.any(axis=1)])
+    if not len(directions):
+        return np.eye(1, vectors.shape[1])
     chosen = [0]
     nearest = directions @ directions[0]
     while len(chosen) < min(count, len(directions)):
@@ -279,8 +281,8 @@ def mine_hard_negatives(
     if not asking or not width:
         return vectors.sparkSession.createDataFrame([], result)
     padded = F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("v")))
-    sample = np.array([r[0] for r in hashed_sample(rows.select("id", padded.alias("v")), "id", SAMPLE_ROWS).select("v").toLocalIterator()], float)
-    references = choose_references(sample) if len(sample) else np.eye(1, width)
+    sample = hashed_sample(rows.select("id", padded.alias("v")), "id", SAMPLE_ROWS).select("v").collect()
+    references = choose_references(np.array([r["v"] for r in sample], float).reshape(-1, width))
 
     angled = materialize(with_angles(rows, references), "angles")
     cells = measure_cells(angled, len(references), tile_rows)
