@@ -41,21 +41,20 @@ def store_failing_ids(
     """Write one table of failing ids per filter, and return them with a table of all documents.
 
     ``rules`` are conditions on a row.  The filter named by ``repeats`` fails a document whose text a smaller id has
-    too.  Both tables hold ``id`` and the columns of ``keep``.
+    too.  The first table holds ``id`` and ``filter``, the second ``id`` and the columns of ``keep``.
     """
     spark = docs.sparkSession
     failed = F.filter(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]), lambda x: x.isNotNull())
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), *[c.alias(n) for n, c in keep.items()], failed.alias("_failed"), F.sha2(text, 256).alias("_digest"))
     rows = materialize(rows, "audited")
-    columns = ["id", *keep]
-    failing = rows.select(*columns, F.explode("_failed").alias("filter"))
+    failing = rows.select("id", F.explode("_failed").alias("filter"))
     if repeats is not None:
         groups = rows.groupBy("_digest").agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
         copies = join_groups(rows, materialize(groups, "copied-texts"), ["_digest"], "_copies").where(F.col("id") > F.col("_first"))
-        failing = failing.unionByName(copies.select(*columns, F.lit(repeats).alias("filter")))
+        failing = failing.unionByName(copies.select("id", F.lit(repeats).alias("filter")))
     path = scratch_path(spark, "failing-ids")
     failing.write.partitionBy("filter").parquet(path)
-    return spark.read.schema(failing.schema).parquet(path), rows.select(*columns)
+    return spark.read.schema(failing.schema).parquet(path), rows.select("id", *keep)
 
 
 def audit_filters(failing: DataFrame, docs: DataFrame, filters: Sequence[str], part: str = "part", lost: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +64,7 @@ def audit_filters(failing: DataFrame, docs: DataFrame, filters: Sequence[str], p
     (failing, but removed earlier), ``unique_fails`` (failing this filter only), the removed documents where each flag
     of ``lost`` holds, and ``shapley``: what the filter removes, summed over all orders.
 
-    ``failing`` and ``docs`` are what :func:`store_failing_ids` returns.  A part without failures has rows of zeros.
+    ``failing`` and ``docs`` are what :func:`store_failing_ids` returns; ``docs`` may have got further flags since.  A part without failures has rows of zeros.
     Documents that share an id fail together: what one of them fails, all do.
     """
     sets = 1 << len(filters)

@@ -102,10 +102,13 @@ def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source in every order of applying them, and which labelled documents go."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
     text = F.coalesce("text", F.lit(""))
-    keep = {"part": F.coalesce("source", F.lit("")), "good_lost": F.col("quality").eqNullSafe(1), "toxic_lost": F.col("toxic").eqNullSafe(1)}
     rules = filter_audit.text_rules(text)
-    failing, audited = filter_audit.store_failing_ids(docs.join(labels, "doc_id", "left"), rules, "E", text, keep)
-    return filter_audit.audit_filters(failing, audited, [*rules, "E"], lost=["good_lost", "toxic_lost"])
+    failing, audited = filter_audit.store_failing_ids(docs, rules, "E", text, {"part": F.coalesce("source", F.lit(""))})
+    # Labels meet the ids, not the texts.
+    labelled = audited.join(labels, "id", "left").select(
+        "id", "part", F.col("quality").eqNullSafe(1).alias("good_lost"), F.col("toxic").eqNullSafe(1).alias("toxic_lost")
+    )
+    return filter_audit.audit_filters(failing, labelled, [*rules, "E"], lost=["good_lost", "toxic_lost"])
