@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,16 @@ from strata.operators.versions import (
     latest_per_key,
     latest_undeleted,
     snapshot_as_of,
-    upsert_latest,
 )
+from strata.plans.silver import merge_versions
 from strata.plans import gold as gold_job
 from strata.plans import silver as silver_job
+from strata.plans.dimension import merge_dimension, read_dimension
 from strata.plans.layout import Layout
 from strata.queries.common import accounts, country_codes, deletions, lower_median_batch, silver_of, versions
 from strata.session import scratch_path
 from strata.sources.sinks import overwrite_table, write_partitions
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, read_table_or_empty
 
 # Silver in SQL: the newest row per id, NULL times oldest, then the highest change number.
 SILVER_CTE = """
@@ -118,21 +121,22 @@ SELECT id, name, email, country, updated_at, change_seq, batch_id FROM (
 def merge_batches_in_order(spark: SparkSession, bronze: DataFrame, silver_path: str) -> None:
     """Merge each bronze batch into the silver table at ``silver_path``, in ascending batch order.
 
-    Each merge reads the committed silver, applies :func:`upsert_latest` with
-    the batch's rows and commits the result as a new silver version, exactly
+    Each merge applies :func:`upsert_latest` to the parts of silver that hold an
+    id of the batch and commits the result as a new silver version, exactly
     as a job run after every ingest would.  Bronze is first staged once,
     partitioned by batch, so each merge reads only its own batch folder
     instead of scanning all of bronze again.  Only the list of batch ids (one
     value per ingest run) reaches the driver.
     """
-    staged = stage_by_batch(bronze, scratch_path(spark, "bronze-by-batch"))
-    batch_ids = [int(r["batch_id"]) for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
-    empty = spark.createDataFrame([], schemas.BRONZE_VERSIONS)
-    overwrite_table(empty, silver_path, tag=0)
-    for batch_id in batch_ids:
-        current = read_table(spark, silver_path, schemas.BRONZE_VERSIONS)
-        changes = staged.where(F.col("batch_id") == F.lit(batch_id))
-        overwrite_table(upsert_latest(current, changes, ["id"], MERGE_ORDER), silver_path, tag=batch_id)
+    for batch_id, changes in batches_in_order(bronze):
+        merge_versions(changes, silver_path, tag=batch_id)
+
+
+def batches_in_order(bronze: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The rows of every batch, oldest first; bronze is written once by batch, so each reads its own folder."""
+    staged = stage_by_batch(bronze, scratch_path(bronze.sparkSession, "bronze-by-batch"))
+    for row in staged.select("batch_id").distinct().orderBy("batch_id").collect():
+        yield int(row["batch_id"]), staged.where(F.col("batch_id") == F.lit(row["batch_id"]))
 
 
 def stage_by_batch(bronze: DataFrame, path: str) -> DataFrame:
@@ -145,7 +149,7 @@ def silver_upsert_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver maintained by merging bronze batch after batch: stale changes never overwrite newer rows."""
     path = f"{scratch_path(spark, 'silver-upsert')}/silver"
     merge_batches_in_order(spark, versions(spark, tables_dir), path)
-    return read_table(spark, path, schemas.BRONZE_VERSIONS)
+    return read_table_or_empty(spark, path, schemas.BRONZE_VERSIONS)
 
 
 def merged_at_once(bronze: DataFrame) -> DataFrame:
@@ -158,6 +162,27 @@ def merged_at_once(bronze: DataFrame) -> DataFrame:
     return latest_per_key(bronze, ["id"], MERGE_ORDER)
 
 
+SILVER_SCD2_DIMENSION_SQL = """
+WITH d AS (SELECT DISTINCT id, name, email, country, updated_at, change_seq FROM account_versions),
+p AS (
+  SELECT *, row_number() OVER w AS n, lag(name) OVER w AS n0, lag(email) OVER w AS e0, lag(country) OVER w AS c0
+  FROM d WINDOW w AS (PARTITION BY id ORDER BY updated_at NULLS FIRST, change_seq)
+)
+SELECT id, name, email, country, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY id) AS is_current, change_seq
+FROM p WHERE n = 1 OR name IS DISTINCT FROM n0 OR email IS DISTINCT FROM e0 OR country IS DISTINCT FROM c0
+WINDOW w AS (PARTITION BY id ORDER BY updated_at NULLS FIRST, change_seq)
+"""
+
+
+def silver_scd2_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state an account was in, from a dimension into which bronze is merged batch after batch."""
+    path = f"{scratch_path(spark, 'dimension')}/accounts"
+    for batch_id, changes in batches_in_order(versions(spark, tables_dir)):
+        merge_dimension(changes, path, tag=batch_id)
+    return read_dimension(spark, path)
+
+
 SNAPSHOT_AS_OF_BATCH_SQL = """
 WITH n AS (SELECT quantile_disc(batch_id, 0.5) AS n FROM (SELECT DISTINCT batch_id FROM account_versions))
 SELECT id, name, email, country, updated_at, change_seq, batch_id FROM (

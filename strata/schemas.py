@@ -8,6 +8,7 @@ zone (``TIMESTAMP_NTZ``), as in the source database.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -42,6 +43,19 @@ BRONZE_VERSIONS = nullable_schema(
     ("batch_id", LongType()),
 )
 
+# Distinct account versions with the states they open (see strata.operators.history).
+ACCOUNT_STATES = nullable_schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("email", StringType()),
+    ("country", StringType()),
+    ("updated_at", TimestampNTZType()),
+    ("change_seq", LongType()),
+    ("opens", BooleanType()),
+    ("valid_to", TimestampNTZType()),
+    ("is_current", BooleanType()),
+)
+
 # Rows an id-cursor ingest appends to bronze: source columns plus the batch that landed them.
 BRONZE_INGESTED = nullable_schema(
     ("id", LongType()),

@@ -3,14 +3,16 @@
 A layer table is a folder of Parquet files (the format is a parameter).  Tables
 that this library overwrites are *versioned*: each overwrite writes a new
 sub-folder and then commits a small file naming it, so readers never see a
-half-written table.  :func:`read_table` resolves that indirection and reads a
-plain folder directly.
+half-written table.  A commit may also name the folders of earlier versions: a
+merge keeps the parts it did not touch, and a restored version keeps all.
+:func:`read_table` resolves that indirection and reads a plain folder directly.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,59 +24,79 @@ COMMITS = "_commits"
 VERSION_FOLDER = re.compile(r"^v\d{9}-")
 
 
+class VersionNotFound(LookupError):
+    """The table never had this version, or it has expired."""
+
+
+@dataclass(frozen=True)
+class Location:
+    """Folders that hold the rows of one version of a table, and their format."""
+
+    folders: list[str]
+    fmt: str
+    #: Where partitions written since the table was moved to another format go.
+    added: str | None = None
+
+
 def is_versioned(spark: SparkSession, path: str) -> bool:
-    """A versioned table has a commit folder or at least one version folder (committed or not)."""
-    return any(n == COMMITS or VERSION_FOLDER.match(n) for n in fs.list_names(spark, path))
+    """A versioned table has a commit or at least one version folder (committed or not)."""
+    return bool(committed_versions(spark, path)) or any(VERSION_FOLDER.match(n) for n in fs.list_names(spark, path))
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers committed for a versioned table, ascending."""
+    """Version numbers that can be read, ascending."""
     names = fs.list_names(spark, f"{path}/{COMMITS}")
-    return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
+    expired = {n.split(".")[0] for n in names if n.endswith(".expired")}
+    return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0] not in expired)
+
+
+def commit_of(spark: SparkSession, path: str, version: int) -> dict:
+    """The commit record of one version."""
+    if version not in committed_versions(spark, path):
+        raise VersionNotFound(f"{path} has no version {version}")
+    return json.loads(fs.read_file(spark, f"{path}/{COMMITS}/{version:020d}.json")) | {"version": version}
 
 
 def latest_commit(spark: SparkSession, path: str) -> dict | None:
     """The newest commit record of a versioned table, or None for a plain or missing folder."""
     versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    record = json.loads(fs.read_file(spark, f"{path}/{COMMITS}/{versions[-1]:020d}.json"))
-    record["version"] = versions[-1]
-    return record
+    return commit_of(spark, path, versions[-1]) if versions else None
 
 
-def current_data_path(spark: SparkSession, path: str) -> str | None:
-    """Folder holding the current rows: the committed version, the folder itself, or None.
+def locate(spark: SparkSession, path: str, fmt: str = "parquet", version: int | None = None) -> Location | None:
+    """Where the rows of the newest (or the given) version are; ``fmt`` counts where the commit names no format.
 
     None means a versioned table whose first overwrite never committed: it
     has no rows yet, and its uncommitted files must not be read.
     """
-    commit = latest_commit(spark, path)
-    if commit:
-        return f"{path}/{commit['dir']}"
-    return None if is_versioned(spark, path) else path
+    commit = latest_commit(spark, path) if version is None else commit_of(spark, path, version)
+    if commit is None:
+        return None if is_versioned(spark, path) else Location([path], fmt)
+    folders = list(commit["parts"].values()) if "parts" in commit else [commit["dir"]]
+    added = commit.get("added")
+    return Location([f"{path}/{f}" for f in folders], commit.get("format", fmt), added and f"{path}/{added}")
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet", version: int | None = None
 ) -> DataFrame:
-    """Read the current contents of a layer table with a declared schema.
+    """Read a layer table with a declared schema: its current contents, or those of an earlier ``version``.
 
     Columns come back in the declared order, whatever the file or partition
-    layout put first.
+    layout put first.  A version that never was or has expired raises :class:`VersionNotFound`.
     """
-    target = current_data_path(spark, path)
-    if target is None:
+    found = locate(spark, path, fmt, version)
+    if found is None or not found.folders:
         if schema is None:
-            raise FileNotFoundError(f"{path} has no committed version yet")
+            raise FileNotFoundError(f"{path} has no committed rows yet")
         return spark.createDataFrame([], schema)
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(target)
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+
+    def read(folders: list[str]) -> DataFrame:
+        reader = spark.read.format(found.fmt)
+        return reader.load(folders) if schema is None else reader.schema(schema).load(folders).select(*schema.fieldNames())
+
+    rows = read(found.folders)
+    return rows.unionByName(read([found.added])) if found.added and fs.exists(spark, found.added) else rows
 
 
 def read_table_or_empty(

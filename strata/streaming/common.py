@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from strata.operators.versions import latest_per_key
 from strata.sources import fs
@@ -22,6 +22,16 @@ EPOCH = "stream_epoch"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# By default Spark skips files that are a week older than the newest one it has seen.
+NEVER = "36500d"
+
+
+def every_file(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """Let a file stream take every file once, however late it arrives."""
+    reader = reader.option("maxFileAge", NEVER)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 

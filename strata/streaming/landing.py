@@ -20,17 +20,14 @@ from strata.functions.landing import parse_payload
 from strata.sources import fs
 from strata.sources.landing import landing_reader, number_lines
 from strata.sources.tables import read_table_or_empty
-from strata.streaming.common import EPOCH, run_available, write_epoch
+from strata.streaming.common import EPOCH, every_file, run_available, write_epoch
 
 LANDED_WITH_EPOCH = StructType([*schemas.LANDED_ACCOUNTS.fields, StructField(EPOCH, LongType())])
 QUARANTINE_WITH_EPOCH = StructType([*schemas.LANDING_QUARANTINE.fields, StructField(EPOCH, LongType())])
 
 
 def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = landing_reader(spark, streaming=True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(landing_root)
+    raw = every_file(landing_reader(spark, streaming=True), max_files_per_trigger).load(landing_root)
     return raw.select(
         F.col("value").alias("payload"),
         F.col("_metadata.file_path").alias("_path"),

@@ -18,7 +18,7 @@ from strata.functions.numeric import exact_sum, to_double
 from strata.functions.text import normalized_metric
 from strata.functions.time import from_instant, to_instant
 from strata.sources.tables import read_table_or_empty
-from strata.streaming.common import EPOCH, latest_per_epoch, refuse_other_streams, run_available, use_rocksdb_state, write_epoch
+from strata.streaming.common import EPOCH, every_file, latest_per_epoch, refuse_other_streams, run_available, use_rocksdb_state, write_epoch
 
 HOURLY = nullable_schema(
     ("window_start", TimestampNTZType()),
@@ -30,9 +30,7 @@ HOURLY = nullable_schema(
 
 
 def usage_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ACCOUNT_USAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = every_file(spark.readStream.schema(schemas.ACCOUNT_USAGE), max_files_per_trigger)
     return reader.parquet(source_dir).select(*schemas.ACCOUNT_USAGE.fieldNames())
 
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,16 @@ def test_two_landing_streams_keep_all_rows_of_one_table(spark, workdir):
     assert sorted(r.id for r in read_landed(spark, table).collect()) == [1, 2]
 
 
+def test_files_that_land_late_are_taken(spark, workdir):
+    root, table, bad = (os.path.join(workdir, n) for n in ("landing", "landed", "bad"))
+    for i, days in ((1, 0), (2, 10), (3, 400)):
+        _land(root, f"{i}.json", [f'{{"id": {i}}}'])
+        then = time.time() - days * 86400
+        os.utime(os.path.join(root, f"{i}.json"), (then, then))
+        run_landing_ingest(spark, root, table, bad, os.path.join(workdir, "checkpoint"))
+    assert sorted(r.id for r in read_landed(spark, table).collect()) == [1, 2, 3]
+
+
 def test_a_merge_under_a_new_checkpoint_takes_its_first_batch(spark, workdir):
     target = os.path.join(workdir, "silver")
     for i, batch in enumerate((1, 3)):
