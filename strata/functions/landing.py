@@ -37,25 +37,49 @@ def is_blank(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"^\s*$"), F.lit(True))
 
 
-def parse_payload(payload: Column) -> Column:
-    """Struct ``(blank, valid, id, name, email, country, updated_at)`` for one landing line."""
-    parsed = F.from_json(payload, PAYLOAD_FIELDS, STRICT_JSON)
-    ts_text = parsed.getField("updated_at")
-    ts_value = F.regexp_replace(ts_text, " ", "T").try_cast("timestamp_ntz")
-    ts_ok = ts_text.isNull() | (ts_text.rlike(DATETIME_TEXT) & ts_value.isNotNull())
-    # Exactly one JSON value on the line, and that value an object.
+def _is_complete_object(payload: Column) -> Column:
+    """Whether the line is exactly one JSON value, and that value an object."""
     one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
     # Text that closes the array itself and goes on would pass as one value, but not as one member too.
     one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), payload, F.lit("}")))) == 1
-    complete_object = F.json_object_keys(payload).isNotNull() & F.coalesce(one_value & one_member, F.lit(False))
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(one_value & one_member, F.lit(False))
+
+
+def _time_of(parsed: Column) -> tuple[Column, Column]:
+    """The ``updated_at`` of a parsed line, and whether it is valid or absent."""
+    text = parsed.getField("updated_at")
+    value = F.regexp_replace(text, " ", "T").try_cast("timestamp_ntz")
+    return value, text.isNull() | (text.rlike(DATETIME_TEXT) & value.isNotNull())
+
+
+def _fields(parsed: Column) -> list[Column]:
+    return [parsed.getField(c).alias(c) for c in ("name", "email", "country")]
+
+
+def parse_payload(payload: Column) -> Column:
+    """Struct ``(blank, valid, id, name, email, country, updated_at)`` for one landing line."""
+    parsed = F.from_json(payload, PAYLOAD_FIELDS, STRICT_JSON)
+    time, time_ok = _time_of(parsed)
     blank = is_blank(payload)
-    valid = ~blank & complete_object & parsed.getField("id").isNotNull() & ts_ok
+    valid = ~blank & _is_complete_object(payload) & parsed.getField("id").isNotNull() & time_ok
     return F.struct(
         blank.alias("blank"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         parsed.getField("id").alias("id"),
-        parsed.getField("name").alias("name"),
-        parsed.getField("email").alias("email"),
-        parsed.getField("country").alias("country"),
-        ts_value.alias("updated_at"),
+        *_fields(parsed),
+        time.alias("updated_at"),
     )
+
+
+def parse_repairable(payload: Column) -> Column:
+    """Struct ``(repairable, id, name, email, country, updated_at)`` for a line that is not valid.
+
+    A complete object can be repaired when its time is valid or absent and its id is absent, null or quoted digits;
+    id and time are null where a default has to fill them.
+    """
+    parsed = F.from_json(payload, PAYLOAD_FIELDS.replace("id BIGINT", "id STRING"), STRICT_JSON)
+    time, time_ok = _time_of(parsed)
+    text = parsed.getField("id")
+    number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    repairable = _is_complete_object(payload) & time_ok & (text.isNull() | number.isNotNull())
+    return F.struct(F.coalesce(repairable, F.lit(False)).alias("repairable"), number.alias("id"), *_fields(parsed), time.alias("updated_at"))

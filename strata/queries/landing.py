@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import schemas
 from strata.functions.landing import parse_payload
 from strata.operators.joins import small_side
 from strata.operators.versions import latest_per_key
-from strata.queries.common import landing_records
+from strata.plans.replay import read_repaired, replay_quarantine
+from strata.queries.common import accounts, landing_records
+from strata.session import scratch_path
+from strata.sources.sinks import append_table
+from strata.sources.tables import read_table
 
 # Validity of a landing line in SQL, as the landing stream applies it.  DuckDB's JSON parser
 # accepts a trailing comma before a closing brace or bracket, which strict JSON does not.
-LANDING_VALID_SQL = r"""
-  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND regexp_replace(payload, '\s+$', '') LIKE '%}'
-            AND NOT regexp_matches(payload, ',\s*[}\]]') THEN
+LANDING_OBJECT_SQL = r"""
+  json_valid(payload) AND json_type(payload) = 'OBJECT' AND regexp_replace(payload, '\s+$', '') LIKE '%}'
+  AND NOT regexp_matches(payload, ',\s*[}\]]')
+"""
+LANDING_TIME_SQL = r"""
+  (json_type(payload, '$.updated_at') IS NULL OR json_type(payload, '$.updated_at') = 'NULL'
+   OR (json_type(payload, '$.updated_at') = 'VARCHAR'
+       AND regexp_full_match(json_extract_string(payload, '$.updated_at'),
+                             '\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+       AND try_cast(replace(json_extract_string(payload, '$.updated_at'), 'T', ' ') AS TIMESTAMP) IS NOT NULL))
+"""
+LANDING_VALID_SQL = f"""
+  CASE WHEN {LANDING_OBJECT_SQL} THEN
     json_type(payload, '$.id') IN ('BIGINT', 'UBIGINT')
-    AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
-    AND (json_type(payload, '$.updated_at') IS NULL OR json_type(payload, '$.updated_at') = 'NULL'
-         OR (json_type(payload, '$.updated_at') = 'VARCHAR'
-             AND regexp_full_match(json_extract_string(payload, '$.updated_at'),
-                                   '\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
-             AND try_cast(replace(json_extract_string(payload, '$.updated_at'), 'T', ' ') AS TIMESTAMP) IS NOT NULL))
+    AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL AND {LANDING_TIME_SQL}
   ELSE false END
 """
 LANDING_BLANK_SQL = r"regexp_full_match(payload, '\s*')"
@@ -98,6 +110,44 @@ def landing_latest_per_account(spark: SparkSession, tables_dir: str) -> DataFram
     return latest.select("id", "name", "email", "country", "updated_at", "file_name", "line_no")
 
 
+# The time of the replay run, which fills missing times.
+REPLAY_TIME = dt.datetime(2026, 2, 1)
+QUARANTINE_REPLAY_SQL = f"""
+WITH q AS MATERIALIZED (
+  SELECT file_name, line_no, landed_at, CASE WHEN {LANDING_OBJECT_SQL} THEN payload END AS payload FROM landing_records
+  WHERE NOT {LANDING_BLANK_SQL} AND NOT coalesce({LANDING_VALID_SQL}, false)
+),
+r AS (
+  SELECT * FROM (SELECT *, json_extract_string(payload, '$.id') AS own FROM q WHERE payload IS NOT NULL) WHERE {LANDING_TIME_SQL} AND (
+    own IS NULL OR (json_type(payload, '$.id') = 'VARCHAR' AND regexp_full_match(own, '[0-9]+') AND try_cast(own AS BIGINT) IS NOT NULL))
+),
+f AS (
+  SELECT payload, row_number() OVER (ORDER BY landed_at, file_name, line_no) AS k FROM (
+    SELECT *, row_number() OVER (PARTITION BY payload ORDER BY landed_at, file_name, line_no) AS n FROM r WHERE own IS NULL
+  ) WHERE n = 1
+)
+SELECT r.file_name, r.line_no,
+       CASE WHEN own IS NULL THEN (SELECT coalesce(max(id), 0) FROM customer_accounts) + f.k ELSE CAST(own AS BIGINT) END AS id,
+       json_extract_string(r.payload, '$.name') AS name,
+       json_extract_string(r.payload, '$.email') AS email,
+       json_extract_string(r.payload, '$.country') AS country,
+       coalesce(CAST(replace(json_extract_string(r.payload, '$.updated_at'), 'T', ' ') AS TIMESTAMP), TIMESTAMP '{REPLAY_TIME}') AS updated_at
+FROM r LEFT JOIN f ON f.payload = r.payload
+"""
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined landing lines that column defaults can complete, repaired and moved into bronze."""
+    lines = parsed_lines(landing_records(spark, tables_dir))
+    root = scratch_path(spark, "replay")
+    append_table(lines.where(~F.col("p.valid") & ~F.col("p.blank")).select("file_name", "line_no", "payload"), f"{root}/quarantine")
+    quarantined = read_table(spark, f"{root}/quarantine", schemas.LANDING_QUARANTINE)
+    arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    largest = accounts(spark, tables_dir).agg(F.max("id")).first()[0] or 0
+    replay_quarantine(quarantined, arrivals, f"{root}/repaired", largest, REPLAY_TIME)
+    return read_repaired(spark, f"{root}/repaired").select("file_name", "line_no", "id", "name", "email", "country", "updated_at")
+
+
 LANDING_REDELIVERIES_SQL = r"""
 WITH f AS (
   SELECT file_name, max(landed_at) AS landed_at, count(*) AS lines FROM landing_records GROUP BY file_name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,15 @@ from strata.operators.versions import (
     latest_undeleted,
     snapshot_as_of,
 )
-from strata.plans.silver import merge_versions
 from strata.plans import gold as gold_job
 from strata.plans import silver as silver_job
 from strata.plans.dimension import merge_dimension, read_dimension
 from strata.plans.layout import Layout
+from strata.plans.silver import merge_versions
 from strata.queries.common import accounts, country_codes, deletions, lower_median_batch, silver_of, versions
 from strata.session import scratch_path
-from strata.sources.sinks import overwrite_table, write_partitions
-from strata.sources.tables import read_table, read_table_or_empty
+from strata.sources.sinks import expire_versions, overwrite_table, restore_version, write_partitions
+from strata.sources.tables import committed_versions, read_table, read_table_or_empty
 
 # Silver in SQL: the newest row per id, NULL times oldest, then the highest change number.
 SILVER_CTE = """
@@ -198,6 +199,40 @@ def snapshot_as_of_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_as_of(bronze, lower_median_batch(bronze))
 
 
+SILVER_VERSION_ROLLBACK_SQL = """
+WITH b AS (SELECT DISTINCT batch_id FROM account_versions),
+v AS (
+  SELECT 2 AS version, quantile_disc(batch_id, 0.5) AS n FROM b
+  UNION ALL SELECT 3, max(batch_id) FROM b
+  UNION ALL SELECT 4, quantile_disc(batch_id, 0.5) FROM b
+)
+SELECT CAST(version AS BIGINT) AS version, id, name, email, country, updated_at, change_seq, batch_id FROM (
+  SELECT v.version, a.*, row_number() OVER (PARTITION BY v.version, a.id ORDER BY a.updated_at DESC NULLS LAST, a.change_seq DESC) AS rn
+  FROM account_versions a JOIN v ON a.batch_id <= v.n
+) WHERE rn = 1
+"""
+
+
+def silver_version_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readable versions of a silver table after a bad load was rolled back and the oldest version expired.
+
+    Silver is overwritten as it stood after the first, the lower-median and the last bronze batch; the last load is then
+    undone by making the version before it current again.
+    """
+    bronze, path = versions(spark, tables_dir), f"{scratch_path(spark, 'rollback')}/silver"
+    first, last = bronze.agg(F.min("batch_id"), F.max("batch_id")).first()
+    for batch_id in (first, lower_median_batch(bronze), last):
+        good = committed_versions(spark, path)[-1:]
+        overwrite_table(snapshot_as_of(bronze, batch_id), path, tag=batch_id)
+    restore_version(spark, path, good[0])
+    expire_versions(spark, path, keep=3)
+    found = [
+        read_table(spark, path, schemas.BRONZE_VERSIONS, version=v).select(F.lit(v).cast("long").alias("version"), "*")
+        for v in committed_versions(spark, path)
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 GOLD_COUNTRY_AS_OF_BATCH_SQL = """
 WITH n AS (SELECT quantile_disc(batch_id, 0.5) AS n FROM (SELECT DISTINCT batch_id FROM account_versions)),
 s AS (

@@ -130,6 +130,9 @@ LANDING_QUARANTINE = nullable_schema(
     ("payload", StringType()),
 )
 
+# Repaired landing lines with the payload they came from; ``serial`` marks ids that the repair gave out.
+REPAIRED_LINES = StructType([*LANDED_ACCOUNTS.fields, StructField("payload", StringType()), StructField("serial", BooleanType())])
+
 # Delete markers of the source: which account was closed, and when.
 ACCOUNT_DELETIONS = nullable_schema(
     ("change_seq", LongType()),

@@ -126,6 +126,17 @@ def merge_table(
     return commit_version(spark, path, version, {"parts": kept, "count": count, "tag": tag, "format": fmt})
 
 
+def extend_table(df: DataFrame, path: str, fmt: str = "parquet", tag: object = None) -> int:
+    """Add rows to a versioned table in one step: readers see all of them or none."""
+    spark = df.sparkSession
+    commit = latest_commit(spark, path) or {"folders": []}
+    held = commit.get("folders") or list(commit.get("parts", {}).values()) or ([commit["dir"]] if "dir" in commit else [])
+    version = next_version(spark, path)
+    fmt, folder = commit.get("format", fmt), _new_folder(version)
+    df.write.format(fmt).mode("errorifexists").save(f"{path}/{folder}")
+    return commit_version(spark, path, version, {"folders": [*held, folder], "tag": tag, "format": fmt})
+
+
 def restore_version(spark: SparkSession, path: str, version: int) -> int:
     """Make the rows of an earlier version current again, as a new version that shares its files."""
     record = commit_of(spark, path, version)

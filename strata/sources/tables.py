@@ -72,7 +72,7 @@ def locate(spark: SparkSession, path: str, fmt: str = "parquet", version: int |
     commit = latest_commit(spark, path) if version is None else commit_of(spark, path, version)
     if commit is None:
         return None if is_versioned(spark, path) else Location([path], fmt)
-    folders = list(commit["parts"].values()) if "parts" in commit else [commit["dir"]]
+    folders = list(commit["parts"].values()) if "parts" in commit else commit.get("folders") or [commit["dir"]]
     added = commit.get("added")
     return Location([f"{path}/{f}" for f in folders], commit.get("format", fmt), added and f"{path}/{added}")
 
