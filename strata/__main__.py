@@ -5,8 +5,9 @@
     python -m strata silver   --root ... [--drop-invalid]
     python -m strata gold     --root ...
     python -m strata pipeline --root ... (source options as for ingest)
+    python -m strata migrate  --root ... --format orc   (bronze into fewer files of another format)
     python -m strata landing-stream --root ... --landing s3a://landing/accounts
-    python -m strata merge-stream   --root ...        (bronze batches into silver and gold)
+    python -m strata merge-stream   --root ...        (committed bronze batches into silver and gold)
     python -m strata usage-stream   --root ... --usage s3a://raw/usage [--hourly]
 
 Each command is idempotent: rerunning after a failure or with no new source
@@ -25,7 +26,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from strata import schemas
-from strata.plans import bronze, gold, medallion, silver
+from strata.plans import bronze, gold, medallion, migration, silver
 from strata.plans.layout import Layout
 from strata.sources.jdbc import JdbcTable
 from strata.sources.tables import read_table
@@ -46,9 +47,10 @@ def _source(spark: SparkSession, args: argparse.Namespace):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="strata")
     parser.add_argument(
-        "command", choices=["ingest", "silver", "gold", "pipeline", "landing-stream", "merge-stream", "usage-stream"]
+        "command", choices=["ingest", "silver", "gold", "pipeline", "landing-stream", "merge-stream", "usage-stream", "migrate"]
     )
     parser.add_argument("--root", required=True, help="storage root of the layer tables")
+    parser.add_argument("--format", default="parquet", help="format of the layer tables; migrate moves bronze to it")
     parser.add_argument("--source-parquet")
     parser.add_argument("--jdbc-url")
     parser.add_argument("--jdbc-table", default="customers")
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
-    layout = Layout(args.root)
+    layout = Layout(args.root, args.format)
     if args.command == "ingest":
         plan = bronze.run_ingest(spark, _source(spark, args), layout, chunk_size=args.chunk_size)
         print(f"batch {plan.batch_id}: {plan.rows} rows in ({plan.after}, {plan.upto}]")
@@ -78,8 +80,11 @@ def main(argv: list[str] | None = None) -> int:
         published = gold.publish_gold(spark, layout, silver_schema=schemas.BRONZE_INGESTED)
         print(f"gold published={published}")
     elif args.command == "pipeline":
-        run = medallion.run_pipeline(spark, _source(spark, args), args.root, chunk_size=args.chunk_size)
+        run = medallion.run_pipeline(spark, _source(spark, args), args.root, args.chunk_size, args.format)
         print(f"batch {run.ingest.batch_id}: {run.ingest.rows} rows; gold published={run.gold_published}")
+    elif args.command == "migrate":
+        moved = migration.migrate_batches(spark, layout.bronze, schemas.BRONZE_INGESTED, args.format)
+        print(f"bronze moved to {args.format}={moved}")
     elif args.command == "landing-stream":
         root = args.root.rstrip("/")
         landing_streams.run_landing_ingest(
@@ -88,9 +93,9 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "merge-stream":
         root = args.root.rstrip("/")
-        bronze_streams.run_silver_merge(
-            spark, layout.bronze, f"{root}/silver/merged_customers", f"{root}/_checkpoints/merge",
-            f"{root}/gold/merged_customers_summary", args.max_files,
+        bronze_streams.run_committed_merge(
+            spark, layout.bronze, layout.control, f"{root}/silver/merged_customers", f"{root}/_checkpoints/committed",
+            f"{root}/gold/merged_customers_summary", max_files_per_trigger=args.max_files,
         )
     else:
         root = args.root.rstrip("/")

@@ -26,10 +26,10 @@ def publish_gold(spark: SparkSession, layout: Layout, silver_schema=schemas.BRON
     tag = commit["version"] if commit else None
     if not force and tag is not None and committed_tag(spark, layout.gold) == tag:
         return False
-    silver = read_table_or_empty(spark, layout.silver, silver_schema)
-    overwrite_table(customers_by_country(silver), layout.gold, tag=tag)
+    silver = read_table_or_empty(spark, layout.silver, silver_schema, layout.fmt)
+    overwrite_table(customers_by_country(silver), layout.gold, layout.fmt, tag=tag)
     return True
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_table_or_empty(spark, layout.gold, schemas.GOLD_COUNTRY)
+    return read_table_or_empty(spark, layout.gold, schemas.GOLD_COUNTRY, layout.fmt)

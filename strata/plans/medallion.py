@@ -28,8 +28,8 @@ class PipelineRun:
     gold_published: bool
 
 
-def run_pipeline(spark: SparkSession, source: DataFrame, root: str, chunk_size: int = CHUNK_SIZE) -> PipelineRun:
-    layout = Layout(root)
+def run_pipeline(spark: SparkSession, source: DataFrame, root: str, chunk_size: int = CHUNK_SIZE, fmt: str = "parquet") -> PipelineRun:
+    layout = Layout(root, fmt)
     ingest = run_ingest(spark, source, layout, chunk_size=chunk_size)
     silver = refresh_silver(spark, read_committed_bronze(spark, layout), layout, order=INGESTED_ORDER)
     gold = publish_gold(spark, layout, silver_schema=schemas.BRONZE_INGESTED)

@@ -24,6 +24,7 @@ from strata.operators.versions import (
 from strata.plans import gold as gold_job
 from strata.plans import silver as silver_job
 from strata.plans.dimension import merge_dimension, read_dimension
+from strata.plans.flows import apply_batch, read_flows
 from strata.plans.layout import Layout
 from strata.plans.silver import merge_versions
 from strata.queries.common import accounts, country_codes, deletions, lower_median_batch, silver_of, versions
@@ -88,6 +89,51 @@ def silver_apply_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_job.read_silver(spark, layout)
 
 
+GOLD_CUSTOMER_FLOWS_SQL = """
+WITH e AS (
+  SELECT id, updated_at AS at, change_seq, 0 AS deleted, country, batch_id FROM account_versions
+  UNION ALL SELECT id, deleted_at, change_seq, 1, NULL, batch_id FROM account_deletions
+),
+b AS (SELECT DISTINCT id, batch_id FROM e),
+s AS (
+  SELECT b.id, b.batch_id, e.deleted = 0 AS here, e.country,
+         row_number() OVER (PARTITION BY b.id, b.batch_id ORDER BY e.at DESC NULLS LAST, e.change_seq DESC, e.deleted DESC) AS rn
+  FROM b JOIN e ON e.id = b.id AND e.batch_id <= b.batch_id
+),
+t AS (
+  SELECT *, coalesce(lag(here) OVER w, false) AS was, lag(country) OVER w AS old FROM s WHERE rn = 1
+  WINDOW w AS (PARTITION BY id ORDER BY batch_id)
+),
+f AS (
+  SELECT batch_id, country, here AND NOT was AS joined, here AND was AND country IS DISTINCT FROM old AS moved_in,
+         false AS moved_out, false AS closed FROM t
+  UNION ALL
+  SELECT batch_id, old, false, false, here AND was AND country IS DISTINCT FROM old, was AND NOT here FROM t
+),
+c AS (
+  SELECT batch_id, country, count(*) FILTER (joined) AS joined, count(*) FILTER (moved_in) AS moved_in,
+         count(*) FILTER (moved_out) AS moved_out, count(*) FILTER (closed) AS closed
+  FROM f WHERE joined OR moved_in OR moved_out OR closed GROUP BY batch_id, country
+)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, country, joined, moved_in, moved_out, closed,
+       CAST(sum(joined + moved_in - moved_out - closed) OVER (PARTITION BY country ORDER BY batch_id) AS BIGINT) AS customers
+FROM c
+"""
+
+
+def gold_customer_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and country the customers who joined, moved or left; gold counts follow from these changes alone."""
+    layout = Layout(scratch_path(spark, "flows"))
+    markers = deletions(spark, tables_dir)
+    stage_by_batch(versions(spark, tables_dir), f"{layout.root}/versions")
+    write_partitions(markers, f"{layout.root}/markers", "batch_id")
+    staged, closed = (read_table(spark, f"{layout.root}/{n}", s) for n, s in (("versions", schemas.BRONZE_VERSIONS), ("markers", schemas.ACCOUNT_DELETIONS)))
+    for (batch_id,) in sorted(staged.select("batch_id").union(closed.select("batch_id")).distinct().collect()):
+        own = F.col("batch_id") == F.lit(batch_id)
+        apply_batch(spark, layout, batch_id, staged.where(own), closed.where(own))
+    return read_flows(spark, layout)
+
+
 SILVER_QUARANTINE_SQL = "SELECT * FROM account_versions WHERE email IS NULL"
 
 

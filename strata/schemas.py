@@ -99,6 +99,29 @@ VIOLATION_LOG = nullable_schema(
 
 GOLD_COUNTRY = nullable_schema(("country", StringType()), ("customers", LongType()))
 
+# Customers who joined, moved between countries or left with one batch, and how many there were after it.
+CUSTOMER_FLOWS = nullable_schema(
+    ("batch_id", LongType()),
+    ("country", StringType()),
+    ("joined", LongType()),
+    ("moved_in", LongType()),
+    ("moved_out", LongType()),
+    ("closed", LongType()),
+    ("customers", LongType()),
+)
+
+# The latest event of each account, and what it was before the batch that changed it last.
+ACCOUNT_LATEST = nullable_schema(
+    ("id", LongType()),
+    ("at", TimestampNTZType()),
+    ("change_seq", LongType()),
+    ("deleted", BooleanType()),
+    ("country", StringType()),
+    ("was_customer", BooleanType()),
+    ("was_country", StringType()),
+    ("batch_id", LongType()),
+)
+
 SIGNUP_ATTEMPTS = nullable_schema(
     ("attempt_id", LongType()),
     ("name", StringType()),

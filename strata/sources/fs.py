@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that is complete as soon as its name exists.
 
