@@ -2,6 +2,7 @@
 
     python -m strata ingest   --root s3a://lake/customers --source-parquet s3a://raw/customers
     python -m strata ingest   --root ... --jdbc-url jdbc:postgresql://db/app --jdbc-table customers
+    python -m strata ingest-changes --root ... --source-parquet ...   (edited rows and late ids, into a store of its own)
     python -m strata silver   --root ... [--drop-invalid]
     python -m strata gold     --root ...
     python -m strata pipeline --root ... (source options as for ingest)
@@ -23,10 +24,10 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.plans import bronze, gold, medallion, migration, silver
+from strata.plans import bronze, changes, gold, medallion, migration, silver
 from strata.plans.layout import Layout
 from strata.sources.jdbc import JdbcTable
 from strata.sources.tables import read_table
@@ -47,7 +48,7 @@ def _source(spark: SparkSession, args: argparse.Namespace):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="strata")
     parser.add_argument(
-        "command", choices=["ingest", "silver", "gold", "pipeline", "landing-stream", "merge-stream", "usage-stream", "migrate"]
+        "command", choices=["ingest", "silver", "gold", "pipeline", "landing-stream", "merge-stream", "usage-stream", "migrate", "ingest-changes"]
     )
     parser.add_argument("--root", required=True, help="storage root of the layer tables")
     parser.add_argument("--format", default="parquet", help="format of the layer tables; migrate moves bronze to it")
@@ -82,6 +83,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "pipeline":
         run = medallion.run_pipeline(spark, _source(spark, args), args.root, args.chunk_size, args.format)
         print(f"batch {run.ingest.batch_id}: {run.ingest.rows} rows; gold published={run.gold_published}")
+    elif args.command == "ingest-changes":
+        source = _source(spark, args)
+        run = changes.ingest_changes(spark, source if isinstance(source, DataFrame) else source.rows(), layout)
+        print(f"batch {run.batch_id}: {run.rows} new or changed rows")
     elif args.command == "migrate":
         moved = migration.migrate_batches(spark, layout.bronze, schemas.BRONZE_INGESTED, args.format)
         print(f"bronze moved to {args.format}={moved}")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from strata.functions.rules import Rule, TableRule
 from strata.operators.ranking import with_global_rank
@@ -62,7 +62,7 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Conform ``df`` to ``schema``: order and cast columns, fill missing ones with NULL.
 
     A column outside the target raises :class:`SchemaMismatch` before anything
-    runs.  A value that cannot be cast, or a number that a cast would change,
+    runs.  A value that cannot be cast, or a number or time that a cast would change,
     fails the job with a clear error, and so does NULL in a column the target
     declares non-nullable.  Filling a missing column of that kind is also an error.
     """
@@ -78,6 +78,8 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
             lost = src.isNotNull() & cast.isNull()
             if isinstance(df.schema[field.name].dataType, NumericType) and isinstance(field.dataType, NumericType):
                 lost = lost | (cast.cast(df.schema[field.name].dataType) != src)
+            if isinstance(field.dataType, DateType):
+                lost = lost | (cast.cast(df.schema[field.name].dataType) != src)
             if not field.nullable:
                 cast = F.coalesce(cast, F.raise_error(F.lit(f"NULL in non-nullable column {field.name}")).cast(field.dataType))
             checked = F.when(

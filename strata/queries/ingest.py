@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from strata.operators import relational
 from strata.operators.ranking import chunk_by_key
+from strata.operators.versions import snapshot_as_of
+from strata.plans.changes import ingest_changes, read_changes
+from strata.plans.layout import Layout
 from strata.queries.common import accounts, offsets, versions
+from strata.session import scratch_path
 
 # Ids per cursor page.
 PAGE_SIZE = 1000
@@ -145,3 +149,34 @@ def skipped_below_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     below = accounts(spark, tables_dir).where(F.col("id") <= F.lit(after))
     landed = versions(spark, tables_dir).select("id").distinct()
     return below.join(landed, "id", "left_anti")
+
+
+BRONZE_INGEST_CHANGES_SQL = """
+WITH b AS (SELECT DISTINCT batch_id FROM account_versions),
+n AS (SELECT coalesce((SELECT batch_id FROM b ORDER BY batch_id DESC LIMIT 1 OFFSET 1), max(batch_id)) AS first, max(batch_id) AS last FROM b),
+s1 AS (
+  SELECT id, name, email, country, updated_at FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, change_seq DESC) AS rn
+    FROM account_versions v, n WHERE batch_id <= n.first) WHERE rn = 1
+),
+s2 AS (
+  SELECT id, name, email, country, updated_at FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, change_seq DESC) AS rn
+    FROM account_versions v) WHERE rn = 1
+)
+SELECT *, CAST(1 AS BIGINT) AS batch_id FROM s1
+UNION ALL
+SELECT *, CAST(2 AS BIGINT) FROM (
+  SELECT * FROM s2 WHERE updated_at IS NULL OR coalesce(updated_at > (SELECT max(updated_at) FROM s1) - INTERVAL 30 DAY, true)
+  EXCEPT SELECT * FROM s1
+)
+"""
+
+
+def bronze_ingest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze after two ingests of changed rows: the source as it was before the last batch of changes, and after it."""
+    history, layout = versions(spark, tables_dir), Layout(scratch_path(spark, "changes"))
+    last_two = history.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()
+    for batch_id in (last_two[-1][0], last_two[0][0]):
+        ingest_changes(spark, snapshot_as_of(history, batch_id), layout)
+    return read_changes(spark, layout)

@@ -73,6 +73,20 @@ CONTROL = nullable_schema(
     ("committed_at", TimestampNTZType()),
 )
 
+# How far the ingest of changed rows has come: one row per committed run.
+CHANGE_CURSOR = nullable_schema(
+    ("batch_id", LongType()),
+    ("cursor", TimestampNTZType()),
+    ("committed_at", TimestampNTZType()),
+)
+
+# Rows appended by each run of that ingest.
+CHANGE_LOG = nullable_schema(
+    ("ts", TimestampNTZType()),
+    ("row_count", LongType()),
+    ("batch_id", LongType()),
+)
+
 # Audit log as stored by older runs: the time is ISO-8601 text.
 INGEST_LOG_TEXT = nullable_schema(
     ("ts", StringType()),
@@ -130,6 +144,9 @@ SIGNUP_ATTEMPTS = nullable_schema(
     ("attempted_at", TimestampNTZType()),
 )
 
+# Sign-up attempts that were inserted, with the ids they got.
+SEEDED_ACCOUNTS = StructType([StructField("attempt_id", LongType()), *SOURCE_ACCOUNTS.fields])
+
 LANDING_LINES = nullable_schema(
     ("file_name", StringType()),
     ("line_no", IntegerType()),
