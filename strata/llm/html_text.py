@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,10 @@ from strata.llm.common import with_text_columns
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.DOTALL
 )
+# What follows the last tag; it has the groups of a tag, which stay empty.
+_TEXT = re.compile(r"<!--.*|[^<]+|<()()", re.DOTALL)
+# The same where a quote is left open: the next ">" ends a tag.
+_LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<", re.DOTALL)
 _HINTS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Elements whose content is never shown as text, read up to their end tag.
@@ -39,13 +43,22 @@ _BOILERPLATE_NAMES = frozenset(
     "pagination pager popup promo promoted promotion recommended related reply replies respond search share sharing sidebar signup "
     "social sponsor sponsored sponsors subscribe subscription tags toolbar widget widgets".split()
 )
+# Of these, names of what others wrote or pay for; it is never the page's own text, however much of it there is.
+_FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising adsense comment comments commentlist consent cookie cookies disqus notice notices "
+    "promo promoted promotion reply replies respond sponsor sponsored sponsors".split()
+)
+# "has-sidebar" or "page-with-comments" tells how a page is laid out.
+_LAYOUT_WORDS = frozenset("has with without no".split())
+# Elements of these names have a header of their own.
+_POST_NAMES = frozenset("article entry post story".split())
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 #: Costs of the classifier, in favour of content where positive.
 WEIGHTS = {
-    "base": -0.5, "boilerplate": -8.0, "header": -5.0, "article": 4.0, "content name": 2.5, "paragraph": 1.0, "links": -4.0,
+    "base": -0.5, "boilerplate": -8.0, "header": -5.0, "article": 4.0, "content name": 2.5, "paragraph": 1.0, "links": -4.0, "links in article": -3.0,
     "list item": -0.5, "word": 0.04,
 }
-#: An element with this share of a page's unlinked text wraps the page, whatever its name.
+#: A form with this share of a page's unlinked text wraps the page.
 _WRAPPER_SHARE = 0.75
 #: Words beyond this number say no more about a block.
 _TELLING_WORDS = 40
@@ -61,27 +74,32 @@ class Block:
     weight: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    in_article: bool = False
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
 
 def _names(attributes: str) -> set[str]:
-    found = " ".join(a or b or c for a, b, c in _HINTS.findall(attributes))
-    return {part.lower() for part in _NAME_PARTS.findall(found)}
+    found = set()
+    for word in " ".join(a or b or c for a, b, c in _HINTS.findall(attributes)).split():
+        parts = {part.lower() for part in _NAME_PARTS.findall(word)}
+        found |= parts - _BOILERPLATE_NAMES if parts & _LAYOUT_WORDS else parts
+    return found
 
 
-def _element_weight(tag: str, names: set[str], inside: frozenset[str], wraps: bool) -> tuple[float, frozenset[str]]:
+def _element_weight(tag: str, names: set[str], around: set[str], inside: frozenset[str], wraps: bool) -> tuple[float, frozenset[str]]:
     """What an element adds to the classifier for the blocks in it; each kind of hint counts once."""
     kinds = set()
     if not wraps and (tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES):
         kinds.add("boilerplate")
-    elif tag == "header" and "article" not in inside:
+    elif tag == "header" and "article" not in inside and not (names | around) & _POST_NAMES:
         kinds.add("header")
-    if tag in ("article", "main"):
-        kinds.add("article")
-    elif names & _CONTENT_NAMES and "boilerplate" not in kinds and tag != "body":
-        kinds.add("content name")
+    if "boilerplate" not in inside | kinds:
+        if tag in ("article", "main"):
+            kinds.add("article")
+        elif names & _CONTENT_NAMES and tag != "body":
+            kinds.add("content name")
     if tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
         kinds.add("paragraph")
     if tag == "li":
@@ -93,39 +111,54 @@ def _element_weight(tag: str, names: set[str], inside: frozenset[str], wraps: bo
 def _weigh(blocks: list[Block], elements: list[tuple[int, str, set[str]]]) -> None:
     """Set the classifier weight of every block from the elements (parent, tag, names) around it.
 
-    Names such as "has-sidebar" and forms say nothing about elements that wrap the page or its article.
+    Names and forms say nothing about elements that wrap the page or its article.
     """
     unlinked = [0] * len(elements)
     for block in blocks:
         unlinked[block.element] += max(0, len(block.text()) - block.linked)
     for i in range(len(elements) - 1, 0, -1):
         unlinked[elements[i][0]] += unlinked[i]
-    wraps = {i for i, (_, tag, _) in enumerate(elements) if tag in ("html", "body") or unlinked[i] > _WRAPPER_SHARE * unlinked[0]}
+    wraps = {
+        i for i, (_, tag, _) in enumerate(elements) if tag in ("html", "body") or tag == "form" and unlinked[i] > _WRAPPER_SHARE * unlinked[0]
+    }
+    named, foreign = [False], [False]
+    for parent, tag, names in elements[1:]:
+        named.append(named[parent] or tag != "body" and bool(names & _BOILERPLATE_NAMES))
+        foreign.append(foreign[parent] or tag != "body" and bool(names & _FOREIGN_NAMES))
     for kind in ("article", "main"):
-        # Comments and teasers may be articles too; the longest one is the page's own.
-        own = [i for i, (_, tag, names) in enumerate(elements) if tag == kind and (kind == "main" or not names & _BOILERPLATE_NAMES)]
-        at = max(own, key=unlinked.__getitem__, default=0)
+        # Comments and teasers may be articles too; the longest one outside of boilerplate is the page's own.
+        own = [i for i, (_, tag, _) in enumerate(elements) if tag == kind and not foreign[i]]
+        at = max(own, key=lambda i: (not named[i], unlinked[i]), default=0)
         while at:
             wraps.add(at)
             at = elements[at][0]
     weights = [(WEIGHTS["base"], frozenset())]
     for i, (parent, tag, names) in enumerate(elements[1:], 1):
         before, inside = weights[parent]
-        weight, inside = _element_weight(tag, names, inside, i in wraps and (tag == "form" or tag not in _BOILERPLATE_TAGS))
+        weight, inside = _element_weight(tag, names, elements[parent][2], inside, i in wraps and (tag == "form" or tag not in _BOILERPLATE_TAGS))
         weights.append((before + weight, inside))
     for block in blocks:
-        block.weight = weights[block.element][0]
+        block.weight, inside = weights[block.element]
+        block.in_article = "article" in inside
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order; unclosed and stray tags are tolerated."""
+    """The text blocks of a page in order; unclosed and stray tags are tolerated.
+
+    Each part of a page is read once: where a tag does not end, quotes count no longer, and after the last ">" there are no tags.
+    """
     blocks: list[Block] = []
-    # Tag and number of each open element.
-    open_: list[tuple[str, int]] = [("", 0)]
+    # Tag and number of each open element, and the number of the block-level one around it.
+    open_: list[tuple[str, int, int]] = [("", 0, 0)]
+    opened: Counter[str] = Counter()
     elements: list[tuple[int, str, set[str]]] = [(0, "", set())]
     current: Block | None = None
     links = at = unread = 0
-    while match := _TOKEN.match(page, at):
+    token_at, last = _TOKEN.match, page.rfind(">")
+    while match := token_at(page, at) if at <= last else _TEXT.match(page, at):
+        if match.group() == "<" and token_at != _LOOSE_TOKEN.match and page[at + 1 : at + 3].strip("/")[:1].isalpha():
+            token_at = _LOOSE_TOKEN.match
+            continue
         at = match.end()
         closing, tag = match.group(1), (match.group(2) or "").lower()
         if not tag:
@@ -135,7 +168,7 @@ def blocks_of(page: str) -> list[Block]:
             if current is None:
                 if token.isspace():
                     continue
-                current = Block(next(e[1] for e in reversed(open_) if e[0] not in _INLINE), open_[-1][1])
+                current = Block(open_[-1][2], open_[-1][1])
                 blocks.append(current)
             text = html.unescape(token) if "&" in token else token
             current.parts.append(text)
@@ -149,25 +182,27 @@ def blocks_of(page: str) -> list[Block]:
         if tag in _VOID:
             continue
         if closing:
-            if tag not in (e[0] for e in open_[1:]):
+            if not opened[tag]:
                 continue
             while True:
                 name = open_.pop()[0]
+                opened[name] -= 1
                 links -= name == "a"
                 unread -= name in _UNREAD
                 if name == tag:
                     break
             continue
         if tag not in _INLINE and open_[-1][0] in ("p", tag) and open_[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option"):
-            open_.pop()
+            opened[open_.pop()[0]] -= 1
         if match.group(3).endswith("/") and tag not in _INLINE and tag in _UNREAD:
             continue
         if tag == "body":
             while open_[-1][0] == "head":
-                open_.pop()
+                opened[open_.pop()[0]] -= 1
                 unread -= 1
         elements.append((open_[-1][1], tag, _names(match.group(3)) if "=" in match.group(3) else set()))
-        open_.append((tag, len(elements) - 1))
+        open_.append((tag, len(elements) - 1, open_[-1][2] if tag in _INLINE else len(elements) - 1))
+        opened[tag] += 1
         links += tag == "a"
         unread += tag in _UNREAD
         if tag in _RAW:
@@ -181,7 +216,8 @@ def content_preference(block: Block) -> float:
     """How much cheaper it is to call a block content than boilerplate."""
     text = block.text()
     linked = min(1.0, block.linked / max(1, len(text)))
-    return block.weight + WEIGHTS["links"] * linked + WEIGHTS["word"] * min(text.count(" ") + 1, _TELLING_WORDS)
+    links = WEIGHTS["links in article" if block.in_article else "links"]
+    return block.weight + links * linked + WEIGHTS["word"] * min(text.count(" ") + 1, _TELLING_WORDS)
 
 
 def minimum_cut(preference: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -1,7 +1,9 @@
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
 
 from strata.llm import html_text, lm_scoring
 from tests.llm.texts import no_documents, odd_documents, prose
@@ -36,6 +38,37 @@ def test_names_of_wrappers_and_forms_around_the_page_cost_nothing():
     assert html_text.main_text(f'<body class="search"><form>{menu}<div class="text">{story}</div></form>').startswith("One more word")
 
 
+def test_comments_are_left_out_however_long_they_are():
+    story = "<p>" + "One more word of the story. " * 3 + "</p>"
+    comment = "<p>" + "I have a long opinion about all of this. " * 12 + "</p>"
+    for count in (1, 6, 30):
+        for inner in (comment, f"<article>{comment}</article>", f'<div class="text">{comment}</div>'):
+            comments = f'<div id="comments">{inner * count}</div>'
+            assert html_text.main_text(f'<body><div class="post">{story}</div>{comments}').count("story") == 3
+            assert "opinion" not in html_text.main_text(f'<body><div class="post">{story}</div>{comments}')
+            assert "opinion" not in html_text.main_text(f"<body><article>{story}{comments}</article>")
+            assert html_text.main_text(f"<body>{comments}") == ""
+
+
+def test_headlines_and_linked_items_belong_to_their_article():
+    post = '<div class="post"><header class="entry-header"><h1>The headline</h1></header><p>A short text of some words.</p></div>'
+    site = '<header class="site-header"><h2>Site name</h2></header>'
+    assert html_text.main_text(f"<body>{site}{post}") == "The headline\nA short text of some words."
+    listed = '<article><p>See these.</p><ul><li>Plain item</li><li><a href="/x">Linked item</a></li></ul></article>'
+    assert html_text.main_text(f"<body>{site}{listed}") == "See these.\nPlain item\nLinked item"
+
+
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a>", '<a title="', "<a title='>", "<!", "<p>one two three four five six", "</b><i>", "<div>x", "<script>", "<", "<li><a>x</a>", "&lt;"]
+)
+def test_large_broken_pages_are_read_in_one_pass(piece):
+    page = piece * ((1 << 20) // len(piece))
+    start = time.process_time()
+    html_text.main_text(page)
+    html_text.main_text(page + ">")
+    assert time.process_time() - start < 20
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(6)
     for _ in range(150):
