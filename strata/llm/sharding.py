@@ -1,7 +1,7 @@
 """Proportional stratified interleaving: shards that all hold the same mixture of sources.
 
 Rows are shuffled by a seeded hash within their source and take the rank they get there as a fraction of
-the source's size.  Sorted by that fraction, any stretch of rows holds every source in proportion; cutting
+the source's size, moved by a seeded offset of less than one row.  Sorted by that fraction, any stretch of rows holds every source in proportion; cutting
 the order into equal parts gives the shards.  Ranks are counted in hash ranges, so a source with most of
 the rows is spread over many tasks.
 """
@@ -29,7 +29,8 @@ def interleave_shards(rows: DataFrame, shards: int, source: str = "source", key:
     ranges = max(1, total // _RANGE_ROWS)
     others = [F.xxhash64(*rows.columns)]
     ranked = ranked_in_groups(rows, [source], uniform(key, seed=seed), [uniform(key, seed=seed), key, *others], ranges, "_rank", "_size")
-    part = ranked.withColumn("_part", (2 * F.col("_rank") + 1) / (2 * F.col("_size")))
+    # Without an offset of its own, every source with one row would put it in the middle.
+    part = ranked.withColumn("_part", (F.col("_rank") + uniform(source, seed=seed + 1)) / F.col("_size"))
     placed = ranked_in_groups(part, [], F.col("_part"), ["_part", source, key, *others], ranges, "_place")
     shard = F.expr(f"_place * {shards} div {total}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from strata.llm import packing, sharding
+from strata.llm.common import uniform
 from tests.llm.texts import no_documents, odd_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -76,3 +77,23 @@ def test_shards_are_equal_and_hold_the_same_mixture(spark, monkeypatch):
         held = [sum(r.source == source and r.shard == s for r in rows) for s in range(7)]
         assert max(held) - min(held) <= 2
     assert sharding.interleave_shards(no_documents(spark), 3).count() == 0
+
+
+def test_many_small_sources_spread_over_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_RANGE_ROWS", 100)
+    rows = [(i, "large" if i < 1000 else f"small {i}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    got = {r.doc_id: (r.shard, r.slot) for r in sharding.interleave_shards(docs, 8).collect()}
+    for shard in range(8):
+        own = [i for i, (s, _) in got.items() if s == shard]
+        assert len(own) == 250 and 90 < sum(i < 1000 for i in own) < 160
+
+    # The same by sorting everything in one place.
+    drawn = docs.select("doc_id", "source", uniform("doc_id", seed=7).alias("u"), uniform("source", seed=8).alias("offset")).collect()
+    placed = []
+    for source in {r.source for r in drawn}:
+        own = sorted((r for r in drawn if r.source == source), key=lambda r: (r.u, r.doc_id))
+        placed += [((rank + r.offset) / len(own), source, r.u, r.doc_id) for rank, r in enumerate(own)]
+    order = [p[3] for p in sorted(placed)]
+    want = {i: (at * 8 // 2000, at % 250) for at, i in enumerate(order)}
+    assert got == want
