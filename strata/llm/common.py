@@ -79,6 +79,20 @@ def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 0) -> DataFram
     return df if total <= rows else df.where(uniform(F.col(key), seed=seed) < rows / total)
 
 
+def sample_every_label(df: DataFrame, key: str, label: str, rows: int, least: int, seed: int = 0) -> DataFrame:
+    """Like :func:`hashed_sample`, but with about ``least`` rows of every label, or all of them where there are fewer.
+
+    A label is a class to learn, so there are few; their counts go through the driver.
+    """
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    total = sum(counts.values())
+    shares = {name: max(rows / total, least / n) for name, n in counts.items() if max(rows / total, least / n) < 1}
+    if not shares:
+        return df
+    share = F.try_element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(label))
+    return df.where(uniform(F.col(key), seed=seed) < F.coalesce(share, F.lit(1.0)))
+
+
 def ranked_in_groups(
     df: DataFrame,
     group: Sequence[str],

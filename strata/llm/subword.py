@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import hashed_sample, map_texts
+from strata.llm.common import hashed_sample, map_texts, sample_every_label
 
 NGRAMS = (1, 2, 3, 4)
 _PRIME = np.uint64(0x100000001B3)
@@ -179,6 +179,10 @@ def train(
     return SubwordModel(classes, vectors @ layer, bias, bits)
 
 
+#: Documents of a rare label that training takes, beside the sample over all labels.
+LEAST_ROWS = 60
+
+
 def fit(
     labelled: DataFrame, label: str, classes: list | None, rows: int, key: str = "doc_id", text: str = "text", bits: int = 16
 ) -> tuple[SubwordModel, np.ndarray, np.ndarray]:
@@ -186,9 +190,11 @@ def fit(
 
     Features are counted in Spark tasks over whole texts; only the counts of the sample reach the
     driver.  A fifth of the sample is held out of training: its logits and class numbers are returned for
-    calibration.  ``classes`` are the labels to tell apart, by default those found in the sample.
+    calibration.  ``classes`` are the labels to tell apart, by default all there are; then at least about
+    ``LEAST_ROWS`` documents of each are in the sample, however rare it is.
     """
-    sample = hashed_sample(labelled.select(key, text, label).where(F.col(label).isNotNull()), key, rows)
+    usable = labelled.select(key, text, label).where(F.col(label).isNotNull())
+    sample = hashed_sample(usable, key, rows) if classes is not None else sample_every_label(usable, key, label, rows, LEAST_ROWS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

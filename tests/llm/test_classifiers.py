@@ -19,6 +19,18 @@ def test_languages_are_learned_and_texts_without_letters_rejected(spark):
     assert sum(told) >= 0.95 * len(told)
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(3)
+    langs = ["xc" if i % 150 == 7 else rng.choice(["xa", "xb"]) for i in range(3000)]
+    docs = spark.createDataFrame([(i, prose(rng, 40, lang), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs.where("doc_id < 2000"), rows=100)
+    assert model.classes == ["xa", "xb", "xc"]
+    found = language_id.identify_language(docs.where("doc_id >= 2000"), model).collect()
+    rare = [r.lang_pred == "xc" for r in found if r.lang == "xc"]
+    assert len(rare) > 5 and all(rare)
+    assert sum(r.lang_pred == r.lang for r in found) > 0.98 * len(found)
+
+
 def test_no_labelled_text_leaves_every_language_undetermined(spark):
     model = language_id.train_language_model(no_documents(spark))
     assert {r.lang_pred for r in language_id.identify_language(odd_documents(spark), model).collect()} == {"und"}

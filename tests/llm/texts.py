@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rank int, score double, fingerprint string"
-_SYLLABLES = {"xa": ["ka", "lo", "mi", "ren", "tu"], "xb": ["sch", "ung", "ber", "zen", "ö"]}
+_SYLLABLES = {"xa": ["ka", "lo", "mi", "ren", "tu"], "xb": ["sch", "ung", "ber", "zen", "ö"], "xc": ["wi", "qua", "jo", "ye"]}
 
 
 def prose(rng: random.Random, words: int, lang: str = "xa") -> str:
