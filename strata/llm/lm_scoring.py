@@ -35,8 +35,8 @@ _BITS = 21
 _MASK = (1 << _BITS) - 1
 _COUNTED_WORDS = 200_000
 _COUNTED_WINDOWS = 4_000_000
-#: Words of the corpus for each shard of windows.
-SHARD_WORDS = 8_000_000
+#: Words of the corpus for each shard of windows; a task that trains on a shard takes some 100 bytes for each.
+SHARD_WORDS = 3_000_000
 #: A window that occurs more often is met several times in training.
 _WEIGHT = 16
 _ROWS_AT_ONCE = 1 << 14
@@ -203,7 +203,7 @@ class WindowNetwork:
     def train(self, windows: np.ndarray, times: np.ndarray, rate: float = 0.03, batch: int = 2048, seed: int = 0) -> np.ndarray:
         """Meet every window in random order, weighted by how often it occurs; returns how often each row was met."""
         visits = -(-times // _WEIGHT)
-        drawn = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(windows)), visits))
+        drawn = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(windows), dtype=np.int32), visits))
         weights = (times / visits).astype(np.float32)
         met, squares = np.zeros(len(self.rows), np.float32), np.full(len(self.rows), 0.1, np.float32)
 
@@ -243,17 +243,23 @@ def train_network(counted: DataFrame, network: WindowNetwork) -> WindowNetwork:
 
     def train(table: pa.Table) -> pa.Table:
         windows, times = (
-            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("windows", np.int64), ("times", np.int32))
+            np.concatenate([np.frombuffer(part.as_buffer(), t) for part in table[c]]) for c, t in (("windows", np.int64), ("times", np.int32))
         )
-        windows, place = np.unique(windows, return_inverse=True)
-        times = np.bincount(place, weights=times).astype(np.int64)
+        order = np.argsort(windows)
+        windows, times = windows[order], times[order]
+        first = np.flatnonzero(np.diff(windows, prepend=-1))
+        windows, times = windows[first], np.add.reduceat(times, first)
+        del order, first
         start = shared.value
         own = WindowNetwork(start.up, start.side, start.depth, start.rows.copy())
         met = own.train(windows, times)
         rows = np.flatnonzero(met)
         cuts = [r for r in np.split(rows, np.flatnonzero(np.diff(rows // _BLOCK_ROWS)) + 1) if len(r)]
         shard = table["shard"][0].as_py()
-        found = [(int(r[0]) // _BLOCK_ROWS, shard, r.tobytes(), met[r].tobytes(), (own.rows[r] - start.rows[r]).tobytes()) for r in cuts]
+        found = [
+            (int(r[0]) // _BLOCK_ROWS, shard, r.astype(np.int32).tobytes(), met[r].tobytes(), (own.rows[r] - start.rows[r]).astype(np.float16).tobytes())
+            for r in cuts
+        ]
         names = ["block", "shard", "rows", "met", "change"]
         return pa.table([pa.array([f[i] for f in found], pa.int64() if i < 2 else pa.binary()) for i in range(5)], names)
 
@@ -262,9 +268,9 @@ def train_network(counted: DataFrame, network: WindowNetwork) -> WindowNetwork:
         total, weight = np.zeros((_BLOCK_ROWS, width)), np.zeros((_BLOCK_ROWS, 1))
         # Sums of floats depend on their order.
         for part in table.sort_by("shard").to_pylist():
-            rows = np.frombuffer(part["rows"], np.int64) - block * _BLOCK_ROWS
+            rows = np.frombuffer(part["rows"], np.int32) - block * _BLOCK_ROWS
             met = np.frombuffer(part["met"], np.float32)[:, None]
-            total[rows] += met * np.frombuffer(part["change"], np.float32).reshape(-1, width)
+            total[rows] += met * np.frombuffer(part["change"], np.float16).reshape(-1, width)
             weight[rows] += met
         change = (total / np.maximum(weight, 1)).astype(np.float32)
         return pa.table([pa.array([block]), pa.array([change.tobytes()], pa.binary())], ["block", "change"])
