@@ -2,8 +2,8 @@
 
 Every word above a count that grows slowly with the corpus is a token of its own; rarer words are spelled out
 in bytes, so no two words are taken for the same.  The model is a neural network over a window of one token
-on each side.  It predicts the token between them by a walk down a Huffman tree, whose turns it learns, so the
-cost of a token grows with the logarithm of the vocabulary.
+on each side.  It predicts the token between them in two steps, first its class and then the token in that class.
+Classes of frequent tokens are small, and the cost of a token grows with the square root of the vocabulary.
 
 All the network needs of a corpus are the counts of such windows.  They are dealt to shards by hash; every shard
 trains on all of its windows, and the rows of the network are averaged over the shards that met them.
@@ -11,13 +11,12 @@ trains on all of its windows, and the rows of the network are averaged over the
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,41 +32,56 @@ ROOT_SHARE = 200
 # Three tokens make one number, which leaves 21 bits for each.
 _BITS = 21
 _MASK = (1 << _BITS) - 1
-_COUNTED_WORDS = 200_000
 _COUNTED_WINDOWS = 4_000_000
 #: Words of the corpus for each shard of windows; a task that trains on a shard takes some 100 bytes for each.
 SHARD_WORDS = 3_000_000
 #: A window that occurs more often is met several times in training.
 _WEIGHT = 16
-_ROWS_AT_ONCE = 1 << 14
+_ROWS_AT_ONCE = 1 << 13
 _BLOCK_ROWS = 1 << 14
 
 
-class _Tokens(dict):
-    """Tokens of words as packed 32-bit numbers, worked out once each."""
+def _words_of(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words with ASCII letters in lower case, and where those of each text start and end; some words may be empty."""
+    lowered = pa.compute.ascii_lower(pa.array(texts, pa.binary()).view(pa.string()))
+    words = pa.compute.ascii_split_whitespace(lowered)
+    return words.flatten().view(pa.binary()).dictionary_encode(), words.offsets.to_numpy()
 
-    def __init__(self, words: list[bytes]) -> None:
-        super().__init__(zip(words, map(bytes, np.arange(_WORDS, _WORDS + len(words), dtype=np.int32)[:, None]), strict=True))
-        self.spelled: list[bytes] = []
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self.spelled) > _COUNTED_WORDS:
-            for rare in self.spelled:
-                del self[rare]
-            self.spelled = []
-        self.spelled.append(word)
-        self[word] = packed = (chr(256 + word[0]) + word[1:].decode("latin-1")).encode("utf-32-le")
-        return packed
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after the other."""
+    stops = np.cumsum(sizes)
+    return np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)
 
 
-def windows_of(texts: list[bytes], tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The window (left, middle, right) of every token as one number, and the numbers of tokens and words of each text."""
-    words = [t.lower().split() for t in texts]
-    packed = [b"".join(map(tokens.__getitem__, w)) for w in words]
-    edge = _EDGE.to_bytes(4, "little")
-    row = np.frombuffer(edge + edge.join(packed) + edge, np.int32).astype(np.int64)
-    windows = (row[:-2] << 2 * _BITS) | (row[1:-1] << _BITS) | row[2:]
-    return windows[row[1:-1] != _EDGE], np.array([len(p) // 4 for p in packed], np.int64), np.array(list(map(len, words)), np.int64)
+def windows_of(texts: list[bytes], tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The window (left, middle, right) of every token as one number, and the numbers of tokens and words of each text.
+
+    Words without an entry in ``tokens`` are spelled in bytes.
+    """
+    words, ends = _words_of(texts)
+    kinds, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+    own = np.fromiter((tokens.get(w, -1) for w in kinds), np.int64, len(kinds))
+    lengths = np.fromiter(map(len, kinds), np.int64, len(kinds))
+    sizes = np.where(own < 0, lengths, 1)
+    # The tokens of every different word, one word after the other.
+    starts, rare = np.cumsum(sizes) - sizes, own < 0
+    spelled = np.zeros(sizes.sum(), np.int64)
+    spelled[starts[~rare]] = own[~rare]
+    spelled[_ranges(starts[rare], sizes[rare])] = np.frombuffer(b"".join([w for w, r in zip(kinds, rare.tolist(), strict=True) if r]), np.uint8)
+    spelled[starts[rare & (sizes > 0)]] += 256
+    row = spelled[_ranges(starts[place], sizes[place])]
+    upto = np.concatenate([[0], np.cumsum(sizes[place])])[ends]
+    left, right = np.full((2, len(row)), _EDGE)
+    left[1:], right[:-1] = row[:-1], row[1:]
+    left[upto[upto < len(row)]] = _EDGE
+    right[upto[upto > 0] - 1] = _EDGE
+    counts = np.concatenate([[0], np.cumsum(sizes[place] > 0)])[ends]
+    return (left << 2 * _BITS) | (row << _BITS) | right, np.diff(upto), np.diff(counts)
+
+
+def _numbered(words: list[bytes]) -> dict[bytes, int]:
+    return {word: i for i, word in enumerate(words, _WORDS)}
 
 
 def vocabulary(docs: DataFrame, text: str = "text") -> tuple[list[bytes], np.ndarray, int]:
@@ -77,22 +91,13 @@ def vocabulary(docs: DataFrame, text: str = "text") -> tuple[list[bytes], np.nda
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def batch_of() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()))], ["word", "n"])
-
         for batch in batches:
-            for value in raw_texts(batch, "_text"):
-                counts.update(value.lower().split())
-                if len(counts) > _COUNTED_WORDS:
-                    yield batch_of()
-                    counts.clear()
-        if counts:
-            yield batch_of()
+            words, _ = _words_of(raw_texts(batch, "_text"))
+            times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(times, pa.int64())], ["word", "n"])
 
-    counts = map_texts(docs.select(F.col(text).alias("_text")), "_text", "word binary, n long", count).groupBy("word")
-    counted = materialize(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= 1), "words")
+    counts = map_texts(docs.select(F.col(text).alias("_text")), "_text", "word binary, n long", count).where("word != X''").groupBy("word")
+    counted = materialize(counts.agg(F.sum("n").alias("n")), "words")
     total = counted.agg(F.sum("n")).first()[0] or 0
     own = counted.where(F.col("n") >= max(LEAST_COUNT, total**0.5 / ROOT_SHARE))
     found = own.orderBy(F.desc("n"), "word").limit(_MASK + 1 - _WORDS).toArrow()
@@ -107,7 +112,7 @@ def window_counts(docs: DataFrame, words: list[bytes], shards: int, text: str =
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, held = _Tokens(shared.value), []
+        tokens, held = _numbered(shared.value), []
 
         def batch_of() -> pa.RecordBatch:
             kinds, times = np.unique(np.concatenate(held), return_counts=True)
@@ -133,102 +138,118 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return mixed >> np.uint64(33)
 
 
-def _huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every leaf and inner node its parent (the root: -1), its side (1 or -1), and the log-odds of side 1 at inner nodes."""
-    leaves = len(counts)
-    up, side, odds = np.full(2 * leaves - 1, -1), np.ones(2 * leaves - 1, np.float32), np.zeros(leaves, np.float32)
-    heap = [(n, i) for i, n in enumerate(counts.tolist())]
-    heapq.heapify(heap)
-    for node in range(leaves, 2 * leaves - 1):
-        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
-        up[left] = up[right] = node
-        side[left] = -1
-        odds[node - leaves] = np.log(b / a)
-        heapq.heappush(heap, (a + b, node))
-    return up, side, odds
+def _exponentials(hidden: np.ndarray, weights: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unscaled probabilities of all outcomes in each row, their sums, and the log-probability of the ``own`` outcome."""
+    odds = hidden @ weights.T
+    if max(odds.max(), -odds.min()) > 60:
+        odds -= odds.max(axis=1, keepdims=True)
+    found = odds[np.arange(len(own)), own]
+    np.exp(odds, out=odds)
+    sums = odds @ np.ones(odds.shape[1], np.float32)
+    return odds, sums, found - np.log(sums)
+
+
+def _errors(hidden: np.ndarray, weights: np.ndarray, own: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """How far the probability of each outcome is from what was met, times the weight of the row."""
+    found, sums, _ = _exponentials(hidden, weights, own)
+    found *= (weight / sums)[:, None]
+    found[np.arange(len(own)), own] -= weight
+    return found
 
 
 @dataclass
 class WindowNetwork:
-    """Embeddings of the token on each side, and for each turn in the tree of tokens the weights of its log-odds."""
+    """Embeddings of the token on each side, and the weights of every token within its class and of every class."""
 
-    up: np.ndarray
-    side: np.ndarray
-    depth: np.ndarray
-    #: Rows of tokens on the left, on the right, and of inner nodes; the last column is the bias of a node.
+    #: The place of every token when the most frequent come first, and the places where classes start and end.
+    place: np.ndarray
+    bounds: np.ndarray
+    #: Rows of tokens on the left, on the right, of places, and of classes; the last column is the bias of the latter two.
     rows: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, dim: int = 24, seed: int = 0) -> WindowNetwork:
+    def untrained(cls, counts: np.ndarray, dim: int = 15, seed: int = 0) -> WindowNetwork:
         """A network that predicts every token as often as ``counts`` says, whatever its neighbours."""
-        up, side, odds = _huffman(counts)
-        depth = np.zeros(len(up), np.int32)
-        for node in range(len(up) - 2, -1, -1):
-            depth[node] = depth[up[node]] + 1
-        rows = np.zeros((3 * len(counts), dim + 1), np.float32)
-        rows[: 2 * len(counts), :dim] = np.random.default_rng(seed).normal(0, 0.3, (2 * len(counts), dim))
-        rows[2 * len(counts) :, dim] = odds
-        return cls(up, side, depth, rows)
+        tokens, order = len(counts), np.argsort(-counts, kind="stable")
+        place = np.zeros(tokens, np.int64)
+        place[order] = np.arange(tokens)
+        # Classes of equal sums of square roots make the mean cost of a token smallest.
+        upto, classes = np.cumsum(np.sqrt(counts[order])), 1 + int(tokens**0.5 / 2)
+        cuts = np.searchsorted(upto, upto[-1] * np.arange(1, classes) / classes)
+        bounds = np.unique(np.concatenate([[0], cuts, [tokens]]))
+        rows = np.zeros((3 * tokens + len(bounds) - 1, dim + 1), np.float32)
+        rows[: 2 * tokens, :dim] = np.random.default_rng(seed).normal(0, 0.3, (2 * tokens, dim))
+        sums = np.add.reduceat(counts[order], bounds[:-1])
+        rows[2 * tokens : 3 * tokens, dim] = np.log(counts[order] / np.repeat(sums, np.diff(bounds)))
+        rows[3 * tokens :, dim] = np.log(sums / sums.sum())
+        return cls(place, bounds, rows)
 
     @property
     def tokens(self) -> int:
-        return len(self.rows) // 3
+        return len(self.place)
 
     def _hidden(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         hidden = np.tanh(self.rows[left] + self.rows[self.tokens + right])
         hidden[:, -1] = 1
         return hidden
 
-    def _turns(self, middle: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows of the nodes above the tokens, level by level, the sides taken and their log-odds; deepest tokens come first."""
-        deep, node = self.depth[middle], middle
-        for level in range(int(deep[0]) if len(deep) else 0):
-            node = node[: np.searchsorted(-deep, -level, side="left")]
-            side, node = self.side[node], self.up[node]
-            at = node + self.tokens
-            yield at, side, side * np.einsum("ij,ij->i", hidden[: len(at)], self.rows[at])
+    def _classes(self, places: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+        """The class of each of the sorted ``places``; for each class met its part of them, its rows, and the places within it."""
+        own = np.searchsorted(self.bounds, places, side="right") - 1
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        within, first = places - self.bounds[own], 2 * self.tokens
+        edges = zip(starts.tolist(), [*starts[1:].tolist(), len(own)], own[starts].tolist(), strict=True)
+        return own, [(slice(a, b), slice(first + self.bounds[c], first + self.bounds[c + 1]), within[a:b]) for a, b, c in edges]
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log-probability of every window's middle token."""
         found = np.zeros(len(windows), np.float32)
+        left, middle, right = _split(windows)
+        places = self.place[middle]
+        order = np.argsort(places)
         for at in range(0, len(windows), _ROWS_AT_ONCE):
-            left, middle, right = _split(windows[at : at + _ROWS_AT_ONCE])
-            order = np.argsort(-self.depth[middle], kind="stable")
-            part = np.zeros(len(order), np.float32)
-            for rows, _, odds in self._turns(middle[order], self._hidden(left[order], right[order])):
-                part[: len(rows)] -= np.logaddexp(0, -odds)
-            found[at + order] = part
+            part = order[at : at + _ROWS_AT_ONCE]
+            hidden = self._hidden(left[part], right[part])
+            own, classes = self._classes(places[part])
+            total = _exponentials(hidden, self.rows[3 * self.tokens :], own)[2]
+            for some, rows, within in classes:
+                total[some] += _exponentials(hidden[some], self.rows[rows], within)[2]
+            found[part] = total
         return found
 
-    def train(self, windows: np.ndarray, times: np.ndarray, rate: float = 0.03, batch: int = 2048, seed: int = 0) -> np.ndarray:
+    def train(self, windows: np.ndarray, times: np.ndarray, rate: float = 0.1, batch: int = 8192, seed: int = 0) -> np.ndarray:
         """Meet every window in random order, weighted by how often it occurs; returns how often each row was met."""
         visits = -(-times // _WEIGHT)
         drawn = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(windows), dtype=np.int32), visits))
         weights = (times / visits).astype(np.float32)
         met, squares = np.zeros(len(self.rows), np.float32), np.full(len(self.rows), 0.1, np.float32)
+        top = slice(3 * self.tokens, len(self.rows))
 
-        def step(rows: np.ndarray, change: np.ndarray) -> None:
-            rows, place, count = np.unique(rows, return_inverse=True, return_counts=True)
-            total = np.column_stack([np.bincount(place, weights=c) for c in change.T]).astype(np.float32)
+        def step(rows: np.ndarray | slice, change: np.ndarray, count: np.ndarray | int) -> None:
             met[rows] += count
-            squares[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-            self.rows[rows] -= rate * (1 - at / len(drawn)) * total / np.sqrt(squares[rows])[:, None]
+            squares[rows] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+            self.rows[rows] -= (rate * (1 - at / len(drawn)) / np.sqrt(squares[rows]))[:, None] * change
 
         for at in range(0, len(drawn), batch):
-            own = drawn[at : at + batch]
-            left, middle, right = _split(windows[own])
-            order = np.argsort(-self.depth[middle], kind="stable")
-            left, middle, right, weight = left[order], middle[order], right[order], weights[own[order]]
+            chosen = drawn[at : at + batch]
+            left, middle, right = _split(windows[chosen])
+            places = self.place[middle]
+            order = np.argsort(places)
+            left, right, weight = left[order], right[order], weights[chosen[order]]
             hidden = self._hidden(left, right)
-            back, nodes, changes = np.zeros_like(hidden), [], []
-            for rows, side, odds in self._turns(middle, hidden):
-                error = -side * weight[: len(rows)] / (1 + np.exp(np.minimum(odds, 80)))
-                back[: len(rows)] += error[:, None] * self.rows[rows]
-                nodes.append(rows)
-                changes.append(error[:, None] * hidden[: len(rows)])
+            own, classes = self._classes(places[order])
+            errors = _errors(hidden, self.rows[top], own, weight)
+            back = errors @ self.rows[top]
+            step(top, errors.T @ hidden, len(own))
+            for some, rows, within in classes:
+                errors = _errors(hidden[some], self.rows[rows], within, weight[some])
+                back[some] += errors @ self.rows[rows]
+                step(rows, errors.T @ hidden[some], len(within))
             back *= 1 - hidden**2
-            step(np.concatenate(nodes), np.concatenate(changes))
-            step(np.concatenate([left, self.tokens + right]), np.concatenate([back, back]))
+            for side in (left, self.tokens + right):
+                order = np.argsort(side)
+                starts = np.flatnonzero(np.diff(side[order], prepend=-1))
+                step(side[order[starts]], np.add.reduceat(back[order], starts), np.diff(starts, append=len(order)))
         return met
 
 
@@ -251,7 +272,7 @@ def train_network(counted: DataFrame, network: WindowNetwork) -> WindowNetwork:
         windows, times = windows[first], np.add.reduceat(times, first)
         del order, first
         start = shared.value
-        own = WindowNetwork(start.up, start.side, start.depth, start.rows.copy())
+        own = WindowNetwork(start.place, start.bounds, start.rows.copy())
         met = own.train(windows, times)
         rows = np.flatnonzero(met)
         cuts = [r for r in np.split(rows, np.flatnonzero(np.diff(rows // _BLOCK_ROWS)) + 1) if len(r)]
@@ -280,7 +301,7 @@ def train_network(counted: DataFrame, network: WindowNetwork) -> WindowNetwork:
     for block, change in parts.groupBy("block").applyInArrow(average, "block long, change binary").toLocalIterator():
         own = rows[block * _BLOCK_ROWS : (block + 1) * _BLOCK_ROWS]
         own += np.frombuffer(change, np.float32).reshape(-1, width)[: len(own)]
-    return WindowNetwork(network.up, network.side, network.depth, rows)
+    return WindowNetwork(network.place, network.bounds, rows)
 
 
 @dataclass
@@ -292,7 +313,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Learn from every token of ``docs``; without any word all bytes stay equally likely."""
     words, counts, total = vocabulary(docs, text)
-    # Spelled words have some five bytes; their turns in the tree are learned like all others.
+    # Spelled words have some five bytes; their bytes are learned like all other tokens.
     spelled = 1 + 5 * (total - int(counts.sum())) / 512
     # The edge of a text is never predicted.
     network = WindowNetwork.untrained(np.concatenate([np.full(_EDGE, spelled), [1e-9], counts]))
@@ -309,11 +330,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text", k
     are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    held: list[_Tokens] = []
+    held: list[dict[bytes, int]] = []
 
     def score(texts: list[bytes]) -> list:
         if not held:
-            held.append(_Tokens(shared.value.words))
+            held.append(_numbered(shared.value.words))
         windows, sizes, words = windows_of(texts, held[0])
         kinds, place = np.unique(windows, return_inverse=True)
         upto = np.concatenate([[0.0], np.cumsum(shared.value.network.log_probabilities(kinds)[place], dtype=np.float64)])

@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 import time
 
@@ -120,3 +121,32 @@ def test_the_vocabulary_grows_and_rare_words_differ(spark):
     rare = spark.createDataFrame([(1, "w1x quarting w2x"), (2, "w1x bemoling w2x")], "doc_id long, text string")
     first, second = (r.log_likelihood for r in lm_scoring.score_documents(rare, large).orderBy("doc_id").collect())
     assert first != second
+
+
+def test_scores_equal_a_plain_loop(spark):
+    texts = ["to be  or\tNot to be", None, "", " be\x0b", "o", "\x1c café to", "to be or Not to be"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm_scoring.train_language_model(docs)
+    net, edge = model.network, 512
+    known = {w: 513 + i for i, w in enumerate(model.words)}
+    assert b"to" in known and b"o" not in known
+
+    def log_softmax(hidden, rows, own):
+        odds = [float(np.dot(hidden, r)) for r in rows.astype(float)]
+        return odds[own] - math.log(sum(map(math.exp, odds)))
+
+    for row in lm_scoring.score_documents(docs, model).collect():
+        row_tokens = [edge]
+        for word in (row.text or "").encode().lower().split():
+            row_tokens += [known[word]] if word in known else [word[0] + 256, *word[1:]]
+        row_tokens.append(edge)
+        total = 0.0
+        for left, middle, right in zip(row_tokens, row_tokens[1:-1], row_tokens[2:], strict=False):
+            hidden = np.tanh(net.rows[left].astype(float) + net.rows[net.tokens + right])
+            hidden[-1] = 1
+            place = int(net.place[middle])
+            own = max(c for c, first in enumerate(net.bounds[:-1]) if first <= place)
+            first, last = int(net.bounds[own]), int(net.bounds[own + 1])
+            total += log_softmax(hidden, net.rows[3 * net.tokens :], own)
+            total += log_softmax(hidden, net.rows[2 * net.tokens + first : 2 * net.tokens + last], place - first)
+        assert abs(total - row.log_likelihood) < 1e-3 * max(1, len(row_tokens))
