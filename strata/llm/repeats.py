@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.common import map_texts, raw_texts
+from strata.llm.common import join_groups, map_texts, raw_texts
 from strata.llm.run_length_index import longest_matches
 from strata.operators.ranking import materialize
 
@@ -210,8 +210,9 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     ``rows`` holds ``_row`` (the key of a text) and ``_text``.  Rows of equal key are copies of each other.
     """
     table = materialize(_segment_table(rows, length), "segments")
-    repeated = table.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    shared = materialize(table.join(repeated, "anchor"), "shared-segments")
+    repeated = materialize(table.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "repeated-anchors")
+    # A line found in a large part of all documents gives as many segments of one anchor; those aren't gathered in one task.
+    shared = materialize(join_groups(table, repeated, ["anchor"], "_n").drop("_n"), "shared-segments")
     place = F.min(F.struct("row", "start", "stop")).alias("_at")
     distinct = shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), place)
     distinct = distinct.select("anchor", "content", "copies", "_at.*")
