@@ -8,7 +8,7 @@ from strata import schemas
 from strata.queries.audit import write_batches_then_retry_last
 from strata.queries.silver import stage_by_batch
 from strata.sources import fs
-from strata.sources.tables import read_table
+from strata.sources.tables import read_partitions, read_table
 
 
 def _bronze(spark, batches=3, tasks=4):
@@ -34,3 +34,11 @@ def test_staging_leaves_one_file_for_a_small_batch(spark, workdir):
 def test_each_batch_is_written_once_after_a_retry(spark, workdir):
     write_batches_then_retry_last(spark, _bronze(spark), f"{workdir}/bronze")
     assert sorted(read_table(spark, f"{workdir}/bronze", schemas.BRONZE_VERSIONS).collect()) == sorted(_bronze(spark).collect())
+
+
+def test_partitions_are_read_from_their_own_folders(spark, workdir):
+    stage_by_batch(_bronze(spark), f"{workdir}/staged")
+    found = read_partitions(spark, f"{workdir}/staged", schemas.BRONZE_VERSIONS, "batch_id", [2, 9, None])
+    assert {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()} == {"batch_id=2"}
+    assert {r["batch_id"] for r in found.collect()} == {2} and found.count() == 8
+    assert read_partitions(spark, f"{workdir}/staged", schemas.BRONZE_VERSIONS, "batch_id", [9]).isEmpty()
