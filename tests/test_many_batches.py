@@ -5,7 +5,7 @@ import glob
 import os
 
 from strata import schemas
-from strata.queries.audit import write_batches_then_retry_last
+from strata.queries.audit import append_batches, write_batches_then_retry_last
 from strata.queries.silver import stage_by_batch
 from strata.sources import fs
 from strata.sources.tables import read_partitions, read_table
@@ -42,3 +42,10 @@ def test_partitions_are_read_from_their_own_folders(spark, workdir):
     assert {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()} == {"batch_id=2"}
     assert {r["batch_id"] for r in found.collect()} == {2} and found.count() == 8
     assert read_partitions(spark, f"{workdir}/staged", schemas.BRONZE_VERSIONS, "batch_id", [9]).isEmpty()
+
+
+def test_batches_appended_side_by_side_are_all_there(spark, workdir):
+    append_batches(_bronze(spark, batches=12), f"{workdir}/bronze")
+    append_batches(_bronze(spark, batches=12), f"{workdir}/bronze")
+    got = read_table(spark, f"{workdir}/bronze", schemas.BRONZE_VERSIONS)
+    assert sorted(got.collect()) == sorted(_bronze(spark, batches=12).collect() * 2)
