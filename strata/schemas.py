@@ -131,9 +131,6 @@ ACCOUNT_LATEST = nullable_schema(
     ("change_seq", LongType()),
     ("deleted", BooleanType()),
     ("country", StringType()),
-    ("was_customer", BooleanType()),
-    ("was_country", StringType()),
-    ("batch_id", LongType()),
 )
 
 SIGNUP_ATTEMPTS = nullable_schema(

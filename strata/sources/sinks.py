@@ -11,6 +11,8 @@ Three write disciplines cover every layer:
   stopped write leaves an uncommitted folder that no reader sees.
 * :func:`merge_table` changes a table that is split into parts by its key, and
   writes only the parts that hold changed keys.
+* :func:`add_changes` puts changed rows beside such a table, for changes that
+  are much smaller than it is.
 
 Superseded versions can still be read and restored until they expire.  Their
 files stay: :func:`unused_folders` names those that no readable version needs,
@@ -33,6 +35,8 @@ from strata.sources.tables import COMMITS, VERSION_FOLDER, commit_of, committed_
 #: Parts of a table kept by merges; more parts make a merge of few keys cheaper.
 MERGE_PARTS = 16
 _PART = "_part"
+#: Tasks that write many small partitions side by side.
+WRITERS = 32
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -73,15 +77,26 @@ def _new_folder(version: int) -> str:
     return f"v{version:09d}-{uuid.uuid4().hex[:12]}"
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", tag: object = None) -> int:
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", tag: object = None, in_turn: tuple[str, Sequence] | None = None) -> int:
     """Publish ``df`` as the new contents of a versioned table and return the version number.
 
     ``tag`` is stored with the commit (for example the bronze batch the table
     was built from) so a job can tell whether it has already published a state.
+    ``in_turn`` names a column and its values: ``df`` then holds one state of the table for each value.  They are written
+    together and published one after the other, each as a version of its own with the value as its tag.
     """
     spark = df.sparkSession
     version = next_version(spark, path)
     folder = _new_folder(version)
+    if in_turn is not None:
+        column, tags = in_turn
+        rows = df.withColumnRenamed(column, _PART).repartition(min(len(tags), WRITERS), _PART)
+        rows.write.format(fmt).mode("errorifexists").partitionBy(_PART).save(f"{path}/{folder}")
+        filled = set(fs.list_names(spark, f"{path}/{folder}"))
+        for number, own in enumerate(tags, version):
+            held = [f"{folder}/{_PART}={own}"] if f"{_PART}={own}" in filled else []
+            commit_version(spark, path, number, {"folders": held, "tag": own, "format": fmt})
+        return version + len(tags) - 1
     df.write.format(fmt).mode("errorifexists").save(f"{path}/{folder}")
     return commit_version(spark, path, version, {"dir": folder, "tag": tag, "format": fmt})
 
@@ -104,8 +119,9 @@ def merge_table(
     """
     spark = changes.sparkSession
     commit = latest_commit(spark, path) or {"parts": {}}
-    split = "parts" in commit
-    count = commit.get("count", parts) if split else parts
+    # Changes that were only added can belong to any part.
+    split = "parts" in commit and "latest" not in commit
+    count = commit.get("count", parts)
     part = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
     touched = [str(r[0]) for r in changes.select(part).distinct().collect()] if split else []
     kept = {p: folder for p, folder in commit["parts"].items() if p not in touched} if split else {}
@@ -126,15 +142,30 @@ def merge_table(
     return commit_version(spark, path, version, {"parts": kept, "count": count, "tag": tag, "format": fmt})
 
 
+def add_changes(changes: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], tag: object = None) -> int:
+    """Add changed rows to a versioned table in one step without rewriting it; the next merge takes them in.
+
+    Until then readers pick the last row in ``order`` for each of the ``keys``.
+    """
+    spark = changes.sparkSession
+    commit = latest_commit(spark, path)
+    version = commit.pop("version") + 1
+    folder = _new_folder(version)
+    changes.write.format(commit["format"]).mode("errorifexists").save(f"{path}/{folder}")
+    added = {"changes": [*commit.get("changes", []), folder], "latest": [list(keys), list(order)], "tag": tag}
+    return commit_version(spark, path, version, commit | added)
+
+
 def extend_table(df: DataFrame, path: str, fmt: str = "parquet", tag: object = None) -> int:
     """Add rows to a versioned table in one step: readers see all of them or none."""
     spark = df.sparkSession
     commit = latest_commit(spark, path) or {"folders": []}
     held = commit.get("folders") or list(commit.get("parts", {}).values()) or ([commit["dir"]] if "dir" in commit else [])
+    held, rule = [*held, *commit.get("changes", [])], {"latest": commit["latest"]} if "latest" in commit else {}
     version = next_version(spark, path)
     fmt, folder = commit.get("format", fmt), _new_folder(version)
     df.write.format(fmt).mode("errorifexists").save(f"{path}/{folder}")
-    return commit_version(spark, path, version, {"folders": [*held, folder], "tag": tag, "format": fmt})
+    return commit_version(spark, path, version, {"folders": [*held, folder], "tag": tag, "format": fmt} | rule)
 
 
 def restore_version(spark: SparkSession, path: str, version: int) -> int:

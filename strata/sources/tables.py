@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.versions import latest_per_key
 from strata.sources import fs
 
 COMMITS = "_commits"
@@ -38,6 +39,8 @@ class Location:
     fmt: str
     #: Where partitions written since the table was moved to another format go.
     added: str | None = None
+    #: Keys and order of a table with changes that no merge has taken in yet: of the rows of a key only the last counts.
+    latest: tuple[list[str], list[str]] | None = None
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
@@ -74,9 +77,10 @@ def locate(spark: SparkSession, path: str, fmt: str = "parquet", version: int |
     commit = latest_commit(spark, path) if version is None else commit_of(spark, path, version)
     if commit is None:
         return None if is_versioned(spark, path) else Location([path], fmt)
-    folders = list(commit["parts"].values()) if "parts" in commit else commit.get("folders") or [commit["dir"]]
+    folders = list(commit["parts"].values()) if "parts" in commit else commit["folders"] if "folders" in commit else [commit["dir"]]
     added = commit.get("added")
-    return Location([f"{path}/{f}" for f in folders], commit.get("format", fmt), added and f"{path}/{added}")
+    folders = [f"{path}/{f}" for f in [*folders, *commit.get("changes", [])]]
+    return Location(folders, commit.get("format", fmt), added and f"{path}/{added}", commit.get("latest"))
 
 
 def read_table(
@@ -97,7 +101,7 @@ def read_table(
         reader = spark.read.format(found.fmt)
         return reader.load(folders) if schema is None else reader.schema(schema).load(folders).select(*schema.fieldNames())
 
-    rows = read(found.folders)
+    rows = latest_per_key(read(found.folders), *found.latest) if found.latest else read(found.folders)
     return rows.unionByName(read([found.added])) if found.added and fs.exists(spark, found.added) else rows
 
 

@@ -3,12 +3,15 @@
 import datetime as dt
 import glob
 import os
+import random
 
 from strata import schemas
+from strata.plans.flows import apply_batches, read_flows
+from strata.plans.layout import Layout
 from strata.queries.audit import append_batches, write_batches_then_retry_last
-from strata.queries.silver import stage_by_batch
+from strata.queries.silver import stage_by_batch, waiting_batches
 from strata.sources import fs
-from strata.sources.tables import read_partitions, read_table
+from strata.sources.tables import committed_versions, read_partitions, read_table
 
 
 def _bronze(spark, batches=3, tasks=4):
@@ -49,3 +52,28 @@ def test_batches_appended_side_by_side_are_all_there(spark, workdir):
     append_batches(_bronze(spark, batches=12), f"{workdir}/bronze")
     got = read_table(spark, f"{workdir}/bronze", schemas.BRONZE_VERSIONS)
     assert sorted(got.collect()) == sorted(_bronze(spark, batches=12).collect() * 2)
+
+
+def test_waiting_batches_are_merged_in_few_groups(spark):
+    groups = waiting_batches(_bronze(spark, batches=24))
+    assert [b for g in groups for b in g] == list(range(1, 25)) and groups[:2] == [[1], [2]]
+    assert len(groups) <= 6
+
+
+def test_flows_of_batches_applied_together_are_those_of_single_batches(spark, workdir):
+    """Made-up accounts that join, move, close and come back."""
+    rng = random.Random(3)
+    at = [None, *[dt.datetime(2025, 1, d) for d in range(1, 9)]]
+    rows = [(rng.randint(1, 15), "n", "e", rng.choice(["DE", "FR", None]), rng.choice(at), s, rng.randint(1, 6)) for s in range(90)]
+    versions = spark.createDataFrame(rows, schemas.BRONZE_VERSIONS)
+    markers = spark.createDataFrame([(100 + s, rng.randint(1, 17), rng.choice(at[1:]), rng.randint(1, 6)) for s in range(15)], schemas.ACCOUNT_DELETIONS)
+    one, all_at_once = Layout(f"{workdir}/one"), Layout(f"{workdir}/all")
+    for batch in range(1, 7):
+        apply_batches(spark, one, [batch], versions.where(f"batch_id = {batch}"), markers.where(f"batch_id = {batch}"))
+    for _ in range(2):
+        apply_batches(spark, all_at_once, range(1, 7), versions, markers)
+    assert sorted(map(repr, read_flows(spark, one).collect())) == sorted(map(repr, read_flows(spark, all_at_once).collect()))
+    assert committed_versions(spark, all_at_once.gold) == list(range(1, 7))
+    for batch in range(1, 7):
+        single, together = (read_table(spark, x.gold, schemas.GOLD_COUNTRY, version=batch) for x in (one, all_at_once))
+        assert sorted(map(repr, single.collect())) == sorted(map(repr, together.collect()))
