@@ -9,9 +9,11 @@ from strata import schemas
 from strata.plans.flows import apply_batches, read_flows
 from strata.plans.layout import Layout
 from strata.queries.audit import append_batches, write_batches_then_retry_last
+from strata.operators.versions import MERGE_ORDER, latest_per_key
 from strata.queries.silver import stage_by_batch, waiting_batches
 from strata.sources import fs
 from strata.sources.tables import committed_versions, read_partitions, read_table
+from strata.streaming.bronze import _recounted
 
 
 def _bronze(spark, batches=3, tasks=4):
@@ -77,3 +79,19 @@ def test_flows_of_batches_applied_together_are_those_of_single_batches(spark, wo
     for batch in range(1, 7):
         single, together = (read_table(spark, x.gold, schemas.GOLD_COUNTRY, version=batch) for x in (one, all_at_once))
         assert sorted(map(repr, single.collect())) == sorted(map(repr, together.collect()))
+
+
+def test_gold_follows_the_changed_accounts_in_one_pass(spark):
+    """Made-up accounts; of some, several rows wait beside silver, and some changes are stale, repeated or without a time."""
+    rng = random.Random(5)
+    at = [None, *[dt.datetime(2025, 1, d) for d in range(1, 6)]]
+    rows = [(rng.randint(1, 20), "n", "e", rng.choice(["DE", "FR", None]), rng.choice(at), s, s // 30) for s in range(90)]
+    held, changes = (spark.createDataFrame(r, schemas.BRONZE_VERSIONS) for r in (rows[:60], rows[60:] + rows[60:65]))
+
+    def counts(versions):
+        return latest_per_key(versions, ["id"], MERGE_ORDER).groupBy("country").count().toDF("country", "customers")
+
+    gold = _recounted(counts(held), held, changes, MERGE_ORDER)
+    assert sorted(map(repr, gold.collect())) == sorted(map(repr, counts(held.unionByName(changes)).collect()))
+    # Ranking silver first, and again with the changes, cost most of a small micro-batch's time.
+    assert "Window" not in _recounted(spark.createDataFrame([], schemas.GOLD_COUNTRY), held, changes, MERGE_ORDER)._jdf.queryExecution().toString()
