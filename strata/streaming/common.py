@@ -26,9 +26,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 NEVER = "36500d"
 
 
-def every_file(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
-    """Let a file stream take every file once, however late it arrives."""
+def every_file(reader: DataStreamReader, max_files_per_trigger: int | None, max_bytes_per_trigger: int | None = None) -> DataStreamReader:
+    """Let a file stream take every file once, however late it arrives; a micro-batch is bounded by files or by bytes."""
     reader = reader.option("maxFileAge", NEVER)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
 
 

@@ -26,8 +26,8 @@ LANDED_WITH_EPOCH = StructType([*schemas.LANDED_ACCOUNTS.fields, StructField(EPO
 QUARANTINE_WITH_EPOCH = StructType([*schemas.LANDING_QUARANTINE.fields, StructField(EPOCH, LongType())])
 
 
-def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    raw = every_file(landing_reader(spark, streaming=True), max_files_per_trigger).load(landing_root)
+def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    raw = every_file(landing_reader(spark, streaming=True), max_files_per_trigger, max_bytes_per_trigger).load(landing_root)
     return raw.select(
         F.col("value").alias("payload"),
         F.col("_metadata.file_path").alias("_path"),
@@ -61,10 +61,15 @@ def run_landing_ingest(
     quarantine_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
-    """Ingest every landing file not yet processed, then stop."""
+    """Ingest every landing file not yet processed, then stop.
+
+    Landing files are often small and many.  A bound in bytes then keeps micro-batches as large as the cluster can use,
+    while a bound in files makes their number, and what each costs beside its rows, grow with the files.
+    """
     root_uri = fs.qualify(spark, landing_root)
-    writer = landing_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(
+    writer = landing_stream(spark, landing_root, max_files_per_trigger, max_bytes_per_trigger).writeStream.foreachBatch(
         _split_lines(root_uri, bronze_path, quarantine_path, checkpoint)
     )
     run_available(writer, checkpoint)

@@ -114,3 +114,13 @@ def test_redeliveries_compare_with_their_originals(spark, workdir):
         "landing/a/x-2.r1.json": ("landing/a/x-2.json", 1, 0, False),
         "landing/a/x-3.r2.json": ("landing/a/x-3.json", None, 0, False),
     }
+
+
+def test_many_small_files_share_a_micro_batch(spark, workdir):
+    """Made-up landing files, far smaller together than the bound in bytes."""
+    root, bronze, bad, ck = (os.path.join(workdir, n) for n in ("in", "bronze", "bad", "ck"))
+    write_files(root, {f"landing/d{i % 3}/f{i}.json": [f'{{"id":{i}}}', "broken"] for i in range(12)})
+    run_landing_ingest(spark, root, bronze, bad, ck, max_bytes_per_trigger=10_000)
+    assert sorted(r["id"] for r in read_landed(spark, bronze).collect()) == list(range(12))
+    assert read_landing_quarantine(spark, bad).count() == 12
+    assert [n for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit()] == ["0"]
