@@ -124,3 +124,13 @@ def test_many_small_files_share_a_micro_batch(spark, workdir):
     assert sorted(r["id"] for r in read_landed(spark, bronze).collect()) == list(range(12))
     assert read_landing_quarantine(spark, bad).count() == 12
     assert [n for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit()] == ["0"]
+
+
+def test_micro_batches_bounded_in_bytes_take_every_file_once(spark, workdir):
+    """Made-up landing files, of which two fit a micro-batch, and one that is larger than the bound."""
+    root, bronze, bad, ck = (os.path.join(workdir, n) for n in ("in", "bronze", "bad", "ck"))
+    write_files(root, {f"f{i}.json": [f'{{"id":{i}}}'] * (30 if i == 4 else 4) for i in range(7)})
+    run_landing_ingest(spark, root, bronze, bad, ck, max_bytes_per_trigger=90)
+    got = sorted((r["id"], r["line_no"]) for r in read_landed(spark, bronze).collect())
+    assert got == [(i, n) for i in range(7) for n in range(1, 31 if i == 4 else 5)]
+    assert len([n for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit()]) > 2
