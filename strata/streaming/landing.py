@@ -20,7 +20,7 @@ from strata.functions.landing import parse_payload
 from strata.sources import fs
 from strata.sources.landing import landing_reader, number_lines
 from strata.sources.tables import read_table_or_empty
-from strata.streaming.common import EPOCH, every_file, run_available, write_epoch
+from strata.streaming.common import EPOCH, every_file, few_listing_tasks, run_available, write_epoch
 
 LANDED_WITH_EPOCH = StructType([*schemas.LANDED_ACCOUNTS.fields, StructField(EPOCH, LongType())])
 QUARANTINE_WITH_EPOCH = StructType([*schemas.LANDING_QUARANTINE.fields, StructField(EPOCH, LongType())])
@@ -69,10 +69,11 @@ def run_landing_ingest(
     while a bound in files makes their number, and what each costs beside its rows, grow with the files.
     """
     root_uri = fs.qualify(spark, landing_root)
-    writer = landing_stream(spark, landing_root, max_files_per_trigger, max_bytes_per_trigger).writeStream.foreachBatch(
-        _split_lines(root_uri, bronze_path, quarantine_path, checkpoint)
-    )
-    run_available(writer, checkpoint)
+    with few_listing_tasks(spark):
+        writer = landing_stream(spark, landing_root, max_files_per_trigger, max_bytes_per_trigger).writeStream.foreachBatch(
+            _split_lines(root_uri, bronze_path, quarantine_path, checkpoint)
+        )
+        run_available(writer, checkpoint)
 
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.landing import parse_payload
 from strata.sources.landing import read_landing_lines
+from strata.streaming import landing as landing_stream
+from strata.streaming.common import LISTING_TASKS
 from strata.streaming.landing import read_landed, read_landing_quarantine, run_landing_ingest
 
 # Made-up landing lines covering each validity rule.
@@ -134,3 +136,14 @@ def test_micro_batches_bounded_in_bytes_take_every_file_once(spark, workdir):
     got = sorted((r["id"], r["line_no"]) for r in read_landed(spark, bronze).collect())
     assert got == [(i, n) for i in range(7) for n in range(1, 31 if i == 4 else 5)]
     assert len([n for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit()]) > 2
+
+
+def test_files_are_looked_up_by_few_tasks(spark, workdir, monkeypatch):
+    root, bronze, bad, ck = (os.path.join(workdir, n) for n in ("in", "bronze", "bad", "ck"))
+    write_files(root, {"f.json": ['{"id":1}']})
+    seen, before = [], spark.conf.get(LISTING_TASKS)
+    write = landing_stream.write_epoch
+    monkeypatch.setattr(landing_stream, "write_epoch", lambda b, *a: (seen.append(b.sparkSession.conf.get(LISTING_TASKS)), write(b, *a)))
+    run_landing_ingest(spark, root, bronze, bad, ck)
+    assert set(seen) == {str(4 * spark.sparkContext.defaultParallelism)}
+    assert spark.conf.get(LISTING_TASKS) == before
