@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from strata.operators.versions import latest_per_key
 from strata.sources import fs
 from strata.sources.sinks import write_partitions
-from strata.sources.tables import read_table_or_empty
 
 # Columns holding the stream and its micro-batch in tables written by foreachBatch: numbers of
 # micro-batches start anew with every checkpoint, so only both together name a write.
@@ -50,6 +48,8 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Counting the rows of a store would read every key once more before it is written.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -72,14 +72,7 @@ def write_epoch(batch: DataFrame, path: str, checkpoint: str, epoch_id: int) ->
 
 
 def refuse_other_streams(spark: SparkSession, path: str, checkpoint: str) -> None:
-    """Fail if ``path`` holds another stream's output, for tables where a later micro-batch replaces an earlier one's rows."""
+    """Fail if ``path`` holds another stream's output, for tables whose readers add up all micro-batches."""
     own = f"{STREAM}={stream_id(spark, checkpoint)}"
     if others := [n for n in fs.list_names(spark, path) if n.startswith(f"{STREAM}=") and n != own]:
         raise ValueError(f"{path} holds totals of another stream: {others[0]}")
-
-
-def latest_per_epoch(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """For an update-mode output stored per micro-batch, the newest row of every key."""
-    rows = read_table_or_empty(spark, path, schema)
-    columns = [c for c in schema.fieldNames() if c != EPOCH]
-    return latest_per_key(rows, keys, [EPOCH]).select(*columns)

@@ -121,3 +121,13 @@ def test_future_stamped_event_does_not_drop_on_time_events(spark, workdir):
     run_hourly(spark, src, os.path.join(workdir, "out"), os.path.join(workdir, "ck"))
     got = {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, os.path.join(workdir, "out")).collect()}
     assert got == {(t(31, 0), "seats"): 1, (t(1, 1), "seats"): 1, (t(1, 3), "seats"): 1}
+
+
+def test_hourly_totals_add_up_over_micro_batches_without_a_state_of_their_own(spark, workdir):
+    src, out, ck = (os.path.join(workdir, n) for n in ("src", "out", "ck"))
+    # Made-up events of one hour in three files; doubles would add up to 0.30000000000000004.
+    for i in (1, 2, 3):
+        write_usage(spark, src, [(i, 10, t(1, 1), "seats", 0.1, t(1, 2)), (1, 10, t(1, 1), "seats", 0.1, t(1, 2))][: 1 + (i == 3)], i)
+    run_hourly(spark, src, out, ck)
+    assert [tuple(r) for r in read_hourly(spark, out).collect()] == [(t(1, 1), "seats", 3, 0.3)]
+    assert [n for n in os.listdir(os.path.join(ck, "state")) if n.isdigit()] == ["0"]
