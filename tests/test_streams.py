@@ -131,3 +131,12 @@ def test_hourly_totals_add_up_over_micro_batches_without_a_state_of_their_own(sp
     run_hourly(spark, src, out, ck)
     assert [tuple(r) for r in read_hourly(spark, out).collect()] == [(t(1, 1), "seats", 3, 0.3)]
     assert [n for n in os.listdir(os.path.join(ck, "state")) if n.isdigit()] == ["0"]
+
+
+def test_watermarked_totals_keep_only_the_state_of_seen_events(spark, workdir):
+    src, out, ck = (os.path.join(workdir, n) for n in ("src", "out", "ck"))
+    write_usage(spark, src, USAGE[:4], 1)
+    write_usage(spark, src, USAGE[4:], 2)
+    run_hourly(spark, src, out, ck, max_delay=None, watermark="1000 days")
+    assert {(r["window_start"], r["metric"]): r["events"] for r in read_hourly(spark, out).collect()}[t(1, 1), "api_calls"] == 3
+    assert [n for n in os.listdir(os.path.join(ck, "state")) if n.isdigit()] == ["0"]
