@@ -10,6 +10,7 @@ scoring whole texts costs little more than splitting them.
 from __future__ import annotations
 
 import itertools
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -183,35 +184,50 @@ def train(
 LEAST_ROWS = 60
 
 
+def _learn(counted: pa.Table, classes: list | None, bits: int) -> tuple[SubwordModel, np.ndarray, np.ndarray]:
+    """Train on four fifths of the counted documents; the logits and class numbers of the others come with the model."""
+    counted = counted.sort_by([("key", "ascending"), ("content", "ascending")])
+    names = counted["label"].to_pylist()
+    classes = sorted(set(names)) if classes is None else [str(c) for c in classes]
+    usable = [i for i, name in enumerate(names) if name in set(classes)]
+    documents = [(counted["features"][i].values.to_numpy().astype(np.int64), counted["shares"][i].values.to_numpy()) for i in usable]
+    labels = np.array([classes.index(names[i]) for i in usable], np.int64)
+    held = np.arange(len(usable)) % 5 == 4
+    model = train([d for d, h in zip(documents, held, strict=True) if not h], labels[~held], classes, bits)
+    logits = [shares @ model.table[found] + model.bias for (found, shares), h in zip(documents, held, strict=True) if h]
+    return model, np.array(logits, np.float64).reshape(len(logits), len(classes)), labels[held]
+
+
 def fit(
     labelled: DataFrame, label: str, classes: list | None, rows: int, key: str = "doc_id", text: str = "text", bits: int = 16
 ) -> tuple[SubwordModel, np.ndarray, np.ndarray]:
     """Train on about ``rows`` labelled documents, chosen by the hash of ``key`` (all, if there are fewer).
 
-    Features are counted in Spark tasks over whole texts; only the counts of the sample reach the
-    driver.  A fifth of the sample is held out of training: its logits and class numbers are returned for
-    calibration.  ``classes`` are the labels to tell apart, by default all there are; then at least about
-    ``LEAST_ROWS`` documents of each are in the sample, however rare it is.
+    Features are counted in Spark tasks over whole texts.  The sample is bounded, so one more task trains on
+    its counts, and only the model reaches the driver.  A fifth of the sample is held out of training: its
+    logits and class numbers are returned for calibration.  ``classes`` are the labels to tell apart, by
+    default all there are; then at least about ``LEAST_ROWS`` documents of each are in the sample, however
+    rare it is.
     """
     usable = labelled.select(key, text, label).where(F.col(label).isNotNull())
     sample = hashed_sample(usable, key, rows) if classes is not None else sample_every_label(usable, key, label, rows, LEAST_ROWS)
+    # Rows of equal key are in order of their content, so that the model doesn't depend on how rows arrive.
+    own = [("key", pa.int64()), ("content", pa.int64()), ("label", pa.string())]
+    schema = pa.schema([*own, ("features", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [document_features(x or "", bits) for x in batch.column("text").to_pylist()]
-            arrays = [batch.column("key"), batch.column("label")]
-            arrays += [pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in enumerate((pa.int32(), pa.float32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "label", "features", "shares"])
-
-    rows_in = sample.select(F.xxhash64(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
-    got = map_texts(rows_in, "text", "key long, label string, features array<int>, shares array<float>", count).toArrow()
-    got = got.sort_by([("key", "ascending")])
-    names = got["label"].to_pylist()
-    classes = sorted(set(names)) if classes is None else [str(c) for c in classes]
-    usable = [i for i, name in enumerate(names) if name in set(classes)]
-    documents = [(got["features"][i].values.to_numpy().astype(np.int64), got["shares"][i].values.to_numpy()) for i in usable]
-    labels = np.array([classes.index(names[i]) for i in usable], np.int64)
-    held = np.arange(len(usable)) % 5 == 4
-    model = train([d for d, h in zip(documents, held, strict=True) if not h], labels[~held], classes, bits)
-    logits = [shares @ model.table[found] + model.bias for (found, shares), h in zip(documents, held, strict=True) if h]
-    return model, np.array(logits, np.float64).reshape(len(logits), len(classes)), labels[held]
+            arrays = [batch.column(name) for name, _ in own]
+            arrays += [pa.array([f[i] for f in found], schema.types[len(own) + i]) for i in range(2)]
+            yield pa.RecordBatch.from_arrays(arrays, schema.names)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counted := list(batches):
+            yield pa.RecordBatch.from_pydict({"learned": [pickle.dumps(_learn(pa.Table.from_batches(counted), classes, bits))]})
+
+    hashes = [F.xxhash64(key).alias("key"), F.xxhash64(text, label).alias("content")]
+    rows_in = sample.select(*hashes, F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
+    counted = map_texts(rows_in, "text", "key long, content long, label string, features array<int>, shares array<float>", count)
+    learned = counted.repartition(1).mapInArrow(learn, "learned binary").first()
+    return pickle.loads(learned[0]) if learned else _learn(schema.empty_table(), classes, bits)

@@ -1,6 +1,6 @@
 import random
 
-from strata.llm import language_id, quality
+from strata.llm import language_id, quality, subword
 from tests.llm.texts import no_documents, odd_documents, prose
 
 
@@ -58,3 +58,11 @@ def test_a_quality_model_without_labels_scores_one_half(spark):
     docs = odd_documents(spark)
     model = quality.train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert all(abs(r.score - 0.5) < 0.2 for r in quality.score_quality(docs, model).collect())
+
+
+def test_training_happens_in_a_task_and_not_on_the_driver(spark, monkeypatch):
+    def refused(*args):
+        raise AssertionError("the driver trains")
+
+    monkeypatch.setattr(subword, "train", refused)
+    assert language_id.train_language_model(odd_documents(spark, 200)).classes == ["xa", "xb"]
