@@ -36,9 +36,9 @@ def with_file_position(raw: DataFrame) -> DataFrame:
 
 
 def number_lines(positioned: DataFrame, root_uri: str) -> DataFrame:
-    """``file_name`` (relative to the landing root), 1-based ``line_no`` and ``payload`` of every line.
+    """``file_name`` (relative to the landing root), 1-based ``line_no`` and all but the position columns of every line.
 
-    ``positioned`` must come from :func:`with_file_position` and be evaluated
+    ``positioned`` must have the columns of :func:`with_file_position` and be evaluated
     once (persisted or written), so row ids are stable.
     """
     splits = positioned.groupBy("_path", "_split").agg(
@@ -47,13 +47,14 @@ def number_lines(positioned: DataFrame, root_uri: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     prefix_len = len(root_uri.rstrip("/")) + 2
-    joined = positioned.join(splits, ["_path", "_split"])
     # Spark reports file paths URL-encoded; a literal "+" is escaped first so decoding keeps it.
     decoded = F.url_decode(F.regexp_replace(F.col("_path"), r"\+", "%2B"))
+    splits = splits.withColumn("file_name", F.substring(decoded, prefix_len, 1 << 30))
+    joined = positioned.join(splits, ["_path", "_split"])
     return joined.select(
-        F.substring(decoded, prefix_len, 1 << 30).alias("file_name"),
+        "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
-        "payload",
+        *[c for c in positioned.columns if c not in ("_path", "_split", "_row")],
     )
 
 

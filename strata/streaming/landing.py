@@ -37,9 +37,11 @@ def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger
 
 def _split_lines(root_uri: str, bronze_path: str, quarantine_path: str, checkpoint: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        positioned = batch.withColumn("_row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        # Parsing costs the most by far, so parsed lines are kept: both writes below select by what it finds.
+        parsed = batch.withColumn("_row", F.monotonically_increasing_id()).withColumn("p", parse_payload(F.col("payload")))
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lines = number_lines(positioned, root_uri).withColumn("p", parse_payload(F.col("payload")))
+            lines = number_lines(parsed, root_uri)
             valid = lines.where(F.col("p.valid")).select(
                 F.col("p.id").alias("id"), F.col("p.name").alias("name"), F.col("p.email").alias("email"),
                 F.col("p.country").alias("country"), F.col("p.updated_at").alias("updated_at"),
@@ -49,7 +51,7 @@ def _split_lines(root_uri: str, bronze_path: str, quarantine_path: str, checkpoi
             write_epoch(valid, bronze_path, checkpoint, epoch_id)
             write_epoch(invalid, quarantine_path, checkpoint, epoch_id)
         finally:
-            positioned.unpersist()
+            parsed.unpersist()
 
     return handle
 

@@ -147,3 +147,18 @@ def test_files_are_looked_up_by_few_tasks(spark, workdir, monkeypatch):
     run_landing_ingest(spark, root, bronze, bad, ck)
     assert set(seen) == {str(4 * spark.sparkContext.defaultParallelism)}
     assert spark.conf.get(LISTING_TASKS) == before
+
+
+def test_the_stream_parses_every_line_once(spark, workdir, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(payload):
+        parsed.add(1)
+        return payload
+
+    monkeypatch.setattr(landing_stream, "parse_payload", lambda payload: parse_payload(counted(payload)))
+    write_files(f"{workdir}/landing", {"a.jsonl": [p for p, _ in CASES], "b c+d.jsonl": [p for p, _ in CASES]})
+    run_landing_ingest(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/quarantine", f"{workdir}/checkpoint")
+    assert read_landed(spark, f"{workdir}/bronze").count() == 2 * sum(valid for _, valid in CASES)
+    assert parsed.value == 2 * len(CASES)
